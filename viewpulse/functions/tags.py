@@ -80,8 +80,3 @@ def format_tag_list(c) -> Column:
         tags.isNotNull(),
         F.concat(F.lit("["), F.array_join(F.transform(tags, _escape_element), ", "), F.lit("]")),
     )
-
-
-def explode_tags(df, tags_col: str = "video_tags", out: str = "tag"):
-    """One row per tag occurrence, lower-cased; repeats within a video stay repeated."""
-    return df.select(F.explode(parse_tag_list(tags_col)).alias(out)).select(F.lower(F.col(out)).alias(out))

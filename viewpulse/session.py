@@ -10,8 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 def shared_dir(spark: SparkSession) -> str:
     """The folder every executor shares, as the cluster names it in ``spark.checkpoint.dir``.
 
-    Jobs write their tables and checkpoints below it. A machine-local folder would
-    be lost with its executor, so there is no fallback: the setting must exist.
+    Jobs write their tables and checkpoints below it. On a cluster a
+    machine-local folder would be lost with its executor, so the setting must
+    exist there. Only a single-machine session (``local`` master), whose
+    executors all share one disk, gets a fresh folder of its own when the
+    setting is absent.
     """
     directory = None
     try:
@@ -21,7 +24,16 @@ def shared_dir(spark: SparkSession) -> str:
     if not directory:
         directory = spark.conf.get("spark.checkpoint.dir", None)
     if not directory:
-        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+        master = spark.conf.get("spark.master", "") or ""
+        if not master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+        import tempfile
+
+        directory = tempfile.mkdtemp(prefix="viewpulse-") + "/checkpoints"
+        try:
+            spark.sparkContext.setCheckpointDir(directory)
+        except Exception:
+            spark.conf.set("spark.checkpoint.dir", directory)
     return directory.rstrip("/")
 
 
