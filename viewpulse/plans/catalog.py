@@ -25,42 +25,15 @@ from viewpulse.functions import (
 from viewpulse.operators import genres as G
 from viewpulse.operators import tags as T
 from viewpulse.operators.series_rows import latest_rows
+from viewpulse.plans.common import sql_minutes, sql_minutes_without_days
 from viewpulse.session import run_dir
 from viewpulse.sources.tables import read_table
 
 KEYWORD = "christmas"
 AS_OF = dt.date(2021, 12, 26)
 
-# DuckDB pieces of the reference SQL below.
+# DuckDB pattern of white space for the reference SQL below.
 _SPACE_SPLIT = r"'[\s\pZ\x{0b}\x{1c}-\x{1f}\x{85}]+'"
-_ISO = r"'^P(?:([0-9]+)D)?(?:T(?:([0-9]+)H)?(?:([0-9]+)M)?(?:([0-9]+)S)?)?$'"
-
-
-def _sql_part(text: str, pattern: str, group: int) -> str:
-    return f"coalesce(TRY_CAST(NULLIF(regexp_extract({text}, {pattern}, {group}), '') AS DOUBLE), 0)"
-
-
-def _sql_minutes(col: str) -> str:
-    t = f"trim({col})"
-    iso = " + ".join(
-        [f"1440*{_sql_part(t, _ISO, 1)}", f"60*{_sql_part(t, _ISO, 2)}", _sql_part(t, _ISO, 3), f"{_sql_part(t, _ISO, 4)}/60"]
-    )
-    return (
-        f"(CASE WHEN regexp_full_match({t}, {_ISO}) THEN {iso} "
-        f"WHEN regexp_full_match({t}, '^[0-9]+(?:\\.[0-9]+)?$') THEN CAST({t} AS DOUBLE) ELSE 0.0 END)"
-    )
-
-
-def _sql_minutes_without_days(col: str) -> str:
-    t = f"trim({col})"
-    legacy = " + ".join(
-        [
-            f"60*{_sql_part(t, repr('^(?:PT)?([0-9]+)H'), 1)}",
-            _sql_part(t, repr("(?:^(?:PT)?|H)([0-9]+)M"), 1),
-            f"{_sql_part(t, repr('(?:^(?:PT)?|[HM])([0-9]+)S'), 1)}/60",
-        ]
-    )
-    return f"(CASE WHEN regexp_full_match({t}, {_ISO}) THEN {legacy} ELSE 0.0 END)"
 
 
 def _pull_rows(spark, tables_dir):
@@ -82,8 +55,8 @@ def duration_minutes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 DURATION_MINUTES_SQL = f"""
-SELECT DISTINCT video_id, {_sql_minutes('duration_count')} AS minutes,
-       {_sql_minutes_without_days('duration_count')} AS minutes_no_days
+SELECT DISTINCT video_id, {sql_minutes('duration_count')} AS minutes,
+       {sql_minutes_without_days('duration_count')} AS minutes_no_days
 FROM playlist_videos WHERE video_id IS NOT NULL
 """
 
@@ -201,9 +174,9 @@ def filter_by_duration(spark: SparkSession, tables_dir: str, lo=30, hi=180) -> D
 
 
 FILTER_BY_DURATION_SQL = f"""
-SELECT video_id, {_sql_minutes('duration_count')} AS duration_minutes
+SELECT video_id, {sql_minutes('duration_count')} AS duration_minutes
 FROM playlist_videos
-WHERE {_sql_minutes('duration_count')} BETWEEN 30 AND 180
+WHERE {sql_minutes('duration_count')} BETWEEN 30 AND 180
 """
 
 
@@ -242,7 +215,7 @@ SEARCH_VIDEOS_SQL = f"""
 WITH hits AS (
   SELECT DISTINCT p.* FROM playlist_videos p
   WHERE {_GENRE_HIT.format(genre='study')}
-    AND {_sql_minutes('p.duration_count')} >= 10
+    AND {sql_minutes('p.duration_count')} >= 10
 )
 SELECT CAST(row_number() OVER (ORDER BY v DESC NULLS LAST, video_id) AS INTEGER) AS rank,
        video_id, video_title, v AS view_count, 'https://www.youtube.com/watch?v=' || video_id AS URL

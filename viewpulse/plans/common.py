@@ -54,3 +54,36 @@ inc AS (
   WHERE snapshot_idx BETWEEN (SELECT min(snapshot_idx) FROM pull_calendar) + 1
                          AND (SELECT max(snapshot_idx) FROM pull_calendar) - 1
 )"""
+
+
+# DuckDB pieces of the reference SQL below.
+_ISO = r"'^P(?:([0-9]+)D)?(?:T(?:([0-9]+)H)?(?:([0-9]+)M)?(?:([0-9]+)S)?)?$'"
+
+
+def _sql_part(text: str, pattern: str, group: int) -> str:
+    return f"coalesce(TRY_CAST(NULLIF(regexp_extract({text}, {pattern}, {group}), '') AS DOUBLE), 0)"
+
+
+def sql_minutes(col: str) -> str:
+    """DuckDB expression of a duration text in minutes, as :func:`viewpulse.functions.duration_minutes`."""
+    t = f"trim({col})"
+    iso = " + ".join(
+        [f"1440*{_sql_part(t, _ISO, 1)}", f"60*{_sql_part(t, _ISO, 2)}", _sql_part(t, _ISO, 3), f"{_sql_part(t, _ISO, 4)}/60"]
+    )
+    return (
+        f"(CASE WHEN regexp_full_match({t}, {_ISO}) THEN {iso} "
+        f"WHEN regexp_full_match({t}, '^[0-9]+(?:\\.[0-9]+)?$') THEN CAST({t} AS DOUBLE) ELSE 0.0 END)"
+    )
+
+
+def sql_minutes_without_days(col: str) -> str:
+    """DuckDB expression of the day-dropping minutes, as :func:`viewpulse.functions.duration_minutes_without_days`."""
+    t = f"trim({col})"
+    legacy = " + ".join(
+        [
+            f"60*{_sql_part(t, repr('^(?:PT)?([0-9]+)H'), 1)}",
+            _sql_part(t, repr("(?:^(?:PT)?|H)([0-9]+)M"), 1),
+            f"{_sql_part(t, repr('(?:^(?:PT)?|[HM])([0-9]+)S'), 1)}/60",
+        ]
+    )
+    return f"(CASE WHEN regexp_full_match({t}, {_ISO}) THEN {legacy} ELSE 0.0 END)"
