@@ -26,3 +26,37 @@ CASES = [
 def test_matches_reference_sql(spark, request, folder, query, sql):
     tables_dir = request.getfixturevalue(folder)
     assert_same_rows(query(spark, tables_dir), duckdb_rows(tables_dir, sql))
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_interval_view_rates(spark, request, folder):
+    tables_dir = request.getfixturevalue(folder)
+    assert_same_rows(growth.interval_view_rates(spark, tables_dir), duckdb_rows(tables_dir, growth.INTERVAL_VIEW_RATES_SQL))
+
+
+def test_tag_growth_summary_equals_brute_force(spark, sf001):
+    import ast
+
+    incs = duckdb_rows(sf001, growth.COUNTER_INCREMENTS_SQL)
+    per_video = {}
+    for vid, _, view_inc, _, _ in incs:
+        g, n = per_video.get(vid, (0, 0))
+        per_video[vid] = (g + (view_inc or 0), n + (view_inc is not None))
+    tags = duckdb_rows(
+        sf001,
+        """SELECT video_id, video_tags FROM video_pulls WHERE snapshot_idx = 0
+           QUALIFY row_number() OVER (PARTITION BY video_id ORDER BY fetched_at DESC) = 1""",
+    )
+    want = {}
+    for vid, text in tags:
+        if vid not in per_video or text is None:
+            continue
+        g, n = per_video[vid]
+        for tag in {t.lower() for t in ast.literal_eval(text)}:
+            v, s, c = want.get(tag, (0, 0, 0))
+            want[tag] = (v + 1, s + g, c + n)
+    got = {r["tag"]: (r["videos"], r["view_growth"], r["avg_view_growth"]) for r in growth.tag_growth_summary(spark, sf001).collect()}
+    assert set(got) == set(want)
+    for tag, (v, s, c) in want.items():
+        assert got[tag][0] == v and got[tag][1] == (s if c else None)
+        assert got[tag][2] == pytest.approx(s / c if c else None)

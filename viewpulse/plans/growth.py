@@ -512,3 +512,79 @@ def keyword_growth_comparison(
         F.try_divide(F.sum("g").cast("double"), F.sum("n").cast("double")).alias("avg_view_growth"),
         mean(F.col("v0")).alias("avg_baseline_views"),
     )
+
+
+def tag_growth_summary(spark: SparkSession, tables_dir: str, holdout: int = 1) -> DataFrame:
+    """Per lower-cased tag of the first pull: aligned videos carrying it and how much their views grew.
+
+    A video listing a tag twice counts once for it. Tags are exploded per video
+    after the per-video aggregation, and the count by tag runs map-side first,
+    so a tag carried by most videos costs no more shuffle than a rare one.
+    """
+    from viewpulse.functions import parse_tag_list
+
+    rows, pulls = pulls_and_calendar(spark, tables_dir)
+    indices = [p.snapshot_idx for p in pulls]
+    tags = latest_in_pull("video_tags", pulls[0].snapshot_idx).alias("video_tags")
+    typed = typed_pull_rows(rows, counters=("view_count",), keep=("video_tags",))
+    series = aligned(video_series(typed, indices, values=("view_count",), extra=[tags]), indices)
+    growth, n = _growth_parts(pulls, holdout, "view_count")
+    per_video = series.select(
+        growth.alias("g"),
+        n.alias("n"),
+        F.explode(F.array_distinct(F.transform(parse_tag_list("video_tags"), F.lower))).alias("tag"),
+    )
+    return per_video.groupBy("tag").agg(
+        F.count(F.lit(1)).alias("videos"),
+        F.sum("g").alias("view_growth"),
+        F.try_divide(F.sum("g").cast("double"), F.sum("n").cast("double")).alias("avg_view_growth"),
+    )
+
+
+def interval_view_rates(spark: SparkSession, tables_dir: str, holdout: int = 1) -> DataFrame:
+    """Per interval: its length in hours and the mean gain per hour of views, likes and comments.
+
+    Pulls are unevenly spaced (half a day to a day and a half apart), so raw
+    increments compare intervals of different lengths; dividing by the hours
+    between the pulls' start times makes them comparable.
+    """
+    series, pulls = _aligned_series(spark, tables_dir)
+    intervals = increment_intervals(pulls, holdout)
+    hours = {b.snapshot_idx: (b.pulled_at - a.pulled_at).total_seconds() / 3600.0 for a, b in intervals}
+    incs = increments_long(series, intervals)
+    hour_col = None
+    for idx, h in hours.items():
+        hit = F.col("snapshot_idx") == idx
+        hour_col = F.when(hit, F.lit(h)) if hour_col is None else hour_col.when(hit, F.lit(h))
+    summary = summarize_increments(incs)
+    return summary.select(
+        "snapshot_idx",
+        "date",
+        hour_col.alias("hours"),
+        (F.col("avg_view") / hour_col).alias("views_per_hour"),
+        (F.col("avg_like") / hour_col).alias("likes_per_hour"),
+        (F.col("avg_comment") / hour_col).alias("comments_per_hour"),
+    ).orderBy("snapshot_idx")
+
+
+INTERVAL_VIEW_RATES_SQL = (
+    "WITH "
+    + CLEAN_SERIES_CTE
+    + ","
+    + ALIGNED_CTE
+    + ","
+    + INCREMENTS_CTE
+    + r""",
+spans AS (
+  SELECT k.snapshot_idx, k.label,
+         epoch(k.pulled_at - (SELECT p.pulled_at FROM pull_calendar p WHERE p.snapshot_idx = k.snapshot_idx - 1)) / 3600.0 AS hours
+  FROM pull_calendar k
+)
+SELECT i.snapshot_idx, s.label AS date, s.hours,
+       avg(i.view_inc) / s.hours AS views_per_hour, avg(i.like_inc) / s.hours AS likes_per_hour,
+       avg(i.comment_inc) / s.hours AS comments_per_hour
+FROM inc i JOIN spans s ON i.snapshot_idx = s.snapshot_idx
+GROUP BY i.snapshot_idx, s.label, s.hours
+ORDER BY i.snapshot_idx
+"""
+)

@@ -278,29 +278,25 @@ def pull_quality_audit(spark: SparkSession, tables_dir: str, quarantine_dir: str
     bad_view = (~counter_is_valid("view_count")).cast("int").alias("bad")
     out = quarantine_dir or run_dir(spark, "pull_quality") + "/bad_views"
     rows.where(~counter_is_valid("view_count")).write.mode("errorifexists").parquet(out)
-    per_video = rows.select("snapshot_idx", "video_id", "fetched_at", late, bad_view).groupBy("snapshot_idx", "video_id").agg(
-        F.count(F.lit(1)).alias("n"),
-        (F.min("fetched_at") != F.max("fetched_at")).cast("int").alias("refetch"),
+    # Rows equal in pull, video and fetch time are copies of one row, so counting
+    # those keys counts distinct rows without shuffling the text columns.
+    per_fetch = rows.select("snapshot_idx", "video_id", "fetched_at", late, bad_view).groupBy(
+        "snapshot_idx", "video_id", "fetched_at"
+    ).agg(F.count(F.lit(1)).alias("n"), F.sum("late").alias("late"), F.sum("bad").alias("bad"))
+    per_video = per_fetch.groupBy("snapshot_idx", "video_id").agg(
+        F.sum("n").alias("n"),
+        F.count(F.lit(1)).alias("fetches"),
         F.sum("late").alias("late"),
         F.sum("bad").alias("bad"),
     )
-    per_pull = per_video.groupBy("snapshot_idx").agg(
+    return per_video.groupBy("snapshot_idx").agg(
         F.sum("n").alias("rows"),
         F.count(F.lit(1)).alias("videos"),
-        F.sum("refetch").cast("long").alias("refetches"),
+        (F.sum("n") - F.sum("fetches")).alias("exact_repeats"),
+        F.sum((F.col("fetches") > 1).cast("long")).alias("refetches"),
         F.sum("late").cast("long").alias("late_rows"),
         F.sum("bad").cast("long").alias("bad_views"),
     )
-    distinct_rows = rows.distinct().groupBy("snapshot_idx").agg(F.count(F.lit(1)).alias("distinct_rows"))
-    return per_pull.join(distinct_rows, "snapshot_idx").select(
-        "snapshot_idx",
-        "rows",
-        "videos",
-        (F.col("rows") - F.col("distinct_rows")).alias("exact_repeats"),
-        "refetches",
-        "late_rows",
-        "bad_views",
-    )
 
 
 PULL_QUALITY_AUDIT_SQL = r"""

@@ -115,7 +115,7 @@ def pull_totals(state: DataFrame) -> DataFrame:
     later = Window.orderBy(F.col("snapshot_idx").desc()).rowsBetween(Window.unboundedPreceding, -1)
     limits = firsts.select("snapshot_idx", F.min("first_at").over(later).alias("limit_at"))
     late = (
-        state.join(F.broadcast(limits), "snapshot_idx")
+        state.join(limits, "snapshot_idx")
         .groupBy("snapshot_idx")
         .agg(F.sum(F.when(F.col("fetched_at") >= F.col("limit_at"), F.col("n")).otherwise(F.lit(0))).alias("late_rows"))
     )
