@@ -18,6 +18,8 @@ CASES = [
     (growth.select_upload_cohorts, growth.SELECT_UPLOAD_COHORTS_SQL),
     (growth.new_upload_summary, growth.NEW_UPLOAD_SUMMARY_SQL),
     (growth.cohort_growth_curve, growth.COHORT_GROWTH_CURVE_SQL),
+    (growth.genre_growth_summary, growth.GENRE_GROWTH_SUMMARY_SQL),
+    (growth.keyword_growth_comparison, growth.KEYWORD_GROWTH_COMPARISON_SQL),
 ]
 
 

@@ -588,3 +588,64 @@ GROUP BY i.snapshot_idx, s.label, s.hours
 ORDER BY i.snapshot_idx
 """
 )
+
+
+_PER_VIDEO_GROWTH_CTE = r"""
+pv AS (SELECT video_id, sum(view_inc) AS g, count(view_inc) AS n FROM inc GROUP BY video_id)"""
+
+GENRE_GROWTH_SUMMARY_SQL = (
+    "WITH "
+    + CLEAN_SERIES_CTE
+    + ","
+    + ALIGNED_CTE
+    + ","
+    + INCREMENTS_CTE
+    + ","
+    + _PER_VIDEO_GROWTH_CTE
+    + r""",
+tags0 AS (
+  SELECT c.video_id, lower(c.video_tags) AS t FROM clean c JOIN aligned a ON c.video_id = a.video_id
+  WHERE c.snapshot_idx = (SELECT min(snapshot_idx) FROM pull_calendar)
+),
+flags AS (
+  SELECT DISTINCT t.video_id, g.genre FROM tags0 t
+  JOIN (SELECT DISTINCT genre, lower(spelling) AS sp FROM genre_keywords) g ON contains(t.t, g.sp)
+),
+carried AS (
+  SELECT video_id, genre FROM flags
+  UNION ALL SELECT video_id, 'other' FROM tags0 WHERE video_id NOT IN (SELECT video_id FROM flags)
+)
+SELECT w.genre, CAST(count(*) AS BIGINT) AS videos, CAST(sum(pv.g) AS BIGINT) AS view_growth,
+       CASE WHEN sum(pv.n) > 0 THEN sum(pv.g) / sum(pv.n) END AS avg_view_growth
+FROM carried w JOIN pv ON w.video_id = pv.video_id
+GROUP BY w.genre
+"""
+)
+
+KEYWORD_GROWTH_COMPARISON_SQL = (
+    "WITH "
+    + CLEAN_SERIES_CTE
+    + ","
+    + ALIGNED_CTE
+    + ","
+    + INCREMENTS_CTE
+    + ","
+    + _PER_VIDEO_GROWTH_CTE
+    + r""",
+t1 AS (
+  SELECT c.video_id,
+         coalesce(len(list_filter(string_split_regex(lower(c.video_title), '[\s\pZ\x{0b}\x{1c}-\x{1f}\x{85}]+'),
+                                  lambda x: x = 'christmas')), 0) AS title_count
+  FROM clean c JOIN aligned a ON c.video_id = a.video_id WHERE c.snapshot_idx = 1
+),
+b0 AS (
+  SELECT c.video_id, c.view_count FROM clean c JOIN aligned a ON c.video_id = a.video_id
+  WHERE c.snapshot_idx = (SELECT min(snapshot_idx) FROM pull_calendar)
+)
+SELECT t1.title_count > 0 AS has_keyword, CAST(count(*) AS BIGINT) AS videos,
+       CASE WHEN sum(pv.n) > 0 THEN sum(pv.g) / sum(pv.n) END AS avg_view_growth,
+       avg(b0.view_count) AS avg_baseline_views
+FROM t1 JOIN pv ON t1.video_id = pv.video_id JOIN b0 ON t1.video_id = b0.video_id
+GROUP BY t1.title_count > 0
+"""
+)
