@@ -87,3 +87,29 @@ def test_catalog_export_reads_back(spark, sf001, tmp_path):
         assert r["upload_date"] == s["upload_date"].isoformat()
         assert int(r["view_count"]) == s["view_count"]
         assert float(r["duration_count"]) == s["duration_count"]
+
+
+def test_snapshot_series_reads_pulls_in_order(spark, sf001, tmp_path):
+    from viewpulse.sources.files import export_catalog_csv, read_snapshot_series
+
+    rows = read_table(spark, sf001, "video_pulls")
+    pulls = []
+    for idx, label in ((0, "12-22"), (1, "12-23"), (2, "12-24_noon")):
+        path = str(tmp_path / f"pull{idx}")
+        export_catalog_csv(rows.where(F.col("snapshot_idx") == idx), path, index=True)
+        pulls.append((label, path))
+    series = read_snapshot_series(spark, pulls)
+    counts = {r["snapshot_idx"]: (r["label"], r["n"]) for r in series.groupBy("snapshot_idx", "label").agg(F.count("*").alias("n")).collect()}
+    want = {r["snapshot_idx"]: r["count"] for r in rows.where(F.col("snapshot_idx") <= 2).groupBy("snapshot_idx").count().collect()}
+    assert counts == {0: ("12-22", want[0]), 1: ("12-23", want[1]), 2: ("12-24_noon", want[2])}
+
+
+def test_raw_tag_tokens_keep_quotes(spark):
+    from viewpulse.operators.tags import tag_frequency
+
+    # Made-up tag lists in the printed form.
+    df = spark.createDataFrame([("['a', 'B c']",), ("['x, y']",), ("[]",)], "video_tags string")
+    got = {r["tag"]: r["tag_count"] for r in tag_frequency(df, raw=True).collect()}
+    assert got == {"'a'": 1, "'b c'": 1, "'x": 1, "y'": 1, "": 1}
+    clean = {r["tag"]: r["tag_count"] for r in tag_frequency(df).collect()}
+    assert clean == {"a": 1, "b c": 1, "x, y": 1}

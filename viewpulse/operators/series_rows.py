@@ -22,3 +22,13 @@ def latest_rows(rows: DataFrame, snapshot_idx: int, columns) -> DataFrame:
         .agg(F.max_by(F.struct(*exprs.keys()), F.col("fetched_at")).alias("r"))
     )
     return picked.select("video_id", *[F.col(f"r.{n}").alias(n) for n in exprs])
+
+
+def stack(*frames: DataFrame) -> DataFrame:
+    """Tables of the same shape, one after the other, duplicates kept; columns matched by name."""
+    if not frames:
+        raise ValueError("nothing to stack")
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out

@@ -14,14 +14,22 @@ from pyspark.sql import functions as F
 from viewpulse.functions.tags import parse_tag_list
 
 
-def tag_occurrences(df: DataFrame, tags_col: str = "video_tags") -> DataFrame:
-    """One row per tag occurrence, lower-cased; accents, spaces and empty tags kept."""
+def tag_occurrences(df: DataFrame, tags_col: str = "video_tags", raw: bool = False) -> DataFrame:
+    """One row per tag occurrence, lower-cased; accents, spaces and empty tags kept.
+
+    With ``raw`` the printed list is cut as plain text instead: brackets removed,
+    split on comma and space, quote marks kept, and ``[]`` giving one empty token,
+    as the original snapshot job counted them.
+    """
+    if raw:
+        tokens = F.split(F.lower(F.translate(F.col(tags_col), "[]", "")), ", ")
+        return df.where(F.col(tags_col).isNotNull()).select(F.explode(tokens).alias("tag"))
     return df.select(F.explode(F.transform(parse_tag_list(tags_col), F.lower)).alias("tag"))
 
 
-def tag_frequency(df: DataFrame, tags_col: str = "video_tags") -> DataFrame:
+def tag_frequency(df: DataFrame, tags_col: str = "video_tags", raw: bool = False) -> DataFrame:
     """``(tag, tag_count)`` over every occurrence."""
-    return tag_occurrences(df, tags_col).groupBy("tag").agg(F.count(F.lit(1)).alias("tag_count"))
+    return tag_occurrences(df, tags_col, raw).groupBy("tag").agg(F.count(F.lit(1)).alias("tag_count"))
 
 
 def top_tags(counts: DataFrame, k: int = 63, min_count: int = 1) -> DataFrame:

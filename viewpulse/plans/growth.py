@@ -10,12 +10,10 @@ DuckDB over tables registered under their own names.
 
 from __future__ import annotations
 
-import datetime as dt
-
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewpulse.functions import parse_counter, parse_date, word_count
+from viewpulse.functions import parse_date, word_count
 from viewpulse.operators.genres import OTHER, genre_flags, load_taxonomy
 from viewpulse.operators.series import (
     COUNTERS,

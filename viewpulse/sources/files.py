@@ -64,6 +64,25 @@ def read_snapshot_csv(spark: SparkSession, path: str) -> DataFrame:
     return _empty_as_null(df.drop(*index_cols))
 
 
+def read_snapshot_series(spark: SparkSession, pulls: list[tuple[str, str]]) -> DataFrame:
+    """Snapshot CSV files of a series, in series order, as one long table of text columns.
+
+    ``pulls`` lists ``(label, path)`` per pull; each row gets its pull's place in
+    the list as ``snapshot_idx`` and the pull's ``label``. Files may differ in
+    column order; columns are matched by name.
+    """
+    frames = [
+        read_snapshot_csv(spark, path).select("*", F.lit(i).alias("snapshot_idx"), F.lit(label).alias("label"))
+        for i, (label, path) in enumerate(pulls)
+    ]
+    if not frames:
+        raise ValueError("a series needs at least one pull")
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f, allowMissingColumns=True)
+    return out
+
+
 def read_stats_csv(spark: SparkSession, path: str, schema: StructType = STATS_SCHEMA) -> DataFrame:
     """The wide statistics CSV bound by position to ``schema``; an unparsable number is NULL, the row kept."""
     return spark.read.options(**CSV_DIALECT).option("mode", "PERMISSIVE").schema(schema).csv(path)
