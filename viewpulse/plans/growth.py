@@ -336,29 +336,27 @@ MAX_COHORTS = 10_000
 
 
 def _cohort_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Clean rows of the measuring pulls whose upload date text names a cohort day, with the day's label."""
+    """Clean rows of the measuring pulls whose upload date text names a cohort day, with the day's label.
+
+    The cohort a raw row would fall in is computed per row as a small integer,
+    so picking each (video, pull)'s latest row stays a hash aggregation.
+    """
     cohorts = collect_small(read_table(spark, tables_dir, "upload_cohorts"), MAX_COHORTS, "upload cohorts")
     cohorts = [c for c in cohorts if c["upload_day"] is not None and c["snapshot_idx"] is not None]
     rows = read_table(spark, tables_dir, "video_pulls")
     measuring = sorted({int(c["snapshot_idx"]) for c in cohorts})
-    typed = typed_pull_rows(rows.where(F.col("snapshot_idx").isin(measuring)), keep=("upload_date",))
+    cohort_id = F.lit(None).cast("int")
+    for k, c in reversed(list(enumerate(cohorts))):
+        hit = (F.col("upload_date") == F.lit(c["upload_day"].isoformat())) & (F.col("snapshot_idx") == F.lit(int(c["snapshot_idx"])))
+        cohort_id = F.when(hit, F.lit(k)).otherwise(cohort_id)
+    typed = typed_pull_rows(rows.where(F.col("snapshot_idx").isin(measuring)), keep=(cohort_id.alias("cohort"),))
     latest = typed.groupBy("video_id", "snapshot_idx").agg(
-        F.max_by(F.struct("upload_date", *COUNTERS), F.col("fetched_at")).alias("r")
+        *[F.max_by(F.col(c), F.col("fetched_at")).alias(c) for c in ("cohort", *COUNTERS)]
     )
-    label = None
-    for c in cohorts:
-        hit = (F.col("r.upload_date") == F.lit(c["upload_day"].isoformat())) & (
-            F.col("snapshot_idx") == F.lit(int(c["snapshot_idx"]))
-        )
-        label = F.when(hit, F.lit(c["label"])) if label is None else label.when(hit, F.lit(c["label"]))
-    if label is None:
-        label = F.lit(None).cast("string")
-    return latest.select(
-        label.alias("date"),
-        "video_id",
-        "snapshot_idx",
-        *[F.col(f"r.{c}").alias(c) for c in COUNTERS],
-    ).where(F.col("date").isNotNull())
+    label = F.lit(None).cast("string")
+    for k, c in enumerate(cohorts):
+        label = F.when(F.col("cohort") == k, F.lit(c["label"])).otherwise(label)
+    return latest.where(F.col("cohort").isNotNull()).select(label.alias("date"), "video_id", "snapshot_idx", *COUNTERS)
 
 
 def select_upload_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -413,18 +411,20 @@ def cohort_growth_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows, pulls = pulls_and_calendar(spark, tables_dir)
     days = [p.pull_day for p in pulls if p.pull_day is not None]
     first_day, last_day = min(days), max(days)
-    typed = typed_pull_rows(rows.where(F.col("snapshot_idx").isin([p.snapshot_idx for p in pulls])), counters=("view_count",), keep=("upload_date",))
+    typed = typed_pull_rows(
+        rows.where(F.col("snapshot_idx").isin([p.snapshot_idx for p in pulls])),
+        counters=("view_count",),
+        keep=(parse_date("upload_date").alias("upload_day"),),
+    )
     latest = typed.groupBy("video_id", "snapshot_idx").agg(
-        F.max_by(F.struct("upload_date", "view_count"), F.col("fetched_at")).alias("r")
+        F.max_by(F.col("upload_day"), F.col("fetched_at")).alias("upload_day"),
+        F.max_by(F.col("view_count"), F.col("fetched_at")).alias("view_count"),
     )
-    day = parse_date(F.col("r.upload_date"))
     label = None
     for p in pulls:
         hit = F.col("snapshot_idx") == F.lit(p.snapshot_idx)
         label = F.when(hit, F.lit(p.label)) if label is None else label.when(hit, F.lit(p.label))
-    in_series = latest.select(day.alias("upload_day"), "snapshot_idx", F.col("r.view_count").alias("view_count")).where(
-        F.col("upload_day").between(F.lit(first_day), F.lit(last_day))
-    )
+    in_series = latest.where(F.col("upload_day").between(F.lit(first_day), F.lit(last_day)))
     return (
         in_series.groupBy("upload_day", "snapshot_idx")
         .agg(
