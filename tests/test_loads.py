@@ -51,9 +51,7 @@ def test_series_load_resumes_without_loss_or_doubling(spark, sf001, tmp_path):
     loads.load_series(spark, rows, target, [5, 2, 0])
     # A stopped load: data written for pull 3 but never committed.
     typed = loads.typed_series(rows.where(F.col("snapshot_idx") == 3))
-    typed.limit(10).withColumn("attempt", F.lit("stopped")).write.mode("append").partitionBy(
-        "snapshot_idx", "attempt"
-    ).parquet(f"{target}/loads")
+    typed.limit(10).drop("snapshot_idx").write.parquet(f"{target}/loads/snapshot_idx=3/attempt=stopped")
     table = loads.load_series(spark, rows, target, [0, 1, 2, 3, 4, 5, 6])
     whole = loads.incremental_series_load(spark, sf001, target=str(tmp_path / "fresh"))
     assert normalized(_got(table)) == normalized(_got(whole))

@@ -153,3 +153,24 @@ def test_ablation_finds_a_planted_signal(spark):
     no_base = models.compare_models(df.withColumn("features", F.slice("features", 1, 3)), ["linear"]).first()["r2"]
     no_text = models.compare_models(df.withColumn("features", F.slice("features", 4, 1)), ["linear"]).first()["r2"]
     assert full > 0.99 and no_text > 0.99 and no_base < 0.1
+
+
+def test_impute_and_split_match_reference_sql(spark, sf001):
+    from tests.conftest import assert_same_rows, duckdb_rows
+
+    assert_same_rows(models.impute_means(spark, sf001), duckdb_rows(sf001, models.IMPUTE_MEANS_SQL))
+    assert_same_rows(models.split_train_validation(spark, sf001), duckdb_rows(sf001, models.SPLIT_TRAIN_VALIDATION_SQL))
+
+
+def test_correlation_edge_cases_and_partitioning(spark):
+    # Made-up columns: y = 2x, z = -x, a constant, and scattered NULLs.
+    rows = [(float(i), 2.0 * i, -float(i), 5.0, (float(i) if i % 3 else None)) for i in range(1, 40)]
+    df = spark.createDataFrame(rows, "x double, y double, z double, c double, w double")
+    cols = ["x", "y", "z", "c", "w"]
+    one = {(r[0], r[1]): r[2] for r in S.correlation_matrix(df.repartition(1), cols).collect()}
+    many = {(r[0], r[1]): r[2] for r in S.correlation_matrix(df.repartition(7), cols).collect()}
+    assert one[("x", "y")] == pytest.approx(1.0) and one[("x", "z")] == pytest.approx(-1.0)
+    assert one[("x", "c")] is None and one[("c", "c")] is None
+    assert one[("x", "w")] == pytest.approx(1.0) and one[("w", "w")] == pytest.approx(1.0)
+    for key, v in one.items():
+        assert (v is None and many[key] is None) or v == pytest.approx(many[key], abs=1e-12)

@@ -13,12 +13,11 @@ from pyspark.sql import functions as F
 ISO_DURATION = r"^P(?:([0-9]+)D)?(?:T(?:([0-9]+)H)?(?:([0-9]+)M)?(?:([0-9]+)S)?)?$"
 # Minutes written as a plain decimal number.
 PLAIN_MINUTES = r"^[0-9]+(?:\.[0-9]+)?$"
-# Part patterns of the older parser, which knows no day part: it reads hours
-# only at the start, minutes after the start or an hour part, and seconds
-# after the start, an hour or a minute part.
-LEGACY_HOURS = r"^(?:PT)?([0-9]+)H"
-LEGACY_MINUTES = r"(?:^(?:PT)?|H)([0-9]+)M"
-LEGACY_SECONDS = r"(?:^(?:PT)?|[HM])([0-9]+)S"
+# Part patterns of a day-blind reading: hours only at the start, minutes after
+# the start or an hour part, seconds after the start, an hour or a minute part.
+DAY_BLIND_HOURS = r"^(?:PT)?([0-9]+)H"
+DAY_BLIND_MINUTES = r"(?:^(?:PT)?|H)([0-9]+)M"
+DAY_BLIND_SECONDS = r"(?:^(?:PT)?|[HM])([0-9]+)S"
 
 
 def _col(c) -> Column:
@@ -51,16 +50,19 @@ def duration_minutes(c) -> Column:
 
 
 def duration_minutes_without_days(c) -> Column:
-    """Minutes as the older parser computed them, which loses day parts.
+    """Minutes of the day-blind reading, which loses day parts.
+
+    Kept beside :func:`duration_minutes` to compare with feature tables that
+    were computed this way.
 
     For ISO text without a day part this equals :func:`duration_minutes`. With a
     day part, the days and the first time part after ``T`` are lost
     (``P1DT2H3M4S`` gives 3.0667). Plain decimals and malformed text give 0.0.
     """
     text = F.trim(_col(c))
-    legacy = (
-        F.lit(60.0) * _part(text, LEGACY_HOURS, 1)
-        + _part(text, LEGACY_MINUTES, 1)
-        + _part(text, LEGACY_SECONDS, 1) / F.lit(60.0)
+    day_blind = (
+        F.lit(60.0) * _part(text, DAY_BLIND_HOURS, 1)
+        + _part(text, DAY_BLIND_MINUTES, 1)
+        + _part(text, DAY_BLIND_SECONDS, 1) / F.lit(60.0)
     )
-    return F.when(text.rlike(ISO_DURATION), legacy).otherwise(F.lit(0.0))
+    return F.when(text.rlike(ISO_DURATION), day_blind).otherwise(F.lit(0.0))

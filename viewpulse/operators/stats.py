@@ -27,56 +27,85 @@ def feature_sets(features: list[str]) -> dict[str, list[str]]:
     }
 
 
+def _pair_moments(x):
+    """Pairwise count, means, squared deviations and co-deviations of the columns of ``x`` (NaN = missing).
+
+    Entry [a, b] is taken over the rows where both column a and column b are
+    present; values are centred on the block's column means before summing.
+    """
+    import numpy as np
+
+    present = ~np.isnan(x)
+    weights = present.astype(float)
+    counts = present.sum(axis=0)
+    centre = np.where(counts > 0, np.nansum(np.where(present, x, 0.0), axis=0) / np.maximum(counts, 1), 0.0)
+    d = np.where(present, x - centre, 0.0)
+    n = weights.T @ weights
+    s = d.T @ weights
+    with np.errstate(divide="ignore", invalid="ignore"):
+        mean_dev = np.where(n > 0, s / n, 0.0)
+    mu = centre[:, None] + mean_dev
+    m2 = (d * d).T @ weights - s * mean_dev
+    co = d.T @ d - s * mean_dev.T
+    return n, mu, m2, co
+
+
+def _merge_moments(left, right):
+    """Combine pairwise moments of two disjoint row sets (Chan, Golub and LeVeque)."""
+    import numpy as np
+
+    n1, mu1, a1, c1 = left
+    n2, mu2, a2, c2 = right
+    n = n1 + n2
+    with np.errstate(divide="ignore", invalid="ignore"):
+        w = np.where(n > 0, n1 * n2 / n, 0.0)
+        mu = np.where(n > 0, (n1 * mu1 + n2 * mu2) / n, 0.0)
+    delta = mu2 - mu1
+    return n, mu, a1 + a2 + delta * delta * w, c1 + c2 + delta * delta.T * w
+
+
 def correlation_matrix(df: DataFrame, cols: list[str]) -> DataFrame:
     """Pearson correlation of every ordered pair of ``cols`` over rows where both are present.
 
-    One pass over the rows: each partition reduces its rows to pairwise
-    co-moment sums (numpy over Arrow batches, values shifted by the column
-    means so the sums do not cancel), and the driver adds up one small block
-    per partition. NULL when fewer than two rows remain or a column is
-    constant on them.
+    One pass over the rows: each partition reduces its Arrow batches to pairwise
+    moments with numpy and merges them; the driver merges one k x k block per
+    partition. NULL when fewer than two rows remain or a column is constant on
+    them.
     """
     import numpy as np
 
     k = len(cols)
-    shifts = column_means(df, cols)
-    shift = np.array([shifts[c] if shifts[c] is not None else 0.0 for c in cols], dtype=float)
 
     def moments(batches):
         import pandas as pd
 
-        n = np.zeros((k, k))
-        sx = np.zeros((k, k))
-        sxx = np.zeros((k, k))
-        sxy = np.zeros((k, k))
+        acc = None
         for pdf in batches:
-            x = pdf.to_numpy(dtype=float, na_value=np.nan) - shift
-            m = (~np.isnan(x)).astype(float)
-            x0 = np.nan_to_num(x)
-            n += m.T @ m
-            sx += x0.T @ m
-            sxx += (x0 * x0).T @ m
-            sxy += x0.T @ x0
-        yield pd.DataFrame({"m": [np.concatenate([n.ravel(), sx.ravel(), sxx.ravel(), sxy.ravel()])]})
+            if len(pdf) == 0:
+                continue
+            block = _pair_moments(pdf.to_numpy(dtype=float, na_value=np.nan))
+            acc = block if acc is None else _merge_moments(acc, block)
+        if acc is not None:
+            yield pd.DataFrame({"m": [np.concatenate([part.ravel() for part in acc])]})
 
     numeric = df.select(*[F.col(c).cast("double").alias(c) for c in cols])
-    parts = numeric.mapInPandas(moments, "m array<double>").collect()
-    total = np.sum([np.array(r["m"]) for r in parts], axis=0).reshape(4, k, k)
-    n, sx, sxx, sxy = total
+    total = None
+    for row in numeric.mapInPandas(moments, "m array<double>").collect():
+        block = tuple(np.array(row["m"]).reshape(4, k, k))
+        total = block if total is None else _merge_moments(total, block)
     rows = []
     for a in range(k):
         for b in range(k):
-            nab = n[a, b]
             value = None
-            if nab >= 2:
-                cxy = sxy[a, b] - sx[a, b] * sx[b, a] / nab
-                cxx = sxx[a, b] - sx[a, b] ** 2 / nab
-                cyy = sxx[b, a] - sx[b, a] ** 2 / nab
-                if cxx > 1e-12 * sxx[a, b] and cyy > 1e-12 * sxx[b, a]:
-                    value = float(max(-1.0, min(1.0, cxy / np.sqrt(cxx * cyy))))
+            if total is not None and total[0][a, b] >= 2:
+                n, mu, m2, co = (part[a, b] for part in total)
+                m2b = total[2][b, a]
+                floor_a = 1e-20 * n * max(mu * mu, 1.0)
+                floor_b = 1e-20 * n * max(total[1][b, a] ** 2, 1.0)
+                if m2 > floor_a and m2b > floor_b:
+                    value = float(max(-1.0, min(1.0, co / np.sqrt(m2 * m2b))))
             rows.append((cols[a], cols[b], value))
-    spark = df.sparkSession
-    return spark.createDataFrame(rows, "col_a string, col_b string, corr double")
+    return df.sparkSession.createDataFrame(rows, "col_a string, col_b string, corr double")
 
 
 def column_means(df: DataFrame, cols: list[str]) -> dict[str, float | None]:
@@ -124,10 +153,11 @@ def sample_flag(key: str = "video_id", seed: int = 7, fraction: float = 0.1):
     return F.pmod(h, F.lit(1000)) < F.lit(int(round(fraction * 1000)))
 
 
-def assemble(df: DataFrame, features: list[str], label: str = LABEL, key: str = "video_id") -> DataFrame:
-    """``key``, the feature values as ``array<double>`` in order, and the label as double."""
+def assemble(df: DataFrame, features: list[str], label: str = LABEL, key: str = "video_id", keep=()) -> DataFrame:
+    """``key``, the feature values as ``array<double>`` in order, the label as double, then ``keep``."""
     return df.select(
         key,
         F.array(*[F.col(f).cast("double") for f in features]).alias("features"),
         F.col(label).cast("double").alias("label"),
+        *keep,
     )

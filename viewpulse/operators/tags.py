@@ -18,8 +18,8 @@ def tag_occurrences(df: DataFrame, tags_col: str = "video_tags", raw: bool = Fal
     """One row per tag occurrence, lower-cased; accents, spaces and empty tags kept.
 
     With ``raw`` the printed list is cut as plain text instead: brackets removed,
-    split on comma and space, quote marks kept, and ``[]`` giving one empty token,
-    as the original snapshot job counted them.
+    split on comma and space, quote marks kept, and ``[]`` giving one empty token:
+    the plain-text count, kept to compare with tag counts made that way.
     """
     if raw:
         tokens = F.split(F.lower(F.translate(F.col(tags_col), "[]", "")), ", ")

@@ -79,11 +79,11 @@ def sql_minutes(col: str) -> str:
 def sql_minutes_without_days(col: str) -> str:
     """DuckDB expression of the day-dropping minutes, as :func:`viewpulse.functions.duration_minutes_without_days`."""
     t = f"trim({col})"
-    legacy = " + ".join(
+    day_blind = " + ".join(
         [
             f"60*{_sql_part(t, repr('^(?:PT)?([0-9]+)H'), 1)}",
             _sql_part(t, repr("(?:^(?:PT)?|H)([0-9]+)M"), 1),
             f"{_sql_part(t, repr('(?:^(?:PT)?|[HM])([0-9]+)S'), 1)}/60",
         ]
     )
-    return f"(CASE WHEN regexp_full_match({t}, {_ISO}) THEN {legacy} ELSE 0.0 END)"
+    return f"(CASE WHEN regexp_full_match({t}, {_ISO}) THEN {day_blind} ELSE 0.0 END)"

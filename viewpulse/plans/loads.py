@@ -93,13 +93,15 @@ def _committed(spark: SparkSession, target: str) -> dict[int, str]:
 def load_pull(spark: SparkSession, rows: DataFrame, target: str, snapshot_idx: int) -> str:
     """Type one pull into a new attempt folder, then record its commit. Returns the attempt folder."""
     attempt = uuid.uuid4().hex
-    typed = typed_series(rows.where(F.col("snapshot_idx") == snapshot_idx)).withColumn("attempt", F.lit(attempt))
-    typed.write.mode("append").partitionBy("snapshot_idx", "attempt").parquet(f"{target}/loads")
+    path = _attempt_path(target, snapshot_idx, attempt)
+    # The pull and attempt live in the folder names, as partition values; each
+    # attempt is its own output folder, so loads of different pulls can run at once.
+    typed_series(rows.where(F.col("snapshot_idx") == snapshot_idx)).drop("snapshot_idx").write.parquet(path)
     record = spark.createDataFrame(
         [(snapshot_idx, attempt, dt.datetime.now(dt.timezone.utc))], "snapshot_idx int, attempt string, committed_at timestamp"
     )
     record.coalesce(1).write.json(f"{target}/_commits/pull-{snapshot_idx}-{attempt}")
-    return _attempt_path(target, snapshot_idx, attempt)
+    return path
 
 
 def read_series(spark: SparkSession, target: str) -> DataFrame:
@@ -111,12 +113,17 @@ def read_series(spark: SparkSession, target: str) -> DataFrame:
     return table.select(*[F.col(c).cast("int").alias(c) if c == "snapshot_idx" else F.col(c) for c in SERIES_COLUMNS])
 
 
-def load_series(spark: SparkSession, rows: DataFrame, target: str, pulls: list[int]) -> DataFrame:
-    """Load each pull of ``pulls`` not yet committed at ``target``, in the given order; return the table."""
+def load_series(spark: SparkSession, rows: DataFrame, target: str, pulls: list[int], parallelism: int = 4) -> DataFrame:
+    """Load each pull of ``pulls`` not yet committed at ``target``; return the table.
+
+    Pulls are independent, so up to ``parallelism`` of them load at once.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
     done = _committed(spark, target)
-    for idx in pulls:
-        if idx not in done:
-            load_pull(spark, rows, target, idx)
+    todo = [idx for idx in pulls if idx not in done]
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        list(pool.map(lambda idx: load_pull(spark, rows, target, idx), todo))
     return read_series(spark, target)
 
 
