@@ -123,11 +123,11 @@ def approx_heavy_tags(spark: SparkSession, tables_dir: str, share: float = 0.01)
     """Tags making up at least ``share`` of all tag occurrences over every clean row of every pull.
 
     The raw rows are read once: per-tag counts are aggregated map-side and
-    cached, and the total comes from those counts.
+    checkpointed, and the total comes from those counts.
     """
     rows = _pull_rows(spark, tables_dir).where(F.col("video_id").isNotNull() & F.col("snapshot_idx").isNotNull())
     clean = rows.groupBy("video_id", "snapshot_idx").agg(F.max_by(F.col("video_tags"), F.col("fetched_at")).alias("video_tags"))
-    counts = T.tag_frequency(clean).cache()
+    counts = T.tag_frequency(clean).checkpoint()
     return T.heavy_tags(counts, share)
 
 
@@ -215,6 +215,7 @@ SEARCH_VIDEOS_SQL = f"""
 WITH hits AS (
   SELECT DISTINCT p.* FROM playlist_videos p
   WHERE {_GENRE_HIT.format(genre='study')}
+    AND TRY_STRPTIME(p.upload_date, '%Y-%m-%d') IS NOT NULL
     AND {sql_minutes('p.duration_count')} >= 10
 )
 SELECT CAST(row_number() OVER (ORDER BY v DESC NULLS LAST, video_id) AS INTEGER) AS rank,
