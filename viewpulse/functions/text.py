@@ -38,7 +38,13 @@ def word_count(c, keyword: str) -> Column:
         f"{_quoted(keyword.lower())}"
         f"(?![^{WORD_SEPARATORS}])"
     )
-    return F.coalesce(F.regexp_count(F.lower(_col(c)), F.lit(pattern)), F.lit(0)).cast("int")
+    return _count_if_present(F.lower(_col(c)), keyword.lower(), pattern)
+
+
+def _count_if_present(lowered: Column, word: str, pattern: str) -> Column:
+    """Regex count, run only on values that contain ``word`` at all (a plain substring test first)."""
+    counted = F.when(lowered.contains(F.lit(word)), F.regexp_count(lowered, F.lit(pattern))).otherwise(F.lit(0))
+    return F.coalesce(counted, F.lit(0)).cast("int")
 
 
 def piece_count(c, keyword: str, sep: str = ",") -> Column:
@@ -48,7 +54,7 @@ def piece_count(c, keyword: str, sep: str = ",") -> Column:
     """
     other = f"[^{_quoted(sep)}]*"
     pattern = f"{other}{_quoted(keyword.lower())}{other}"
-    return F.coalesce(F.regexp_count(F.lower(_col(c)), F.lit(pattern)), F.lit(0)).cast("int")
+    return _count_if_present(F.lower(_col(c)), keyword.lower(), pattern)
 
 
 def clean_title(c) -> Column:

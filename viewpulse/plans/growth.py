@@ -174,7 +174,8 @@ def channel_growth_summary(spark: SparkSession, tables_dir: str, holdout: int =
     rows, pulls = pulls_and_calendar(spark, tables_dir)
     indices = [p.snapshot_idx for p in pulls]
     channel = latest_in_pull("channel_id", pulls[0].snapshot_idx).alias("channel_id")
-    series = video_series(typed_pull_rows(rows, keep=("channel_id",)), indices, extra=[channel])
+    first_channel = F.when(F.col("snapshot_idx") == pulls[0].snapshot_idx, F.col("channel_id"))
+    series = video_series(typed_pull_rows(rows, keep=(first_channel.alias("channel_id"),)), indices, extra=[channel])
     per_video = aligned(series, indices).select(
         "channel_id",
         *[
@@ -464,8 +465,9 @@ def genre_growth_summary(spark: SparkSession, tables_dir: str, holdout: int = 1)
     taxonomy = load_taxonomy(read_table(spark, tables_dir, "genre_keywords"))
     indices = [p.snapshot_idx for p in pulls]
     first = pulls[0].snapshot_idx
-    flag_cols = genre_flags(F.col("video_tags"), taxonomy)
     names = [*taxonomy.keys(), OTHER]
+    # Flags are read from first-pull rows only; other rows skip the substring tests.
+    flag_cols = [F.when(F.col("snapshot_idx") == first, f).alias(n) for f, n in zip(genre_flags(F.col("video_tags"), taxonomy), names)]
     typed = typed_pull_rows(rows, counters=("view_count",), keep=flag_cols)
     flags = [latest_in_pull(g, first).alias(g) for g in names]
     series = aligned(video_series(typed, indices, values=("view_count",), extra=flags), indices)
@@ -495,7 +497,8 @@ def keyword_growth_comparison(
     rows, pulls = pulls_and_calendar(spark, tables_dir)
     indices = [p.snapshot_idx for p in pulls]
     first, text_idx = pulls[0].snapshot_idx, pulls[text_pull].snapshot_idx
-    typed = typed_pull_rows(rows, keep=(word_count("video_title", keyword).alias("title_count"),))
+    title_count = F.when(F.col("snapshot_idx") == text_idx, word_count("video_title", keyword))
+    typed = typed_pull_rows(rows, keep=(title_count.alias("title_count"),))
     title = latest_in_pull("title_count", text_idx).alias("title_count")
     series = video_series(typed, indices, values=("view_count",), extra=[title])
     growth, n = _growth_parts(pulls, holdout, "view_count")
@@ -524,7 +527,8 @@ def tag_growth_summary(spark: SparkSession, tables_dir: str, holdout: int = 1) -
     rows, pulls = pulls_and_calendar(spark, tables_dir)
     indices = [p.snapshot_idx for p in pulls]
     tags = latest_in_pull("video_tags", pulls[0].snapshot_idx).alias("video_tags")
-    typed = typed_pull_rows(rows, counters=("view_count",), keep=("video_tags",))
+    first_tags = F.when(F.col("snapshot_idx") == pulls[0].snapshot_idx, F.col("video_tags"))
+    typed = typed_pull_rows(rows, counters=("view_count",), keep=(first_tags.alias("video_tags"),))
     series = aligned(video_series(typed, indices, values=("view_count",), extra=[tags]), indices)
     growth, n = _growth_parts(pulls, holdout, "view_count")
     per_video = series.select(
