@@ -90,3 +90,18 @@ def test_search_ingest_writes_table_and_readable_csv(spark, sf001, tmp_path):
     assert n == hits.join(details, "video_id").count()
     back = read_snapshot_csv(spark, f"{out}/snapshot_csv")
     assert back.count() == n
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_snapshot_rows_equal_brute_force_assembly(spark, request, folder):
+    tables_dir = request.getfixturevalue(folder)
+    details = {d[0]: d for d in brute_force_details(tables_dir)}
+    hits = duckdb_rows(tables_dir, ingest.DEDUP_FIRST_SEEN_SQL)
+    subs = dict(duckdb_rows(tables_dir, ingest.EXTRACT_CHANNEL_STATS_SQL))
+    want = []
+    for vid, channel, _, _, title, upload in hits:
+        if vid not in details:
+            continue
+        _, views, likes, comments, minutes, tags, desc = details[vid]
+        want.append((channel, vid, title, tags, desc, upload, views, likes, subs.get(channel, 0), comments, minutes))
+    assert_same_rows(ingest.snapshot_from_responses(spark, tables_dir), want)
