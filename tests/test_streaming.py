@@ -71,3 +71,20 @@ def test_catalog_upsert_equals_refreshing_pull_by_pull(spark, sf001, tmp_path):
     assert normalized([tuple(r) for r in got.collect()]) == normalized([tuple(r) for r in want.collect()])
     quarantined = spark.read.parquet(str(tmp_path / "stream" / "quarantine")).count()
     assert quarantined > 0
+
+
+def test_alerts_once_per_video_and_totals_per_batch(spark, sf001, tmp_path):
+    from viewpulse.sources.batches import committed_batches
+
+    staged = _landing(spark, sf001, str(tmp_path / "staged"))
+    landing = str(tmp_path / "landing")
+    _move_files(staged, landing)
+    root = str(tmp_path / "first")
+    table = P.stream_first_seen(spark, landing, root=root, files_per_batch=2, file_filter="*.parquet")
+    alerts = P.first_seen_alerts(spark, root)
+    assert alerts.count() == alerts.select("video_id").distinct().count() == table.count()
+    totals_root = str(tmp_path / "totals")
+    P.stream_pull_totals(spark, landing, root=totals_root, files_per_batch=2, file_filter="*.parquet")
+    batches = committed_batches(spark, f"{totals_root}/updates")
+    emitted = committed_batches(spark, f"{totals_root}/totals")
+    assert len(batches) >= 3 and set(emitted) == set(batches)
