@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewpulse.functions import clean_title, date_before_t, duration_minutes
+from viewpulse.operators.joins import lookup_join
 
 VIDEO_KIND = "youtube#video"
 
@@ -137,10 +138,14 @@ def assemble_snapshot(first_seen: DataFrame, details: DataFrame, channels: DataF
     """The 11-column snapshot: each first listing with its details and its channel's subscribers.
 
     Both sides of the details join are keyed by ``video_id`` already, so the
-    join reuses their partitioning. Channel statistics are joined left, and a
-    channel without a response gets 0 subscribers.
+    join reuses their partitioning. Channel statistics are a per-channel
+    lookup joined left (broadcast when small, salted otherwise, since one
+    channel can own a large share of the videos); a channel without a
+    response gets 0 subscribers.
     """
-    joined = first_seen.join(details, "video_id", "inner").join(channels, "channel_id", "left")
+    joined = lookup_join(
+        first_seen.join(details, "video_id", "inner"), channels, "channel_id", "left", spread_by=["video_id"]
+    )
     return joined.select(
         *[
             F.coalesce(F.col(c), F.lit(0).cast("long")).alias(c) if c == "subscriber_count" else F.col(c)
