@@ -188,8 +188,9 @@ def append_catalog(spark: SparkSession, tables_dir: str, snapshot_idx: int = 0,
     stored = read_table(spark, tables_dir, "video_store").select(*S.STORE_COLUMNS)
     if not V.path_exists(spark, target):
         stored.write.parquet(target)
-    valid, _ = S.split_valid(S.typed_pull(read_table(spark, tables_dir, "video_pulls"), snapshot_idx))
-    batch = valid.join(spark.read.parquet(target).select("video_id"), "video_id", "left_anti")
+    typed = S.with_store_defaults(S.typed_pull(read_table(spark, tables_dir, "video_pulls"), snapshot_idx))
+    complete = typed.where(F.col("view_count").isNotNull() & F.col("upload_date").isNotNull())
+    batch = complete.join(spark.read.parquet(target).select("video_id"), "video_id", "left_anti")
     batch.write.mode("append").parquet(target)
     return spark.read.parquet(target)
 
@@ -203,7 +204,7 @@ SELECT video_id, channel_id, video_title, video_tags, video_description, upload_
 UNION ALL
 """
     + _STORE_ROW_SQL
-    + """FROM typed WHERE video_id IS NOT NULL AND length(video_id) <= 255 AND view_count IS NOT NULL
+    + """FROM typed WHERE view_count IS NOT NULL
   AND upload_date IS NOT NULL AND video_id NOT IN (SELECT video_id FROM video_store)
 """
 )
