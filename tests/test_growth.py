@@ -20,6 +20,7 @@ CASES = [
     (growth.cohort_growth_curve, growth.COHORT_GROWTH_CURVE_SQL),
     (growth.genre_growth_summary, growth.GENRE_GROWTH_SUMMARY_SQL),
     (growth.keyword_growth_comparison, growth.KEYWORD_GROWTH_COMPARISON_SQL),
+    (growth.channel_engagement_summary, growth.CHANNEL_ENGAGEMENT_SUMMARY_SQL),
 ]
 
 

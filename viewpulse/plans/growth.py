@@ -651,3 +651,39 @@ FROM t1 JOIN pv ON t1.video_id = pv.video_id JOIN b0 ON t1.video_id = b0.video_i
 GROUP BY t1.title_count > 0
 """
 )
+
+
+def channel_engagement_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per channel, from each video's latest row in the last pull: videos, views, and likes and comments per thousand views.
+
+    Every video of the last pull counts, aligned or not. Ratios are of sums
+    (NULL when the channel has no views), so large videos weigh in proportion.
+    """
+    rows, pulls = pulls_and_calendar(spark, tables_dir)
+    last = pulls[-1].snapshot_idx
+    in_last = F.col("snapshot_idx") == last
+    typed = typed_pull_rows(rows.where(in_last), keep=("channel_id",))
+    per_video = typed.groupBy("video_id").agg(
+        F.max_by(F.col("channel_id"), F.col("fetched_at")).alias("channel_id"),
+        *[F.max_by(F.col(c), F.col("fetched_at")).alias(c) for c in COUNTERS],
+    )
+    views = F.sum("view_count")
+    return per_video.groupBy("channel_id").agg(
+        F.count(F.lit(1)).alias("videos"),
+        views.alias("views"),
+        F.try_divide(F.sum("like_count").cast("double") * F.lit(1000.0), views.cast("double")).alias("likes_per_1000_views"),
+        F.try_divide(F.sum("comment_count").cast("double") * F.lit(1000.0), views.cast("double")).alias("comments_per_1000_views"),
+    )
+
+
+CHANNEL_ENGAGEMENT_SUMMARY_SQL = (
+    "WITH "
+    + CLEAN_SERIES_CTE
+    + r""",
+last AS (SELECT * FROM clean WHERE snapshot_idx = (SELECT max(snapshot_idx) FROM pull_calendar))
+SELECT channel_id, CAST(count(*) AS BIGINT) AS videos, CAST(sum(view_count) AS BIGINT) AS views,
+       CASE WHEN sum(view_count) <> 0 THEN sum(like_count) * 1000.0 / sum(view_count) END AS likes_per_1000_views,
+       CASE WHEN sum(view_count) <> 0 THEN sum(comment_count) * 1000.0 / sum(view_count) END AS comments_per_1000_views
+FROM last GROUP BY channel_id
+"""
+)
