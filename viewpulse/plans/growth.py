@@ -38,11 +38,11 @@ from viewpulse.sources.tables import read_table
 SUMMARY_COLUMNS = ["snapshot_idx", "date", "sum_view", "max_view", "avg_view", "avg_like", "avg_comment"]
 
 
-def _aligned_series(spark, tables_dir, values=COUNTERS, extra_rows=None, extra_values=()):
+def _aligned_series(spark, tables_dir):
+    """Counters of the videos present in every pull, one row per video, and the pulls in order."""
     rows, pulls = pulls_and_calendar(spark, tables_dir)
     indices = [p.snapshot_idx for p in pulls]
-    typed = typed_pull_rows(rows, keep=extra_rows or ())
-    series = aligned(video_series(typed, indices, values=(*values, *extra_values)), indices)
+    series = aligned(video_series(typed_pull_rows(rows), indices), indices)
     return series, pulls
 
 
