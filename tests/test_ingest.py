@@ -105,3 +105,17 @@ def test_snapshot_rows_equal_brute_force_assembly(spark, request, folder):
         _, views, likes, comments, minutes, tags, desc = details[vid]
         want.append((channel, vid, title, tags, desc, upload, views, likes, subs.get(channel, 0), comments, minutes))
     assert_same_rows(ingest.snapshot_from_responses(spark, tables_dir), want)
+
+
+def test_json_responses_read_back_with_declared_schema(spark, sf001, tmp_path):
+    from viewpulse.sources import responses as R
+    from viewpulse.sources.tables import read_json_responses, read_table
+
+    for kind in ("search_pages", "video_details", "channel_stats"):
+        path = str(tmp_path / kind)
+        read_table(spark, sf001, kind).write.json(path)
+        back = read_json_responses(spark, path, kind)
+        assert back.schema == read_table(spark, sf001, kind).schema
+        assert back.count() == read_table(spark, sf001, kind).count()
+    hits = R.flatten_search_pages(read_json_responses(spark, str(tmp_path / "search_pages"), "search_pages"))
+    assert hits.count() == R.flatten_search_pages(read_table(spark, sf001, "search_pages")).count()

@@ -148,3 +148,15 @@ def table_path(tables_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read one stored table with its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name))
+
+
+RESPONSE_SCHEMAS = {name: SCHEMAS[name] for name in ("search_pages", "video_details", "channel_stats")}
+
+
+def read_json_responses(spark: SparkSession, path: str, kind: str) -> DataFrame:
+    """Saved API responses kept as JSON lines, read with the declared nested schema of ``kind``.
+
+    ``kind`` is ``search_pages``, ``video_details`` or ``channel_stats``. Fields the
+    schema does not name are ignored; missing ones read as NULL.
+    """
+    return spark.read.schema(RESPONSE_SCHEMAS[kind]).json(path)
