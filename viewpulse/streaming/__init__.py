@@ -1,0 +1 @@
+"""Structured Streaming jobs over pull rows."""
