@@ -13,6 +13,8 @@ CASES = [
     (ingest.flatten_search_pages, ingest.FLATTEN_SEARCH_PAGES_SQL),
     (ingest.dedup_first_seen, ingest.DEDUP_FIRST_SEEN_SQL),
     (ingest.extract_channel_stats, ingest.EXTRACT_CHANNEL_STATS_SQL),
+    (ingest.extract_video_details, ingest.EXTRACT_VIDEO_DETAILS_SQL),
+    (ingest.snapshot_from_responses, ingest.SEARCH_INGEST_JOB_SQL),
 ]
 
 

@@ -174,3 +174,9 @@ def test_correlation_edge_cases_and_partitioning(spark):
     assert one[("x", "w")] == pytest.approx(1.0) and one[("w", "w")] == pytest.approx(1.0)
     for key, v in one.items():
         assert (v is None and many[key] is None) or v == pytest.approx(many[key], abs=1e-12)
+
+
+def test_select_features_matches_reference_sql(spark, sf001):
+    from tests.conftest import assert_same_rows, duckdb_rows
+
+    assert_same_rows(models.select_features(spark, sf001), duckdb_rows(sf001, models.SELECT_FEATURES_SQL))

@@ -95,3 +95,50 @@ def search_ingest_job(spark: SparkSession, tables_dir: str, output_dir: str | No
     written = spark.read.parquet(f"{out}/snapshot")
     export_catalog_csv(written, f"{out}/snapshot_csv", index=True)
     return written
+
+
+def _details_sql() -> str:
+    from viewpulse.plans.common import sql_minutes
+
+    return f"""
+latest AS (
+  SELECT * FROM video_details WHERE video_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY video_id, part ORDER BY fetched_at DESC, response_id DESC) = 1
+),
+details AS (
+  SELECT s.video_id,
+         CASE WHEN regexp_full_match(s.items[1].statistics.viewCount, '[0-9]+')
+              THEN TRY_CAST(s.items[1].statistics.viewCount AS BIGINT) END AS view_count,
+         coalesce(CASE WHEN regexp_full_match(s.items[1].statistics.likeCount, '[0-9]+')
+              THEN TRY_CAST(s.items[1].statistics.likeCount AS BIGINT) END, 0) AS like_count,
+         coalesce(CASE WHEN regexp_full_match(s.items[1].statistics.commentCount, '[0-9]+')
+              THEN TRY_CAST(s.items[1].statistics.commentCount AS BIGINT) END, 0) AS comment_count,
+         CASE WHEN d.items[1].contentDetails.duration IS NULL THEN 0.0
+              ELSE {sql_minutes('d.items[1].contentDetails.duration')} END AS duration_count,
+         coalesce(t.items[1].snippet.tags, CAST([] AS VARCHAR[])) AS video_tags,
+         coalesce(t.items[1].snippet.description, '') AS video_description
+  FROM latest s
+  LEFT JOIN latest d ON d.video_id = s.video_id AND d.part = 'contentDetails'
+  LEFT JOIN latest t ON t.video_id = s.video_id AND t.part = 'snippet'
+  WHERE s.part = 'statistics' AND len(s.items) > 0
+)"""
+
+
+EXTRACT_VIDEO_DETAILS_SQL = "WITH " + _details_sql() + "\nSELECT * FROM details\n"
+
+SEARCH_INGEST_JOB_SQL = (
+    "WITH "
+    + _details_sql()
+    + """,
+hits AS ("""
+    + DEDUP_FIRST_SEEN_SQL
+    + """),
+subs AS ("""
+    + EXTRACT_CHANNEL_STATS_SQL
+    + """)
+SELECT h.channel_id, h.video_id, h.video_title, d.video_tags, d.video_description, h.upload_date,
+       d.view_count, d.like_count, coalesce(s.subscriber_count, 0) AS subscriber_count, d.comment_count,
+       d.duration_count
+FROM hits h JOIN details d ON d.video_id = h.video_id LEFT JOIN subs s ON s.channel_id = h.channel_id
+"""
+)

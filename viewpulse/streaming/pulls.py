@@ -199,25 +199,39 @@ def typed_stream_rows(rows: DataFrame) -> DataFrame:
 
 
 def upsert_aggregation(typed: DataFrame) -> DataFrame:
-    """Per video over valid rows: the row of its highest pull (latest fetch) and the row that first inserted it."""
+    """Per video and pull, that pull's latest row, whether it is valid, and its values.
+
+    A refresh applies each pull's latest row only when that row is valid, so
+    validity is judged on the latest row of the pull, not row by row.
+    """
     values = [
         F.coalesce(F.col(c), F.lit(0).cast("long")).alias(c) if c != "view_count" else F.col(c)
         for c in ("view_count", "like_count", "comment_count", "subscriber_count")
     ]
-    latest = F.max(F.struct("snapshot_idx", "fetched_at", *values))
-    inserted = F.min(F.struct("snapshot_idx", (-F.unix_micros("fetched_at")).alias("neg_fetch"), "upload_date"))
-    return typed.where(F.col("rule").isNull()).groupBy("video_id").agg(latest.alias("l"), inserted.alias("i"))
+    latest = F.max(F.struct("fetched_at", F.col("rule").isNull().alias("valid"), "upload_date", *values))
+    return typed.where(F.col("video_id").isNotNull()).groupBy("video_id", "snapshot_idx").agg(latest.alias("l"))
 
 
 def apply_to_store(stored: DataFrame, state: DataFrame) -> DataFrame:
-    """Stored rows merged with the streamed state: stored upload dates win, unseen stored rows stay."""
-    s = stored.select("video_id", *[F.col(c).alias(f"s_{c}") for c in ("upload_date", "view_count", "like_count", "comment_count", "subscriber_count")], F.lit(True).alias("_s"))
-    merged = s.join(state, "video_id", "full_outer")
-    seen = F.col("l").isNotNull()
+    """Stored rows merged with the streamed state, as refreshing the store pull by pull would.
+
+    Per video, the valid latest row of its highest pull gives the values; the
+    valid latest row of its lowest pull inserted it and gives a new video's
+    upload date; stored upload dates win; unseen stored rows stay.
+    """
+    valid = state.where(F.col("l.valid"))
+    per_video = valid.groupBy("video_id").agg(
+        F.max_by(F.col("l"), F.col("snapshot_idx")).alias("last"),
+        F.min_by(F.col("l.upload_date"), F.col("snapshot_idx")).alias("inserted_date"),
+    )
+    counters = ("view_count", "like_count", "comment_count", "subscriber_count")
+    s = stored.select("video_id", *[F.col(c).alias(f"s_{c}") for c in ("upload_date", *counters)], F.lit(True).alias("_s"))
+    merged = s.join(per_video, "video_id", "full_outer")
+    seen = F.col("last").isNotNull()
     return merged.select(
         "video_id",
-        F.when(F.col("_s").isNotNull(), F.col("s_upload_date")).otherwise(F.col("i.upload_date")).alias("upload_date"),
-        *[F.when(seen, F.col(f"l.{c}")).otherwise(F.col(f"s_{c}")).alias(c) for c in ("view_count", "like_count", "comment_count", "subscriber_count")],
+        F.when(F.col("_s").isNotNull(), F.col("s_upload_date")).otherwise(F.col("inserted_date")).alias("upload_date"),
+        *[F.when(seen, F.col(f"last.{c}")).otherwise(F.col(f"s_{c}")).alias(c) for c in counters],
     )
 
 
@@ -235,7 +249,7 @@ def stream_catalog_upsert(spark: SparkSession, tables_dir: str, root: str | None
     )
     run_updates(upsert_aggregation(typed), root)
     quarantine.awaitTermination()
-    state = current(spark, root, ["video_id"])
+    state = current(spark, root, ["video_id", "snapshot_idx"])
     return apply_to_store(read_table(spark, tables_dir, "video_store"), state)
 
 
@@ -279,3 +293,38 @@ FROM video_pulls WHERE video_id IS NOT NULL AND snapshot_idx IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY video_id ORDER BY snapshot_idx, fetched_at, channel_id NULLS FIRST,
                            upload_date NULLS FIRST) = 1
 """
+
+_PULL_TYPED = r"""
+typed AS (
+  SELECT video_id, snapshot_idx, fetched_at,
+         CAST(TRY_STRPTIME(upload_date, '%Y-%m-%d') AS DATE) AS upload_date,
+         {view} AS view_count, {like} AS like_count, {comment} AS comment_count, {subs} AS subscriber_count
+  FROM video_pulls WHERE video_id IS NOT NULL
+),
+latest AS (
+  SELECT *, (length(video_id) <= 255 AND view_count IS NOT NULL AND upload_date IS NOT NULL) AS valid FROM typed
+  QUALIFY row_number() OVER (PARTITION BY video_id, snapshot_idx ORDER BY fetched_at DESC) = 1
+)"""
+
+STREAM_CATALOG_UPSERT_SQL = (
+    "WITH "
+    + _PULL_TYPED.format(
+        view=_COUNTER.format(c="view_count"),
+        like=_COUNTER.format(c="like_count"),
+        comment=_COUNTER.format(c="comment_count"),
+        subs=_COUNTER.format(c="subscriber_count"),
+    )
+    + """,
+last AS (SELECT * FROM latest WHERE valid
+         QUALIFY row_number() OVER (PARTITION BY video_id ORDER BY snapshot_idx DESC) = 1),
+first AS (SELECT video_id, upload_date FROM latest WHERE valid
+          QUALIFY row_number() OVER (PARTITION BY video_id ORDER BY snapshot_idx) = 1)
+SELECT coalesce(s.video_id, l.video_id) AS video_id,
+       CASE WHEN s.video_id IS NOT NULL THEN s.upload_date ELSE f.upload_date END AS upload_date,
+       CASE WHEN l.video_id IS NOT NULL THEN l.view_count ELSE s.view_count END AS view_count,
+       CASE WHEN l.video_id IS NOT NULL THEN coalesce(l.like_count, 0) ELSE s.like_count END AS like_count,
+       CASE WHEN l.video_id IS NOT NULL THEN coalesce(l.comment_count, 0) ELSE s.comment_count END AS comment_count,
+       CASE WHEN l.video_id IS NOT NULL THEN coalesce(l.subscriber_count, 0) ELSE s.subscriber_count END AS subscriber_count
+FROM video_store s FULL OUTER JOIN last l ON s.video_id = l.video_id LEFT JOIN first f ON f.video_id = l.video_id
+"""
+)
