@@ -22,6 +22,8 @@ CASES = [
     (catalog.filter_by_genre, catalog.FILTER_BY_GENRE_SQL),
     (catalog.search_videos, catalog.SEARCH_VIDEOS_SQL),
     (catalog.genre_catalog_job, catalog.GENRE_CATALOG_JOB_SQL),
+    (catalog.tag_frequency, catalog.TAG_FREQUENCY_SQL),
+    (catalog.top_tags, catalog.TOP_TAGS_SQL),
 ]
 
 

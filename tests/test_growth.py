@@ -21,6 +21,7 @@ CASES = [
     (growth.genre_growth_summary, growth.GENRE_GROWTH_SUMMARY_SQL),
     (growth.keyword_growth_comparison, growth.KEYWORD_GROWTH_COMPARISON_SQL),
     (growth.channel_engagement_summary, growth.CHANNEL_ENGAGEMENT_SUMMARY_SQL),
+    (growth.tag_growth_summary, growth.TAG_GROWTH_SUMMARY_SQL),
 ]
 
 

@@ -25,7 +25,7 @@ from viewpulse.functions import (
 from viewpulse.operators import genres as G
 from viewpulse.operators import tags as T
 from viewpulse.operators.series_rows import latest_rows
-from viewpulse.plans.common import sql_minutes, sql_minutes_without_days
+from viewpulse.plans.common import sql_minutes, sql_minutes_without_days, sql_tag_list
 from viewpulse.session import run_dir
 from viewpulse.sources.tables import read_table
 
@@ -236,3 +236,22 @@ GENRE_CATALOG_JOB_SQL = (
     + " AND ".join(f"NOT {_GENRE_HIT.format(genre=g)}" for g in _GENRES)
     + " THEN 1 ELSE 0 END AS other, 'https://www.youtube.com/watch?v=' || p.video_id AS URL FROM playlist_videos p"
 )
+
+
+_PULL1_TAGS = f"""
+WITH clean AS (
+  SELECT video_tags FROM video_pulls WHERE snapshot_idx = 1 AND video_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY video_id ORDER BY fetched_at DESC) = 1
+),
+occurrences AS (SELECT lower(unnest({sql_tag_list('video_tags')})) AS tag FROM clean),
+counts AS (SELECT tag, CAST(count(*) AS BIGINT) AS tag_count FROM occurrences GROUP BY tag)
+"""
+
+TAG_FREQUENCY_SQL = _PULL1_TAGS + "SELECT tag, tag_count FROM counts\n"
+
+TOP_TAGS_SQL = (
+    _PULL1_TAGS
+    + """SELECT CAST(row_number() OVER (ORDER BY tag_count DESC, tag) AS INTEGER) AS rank, tag, tag_count
+FROM counts ORDER BY rank LIMIT 63
+"""
+)

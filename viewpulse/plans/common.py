@@ -87,3 +87,22 @@ def sql_minutes_without_days(col: str) -> str:
         ]
     )
     return f"(CASE WHEN regexp_full_match({t}, {_ISO}) THEN {day_blind} ELSE 0.0 END)"
+
+
+def sql_tag_list(col: str) -> str:
+    """DuckDB expression of a printed Python list of strings as a list of the strings it denotes."""
+    element = r"""'(?s)''(?:[^''\\]|\\.)*''|"(?:[^"\\]|\\.)*"'"""
+    piece = r"""'(?s)\\x[0-9a-fA-F]{2}|\\u[0-9a-fA-F]{4}|\\U[0-9a-fA-F]{8}|\\.|[^\\]+'"""
+    decode = (
+        "CASE WHEN starts_with(p, '\\x') THEN chr(('0x' || p[3:4])::INTEGER) "
+        "WHEN starts_with(p, '\\u') THEN chr(('0x' || p[3:6])::INTEGER) "
+        "WHEN starts_with(p, '\\U') THEN chr(('0x' || p[3:10])::INTEGER) "
+        "WHEN p = '\\\\' THEN '\\' WHEN p = '\\''' THEN '''' WHEN p = '\\\"' THEN '\"' "
+        "WHEN p = '\\n' THEN chr(10) WHEN p = '\\r' THEN chr(13) WHEN p = '\\t' THEN chr(9) "
+        "WHEN p = '\\a' THEN chr(7) WHEN p = '\\b' THEN chr(8) WHEN p = '\\f' THEN chr(12) WHEN p = '\\v' THEN chr(11) "
+        "ELSE p END"
+    )
+    return (
+        f"list_transform(regexp_extract_all({col}, {element}), lambda e: "
+        f"array_to_string(list_transform(regexp_extract_all(e[2:-2], {piece}), lambda p: {decode}), ''))"
+    )

@@ -31,7 +31,7 @@ from viewpulse.operators.series import (
     video_series,
     with_rank,
 )
-from viewpulse.plans.common import ALIGNED_CTE, CLEAN_SERIES_CTE, INCREMENTS_CTE, pulls_and_calendar
+from viewpulse.plans.common import ALIGNED_CTE, CLEAN_SERIES_CTE, INCREMENTS_CTE, pulls_and_calendar, sql_tag_list
 from viewpulse.session import collect_small
 from viewpulse.sources.tables import read_table
 
@@ -687,3 +687,26 @@ SELECT channel_id, CAST(count(*) AS BIGINT) AS videos, CAST(sum(view_count) AS B
 FROM last GROUP BY channel_id
 """
 )
+
+
+TAG_GROWTH_SUMMARY_SQL = (
+    "WITH "
+    + CLEAN_SERIES_CTE
+    + ","
+    + ALIGNED_CTE
+    + ","
+    + INCREMENTS_CTE
+    + ","
+    + _PER_VIDEO_GROWTH_CTE
+    + f""",
+tags AS (
+  SELECT DISTINCT c.video_id, lower(unnest({sql_tag_list('c.video_tags')})) AS tag
+  FROM clean c JOIN aligned a ON c.video_id = a.video_id
+  WHERE c.snapshot_idx = (SELECT min(snapshot_idx) FROM pull_calendar)
+)
+SELECT t.tag, CAST(count(*) AS BIGINT) AS videos, CAST(sum(pv.g) AS BIGINT) AS view_growth,
+       CASE WHEN sum(pv.n) > 0 THEN sum(pv.g) / sum(pv.n) END AS avg_view_growth
+FROM tags t JOIN pv ON t.video_id = pv.video_id
+GROUP BY t.tag
+"""
+)
