@@ -111,3 +111,14 @@ def test_raw_tag_tokens_keep_quotes(spark):
     assert got == {"'a'": 1, "'b c'": 1, "'x": 1, "y'": 1, "": 1}
     clean = {r["tag"]: r["tag_count"] for r in tag_frequency(df).collect()}
     assert clean == {"a": 1, "b c": 1, "x, y": 1}
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_series_and_report_match_reference_sql(spark, request, folder, tmp_path):
+    from tests.conftest import assert_same_rows
+
+    tables_dir = request.getfixturevalue(folder)
+    series = loads.incremental_series_load(spark, tables_dir, target=str(tmp_path / "series"))
+    assert_same_rows(series, duckdb_rows(tables_dir, loads.INCREMENTAL_SERIES_LOAD_SQL))
+    report = loads.write_report_csv(spark, tables_dir, output_dir=str(tmp_path / "report"))
+    assert_same_rows(report, duckdb_rows(tables_dir, loads.WRITE_REPORT_CSV_SQL))

@@ -163,3 +163,34 @@ def export_catalog(spark: SparkSession, tables_dir: str, output_dir: str | None
     catalog = read_table(spark, tables_dir, "video_store").withColumn("video_tags", parse_tag_list("video_tags"))
     export_catalog_csv(catalog, out, index=True)
     return read_snapshot_csv(spark, out)
+
+
+def _series_sql() -> str:
+    from viewpulse.plans.common import sql_minutes, sql_tag_list
+
+    counter = r"TRY_CAST(NULLIF(regexp_extract({c}, '^\s*([0-9]+)(?:\.[0-9]+)?\s*$', 1), '') AS BIGINT) AS {c}"
+    return f"""
+series AS (
+  SELECT video_id, snapshot_idx, fetched_at, channel_id, video_title,
+         {sql_tag_list('video_tags')} AS video_tags, video_description,
+         CAST(TRY_STRPTIME(upload_date, '%Y-%m-%d') AS DATE) AS upload_date,
+         {counter.format(c='view_count')}, {counter.format(c='like_count')},
+         {counter.format(c='subscriber_count')}, {counter.format(c='comment_count')},
+         {sql_minutes('duration_count')} AS duration_minutes
+  FROM video_pulls WHERE video_id IS NOT NULL AND snapshot_idx IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY video_id, snapshot_idx ORDER BY fetched_at DESC) = 1
+)"""
+
+
+INCREMENTAL_SERIES_LOAD_SQL = "WITH " + _series_sql() + "\nSELECT * FROM series\n"
+
+WRITE_REPORT_CSV_SQL = (
+    "WITH "
+    + _series_sql()
+    + """
+SELECT video_id, CAST(snapshot_idx AS VARCHAR) AS snapshot_idx, NULLIF(video_title, '') AS video_title,
+       NULLIF(array_to_string(video_tags, ', '), '') AS video_tags,
+       NULLIF(video_description, '') AS video_description, CAST(view_count AS VARCHAR) AS view_count
+FROM series WHERE snapshot_idx = 0
+"""
+)
