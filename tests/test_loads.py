@@ -122,3 +122,12 @@ def test_series_and_report_match_reference_sql(spark, request, folder, tmp_path)
     assert_same_rows(series, duckdb_rows(tables_dir, loads.INCREMENTAL_SERIES_LOAD_SQL))
     report = loads.write_report_csv(spark, tables_dir, output_dir=str(tmp_path / "report"))
     assert_same_rows(report, duckdb_rows(tables_dir, loads.WRITE_REPORT_CSV_SQL))
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_export_matches_reference_sql(spark, request, folder, tmp_path):
+    from tests.conftest import assert_same_rows
+
+    tables_dir = request.getfixturevalue(folder)
+    back = loads.export_catalog(spark, tables_dir, output_dir=str(tmp_path / "export"))
+    assert_same_rows(back, duckdb_rows(tables_dir, loads.EXPORT_CATALOG_CSV_SQL))

@@ -194,3 +194,22 @@ SELECT video_id, CAST(snapshot_idx AS VARCHAR) AS snapshot_idx, NULLIF(video_tit
 FROM series WHERE snapshot_idx = 0
 """
 )
+
+
+def _export_sql() -> str:
+    from viewpulse.plans.common import sql_tag_list
+
+    escape = "replace(replace(replace(replace(replace(t, '\\', '\\\\'), '''', '\\'''), chr(10), '\\n'), chr(13), '\\r'), chr(9), '\\t')"
+    printed = f"'[' || array_to_string(list_transform({sql_tag_list('video_tags')}, lambda t: '''' || {escape} || ''''), ', ') || ']'"
+    return f"""
+SELECT NULLIF(channel_id, '') AS channel_id, NULLIF(video_id, '') AS video_id, NULLIF(video_title, '') AS video_title,
+       {printed} AS video_tags, NULLIF(video_description, '') AS video_description,
+       strftime(upload_date, '%Y-%m-%d') AS upload_date, CAST(view_count AS VARCHAR) AS view_count,
+       CAST(like_count AS VARCHAR) AS like_count, CAST(subscriber_count AS VARCHAR) AS subscriber_count,
+       CAST(comment_count AS VARCHAR) AS comment_count, CAST(duration_count AS VARCHAR) AS duration_count
+FROM video_store
+"""
+
+
+# Reference SQL: the stored catalog as its snapshot export reads back.
+EXPORT_CATALOG_CSV_SQL = _export_sql()
