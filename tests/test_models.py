@@ -180,3 +180,17 @@ def test_select_features_matches_reference_sql(spark, sf001):
     from tests.conftest import assert_same_rows, duckdb_rows
 
     assert_same_rows(models.select_features(spark, sf001), duckdb_rows(sf001, models.SELECT_FEATURES_SQL))
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_correlation_matches_reference_sql(spark, request, folder):
+    from tests.conftest import assert_same_rows, duckdb_rows
+
+    tables_dir = request.getfixturevalue(folder)
+    assert_same_rows(models.correlation_matrix(spark, tables_dir), duckdb_rows(tables_dir, models.CORRELATION_MATRIX_SQL))
+
+
+def test_assemble_matches_reference_sql(spark, sf001):
+    from tests.conftest import assert_same_rows, duckdb_rows
+
+    assert_same_rows(models.assemble_features(spark, sf001), duckdb_rows(sf001, models.ASSEMBLE_FEATURES_SQL))
