@@ -24,6 +24,7 @@ CASES = [
     (catalog.genre_catalog_job, catalog.GENRE_CATALOG_JOB_SQL),
     (catalog.tag_frequency, catalog.TAG_FREQUENCY_SQL),
     (catalog.top_tags, catalog.TOP_TAGS_SQL),
+    (catalog.approx_heavy_tags, catalog.APPROX_HEAVY_TAGS_SQL),
 ]
 
 

@@ -255,3 +255,14 @@ TOP_TAGS_SQL = (
 FROM counts ORDER BY rank LIMIT 63
 """
 )
+
+# Reference SQL: the counts here are exact, which is within the estimate's allowed error.
+APPROX_HEAVY_TAGS_SQL = f"""
+WITH clean AS (
+  SELECT video_tags FROM video_pulls WHERE video_id IS NOT NULL AND snapshot_idx IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY video_id, snapshot_idx ORDER BY fetched_at DESC) = 1
+),
+occurrences AS (SELECT lower(unnest({sql_tag_list('video_tags')})) AS tag FROM clean),
+counts AS (SELECT tag, count(*) AS c FROM occurrences GROUP BY tag)
+SELECT tag, CAST(c AS BIGINT) AS count_est FROM counts WHERE c >= 0.01 * (SELECT sum(c) FROM counts)
+"""
