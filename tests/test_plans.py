@@ -45,3 +45,39 @@ def test_flagship_reads_only_what_it_needs(spark, sf0001):
 def test_flagship_shuffles_twice_before_ordering(spark, sf0001):
     plan = _plan(growth.growth_summary(spark, sf0001))
     assert plan.count("hashpartitioning") == 2
+
+
+WINDOWED = [
+    growth.top_by_baseline,
+    growth.top_growing_videos,
+    catalog.top_tags,
+    catalog.search_videos,
+    growth.falling_counters,
+]
+
+
+def _nodes(node):
+    if node.nodeName().endswith("QueryStage"):
+        yield from _nodes(node.plan())
+        return
+    if node.nodeName() == "AdaptiveSparkPlan":
+        yield from _nodes(node.executedPlan())
+        return
+    yield node
+    children = node.children().iterator()
+    while children.hasNext():
+        yield from _nodes(children.next())
+
+
+@pytest.mark.parametrize("query", WINDOWED, ids=[q.__name__ for q in WINDOWED])
+def test_unpartitioned_windows_only_over_limited_rows(spark, sf0001, query):
+    df = query(spark, sf0001)
+    df.collect()
+    windows = 0
+    for node in _nodes(df._jdf.queryExecution().executedPlan()):
+        if node.nodeName() == "Window":
+            windows += 1
+            if node.partitionSpec().isEmpty():
+                below = {n.nodeName() for n in _nodes(node)}
+                assert below & {"TakeOrderedAndProject", "GlobalLimit", "CollectLimit"}, below
+    assert windows > 0 or query is growth.falling_counters
