@@ -41,9 +41,12 @@ def write_batch(df: DataFrame, root: str, batch_id: int) -> bool:
     return True
 
 
-def read_batches(spark: SparkSession, root: str, schema: str | None = None) -> DataFrame | None:
-    """All committed batches below ``root`` with their ``batch_id``; None when there are none."""
-    paths = list(committed_batches(spark, root).values())
+def read_batches(spark: SparkSession, root: str, schema: str | None = None, after: int | None = None) -> DataFrame | None:
+    """Committed batches below ``root`` (those after batch ``after`` if given) with their ``batch_id``.
+
+    None when there are none.
+    """
+    paths = [p for b, p in sorted(committed_batches(spark, root).items()) if after is None or b > after]
     if not paths:
         return None
     reader = spark.read.option("basePath", f"{root}/data")

@@ -4,7 +4,8 @@ Every job is one Structured Streaming aggregation whose result does not depend
 on arrival order (a maximum or minimum of an ordered struct, or counts), run in
 ``update`` mode. Each micro-batch's changed keys are written exactly once by
 batch id (:mod:`viewpulse.sources.batches`), and the current table is the
-value of each key from the newest batch that changed it. Offsets and
+value of each key from the newest batch that changed it; a compaction after
+each run folds the batches into one table so later reads start from it. Offsets and
 aggregation state are checkpointed below the job's folder, so a stopped job
 restarted on the same folder resumes without losing or doubling rows.
 """
@@ -12,6 +13,7 @@ restarted on the same folder resumes without losing or doubling rows.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +21,8 @@ from pyspark.sql import functions as F
 from viewpulse.functions import duration_minutes, parse_counter, parse_date
 from viewpulse.operators.store import MAX_KEY_LENGTH
 from viewpulse.session import run_dir
-from viewpulse.sources.batches import read_batches, write_batch
+from viewpulse.sources.batches import committed_batches, read_batches, write_batch
+from viewpulse.sources.store import list_names, path_exists
 from viewpulse.sources.tables import VIDEO_PULLS, read_table
 
 SERIES_START = dt.date(2021, 12, 22)
@@ -53,14 +56,51 @@ def run_updates(aggregated: DataFrame, root: str, on_batch=None) -> None:
     query.awaitTermination()
 
 
+def _compacted(spark: SparkSession, root: str) -> tuple[int | None, str | None]:
+    """The newest committed compaction: the last batch it covers and its folder."""
+    best = None
+    for name in list_names(spark, f"{root}/compacted"):
+        if name.startswith("upto-") and path_exists(spark, f"{root}/compacted/{name}/_SUCCESS"):
+            upto = int(name.split("-")[1])
+            if best is None or upto > best[0]:
+                best = (upto, f"{root}/compacted/{name}")
+    return best if best is not None else (None, None)
+
+
 def current(spark: SparkSession, root: str, keys: list[str]) -> DataFrame | None:
-    """The current value of every key: its row from the newest batch that changed it."""
-    updates = read_batches(spark, f"{root}/updates")
-    if updates is None:
+    """The current value of every key: its row from the newest batch that changed it.
+
+    Reads the newest compaction (if any) and only the batches written after it.
+    """
+    upto, base_path = _compacted(spark, root)
+    updates = read_batches(spark, f"{root}/updates", after=upto)
+    parts = []
+    if base_path is not None:
+        parts.append(spark.read.parquet(base_path))
+    if updates is not None:
+        parts.append(updates)
+    if not parts:
         return None
-    values = [c for c in updates.columns if c not in (*keys, "batch_id")]
-    latest = updates.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("v"))
-    return latest.select(*keys, *[F.col(f"v.{c}").alias(c) for c in values])
+    combined = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    values = [c for c in combined.columns if c not in (*keys, "batch_id")]
+    latest = combined.groupBy(*keys).agg(F.max_by(F.struct(*values, "batch_id"), F.col("batch_id")).alias("v"))
+    return latest.select(*keys, *[F.col(f"v.{c}").alias(c) for c in values], F.col("v.batch_id").alias("batch_id"))
+
+
+def compact(spark: SparkSession, root: str, keys: list[str]) -> None:
+    """Write the current value of every key as one table covering all committed batches.
+
+    Later reads start from it instead of every batch; a compaction that stops
+    half-way has no commit marker and is ignored.
+    """
+    done = committed_batches(spark, f"{root}/updates")
+    if not done:
+        return
+    upto = max(done)
+    if _compacted(spark, root)[0] == upto:
+        return
+    state = current(spark, root, keys)
+    state.write.parquet(f"{root}/compacted/upto-{upto}-{uuid.uuid4().hex}")
 
 
 # -- latest counters ---------------------------------------------------------------------------
@@ -85,6 +125,7 @@ def stream_latest_counters(spark: SparkSession, tables_dir: str, root: str | Non
     """Keep each video's latest counters as pull rows stream in; late rows never overwrite a later pull."""
     root = root or run_dir(spark, "latest_counters")
     run_updates(latest_counters_aggregation(pull_stream(spark, tables_dir, file_filter, files_per_batch)), root)
+    compact(spark, root, ["video_id"])
     state = current(spark, root, ["video_id"])
     return state.select(
         "video_id",
@@ -138,6 +179,7 @@ def stream_pull_totals(spark: SparkSession, tables_dir: str, root: str | None =
             write_batch(pull_totals(state), f"{root}/totals", batch_id)
 
     run_updates(pull_rows_aggregation(pull_stream(spark, tables_dir, file_filter, files_per_batch)), root, emit)
+    compact(spark, root, keys)
     return pull_totals(current(spark, root, keys))
 
 
@@ -173,6 +215,7 @@ def stream_first_seen(spark: SparkSession, tables_dir: str, root: str | None = N
     """Each video's first appearance in any pull, with its upload date, as pull rows stream in."""
     root = root or run_dir(spark, "first_seen")
     run_updates(first_seen_aggregation(pull_stream(spark, tables_dir, file_filter, files_per_batch)), root)
+    compact(spark, root, ["video_id"])
     return first_seen_table(current(spark, root, ["video_id"]))
 
 
@@ -249,6 +292,7 @@ def stream_catalog_upsert(spark: SparkSession, tables_dir: str, root: str | None
     )
     run_updates(upsert_aggregation(typed), root)
     quarantine.awaitTermination()
+    compact(spark, root, ["video_id", "snapshot_idx"])
     state = current(spark, root, ["video_id", "snapshot_idx"])
     return apply_to_store(read_table(spark, tables_dir, "video_store"), state)
 
