@@ -336,21 +336,47 @@ SELECT video_id, snapshot_idx, prev_idx, counter, "drop" FROM (
 MAX_COHORTS = 10_000
 
 
+def load_cohorts(spark: SparkSession, tables_dir: str) -> list:
+    """Upload cohorts (day, label, measuring pull) as a short list, guarded in size."""
+    cohorts = collect_small(read_table(spark, tables_dir, "upload_cohorts"), MAX_COHORTS, "upload cohorts")
+    return [c for c in cohorts if c["upload_day"] is not None and c["snapshot_idx"] is not None]
+
+
+def cohort_of_row(cohorts: list) -> Column:
+    """Per raw row: the index of the cohort whose day its upload date text names in that cohort's pull, else NULL."""
+    cohort_id = F.lit(None).cast("int")
+    for k, c in reversed(list(enumerate(cohorts))):
+        hit = (F.col("upload_date") == F.lit(c["upload_day"].isoformat())) & (F.col("snapshot_idx") == F.lit(int(c["snapshot_idx"])))
+        cohort_id = F.when(hit, F.lit(k)).otherwise(cohort_id)
+    return cohort_id
+
+
+def summarize_cohorts(cohort_rows: DataFrame) -> DataFrame:
+    """Per upload day: videos and their counters in the measuring pull."""
+    return (
+        cohort_rows.groupBy("date")
+        .agg(
+            F.count(F.lit(1)).alias("video_count"),
+            F.sum("view_count").alias("sum_view"),
+            F.max("view_count").alias("max_view"),
+            mean(F.col("view_count")).alias("avg_view"),
+            mean(F.col("like_count")).alias("avg_like"),
+            mean(F.col("comment_count")).alias("avg_comment"),
+        )
+        .orderBy("date")
+    )
+
+
 def _cohort_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean rows of the measuring pulls whose upload date text names a cohort day, with the day's label.
 
     The cohort a raw row would fall in is computed per row as a small integer,
     so picking each (video, pull)'s latest row stays a hash aggregation.
     """
-    cohorts = collect_small(read_table(spark, tables_dir, "upload_cohorts"), MAX_COHORTS, "upload cohorts")
-    cohorts = [c for c in cohorts if c["upload_day"] is not None and c["snapshot_idx"] is not None]
+    cohorts = load_cohorts(spark, tables_dir)
     rows = read_table(spark, tables_dir, "video_pulls")
     measuring = sorted({int(c["snapshot_idx"]) for c in cohorts})
-    cohort_id = F.lit(None).cast("int")
-    for k, c in reversed(list(enumerate(cohorts))):
-        hit = (F.col("upload_date") == F.lit(c["upload_day"].isoformat())) & (F.col("snapshot_idx") == F.lit(int(c["snapshot_idx"])))
-        cohort_id = F.when(hit, F.lit(k)).otherwise(cohort_id)
-    typed = typed_pull_rows(rows.where(F.col("snapshot_idx").isin(measuring)), keep=(cohort_id.alias("cohort"),))
+    typed = typed_pull_rows(rows.where(F.col("snapshot_idx").isin(measuring)), keep=(cohort_of_row(cohorts).alias("cohort"),))
     latest = typed.groupBy("video_id", "snapshot_idx").agg(
         *[F.max_by(F.col(c), F.col("fetched_at")).alias(c) for c in ("cohort", *COUNTERS)]
     )
@@ -380,19 +406,7 @@ SELECT_UPLOAD_COHORTS_SQL = "WITH " + COHORT_ROWS_CTE + "\nSELECT * FROM cohort_
 
 def new_upload_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per upload day: how many videos were uploaded and their cumulative counters in the measuring pull."""
-    return (
-        _cohort_rows(spark, tables_dir)
-        .groupBy("date")
-        .agg(
-            F.count(F.lit(1)).alias("video_count"),
-            F.sum("view_count").alias("sum_view"),
-            F.max("view_count").alias("max_view"),
-            mean(F.col("view_count")).alias("avg_view"),
-            mean(F.col("like_count")).alias("avg_like"),
-            mean(F.col("comment_count")).alias("avg_comment"),
-        )
-        .orderBy("date")
-    )
+    return summarize_cohorts(_cohort_rows(spark, tables_dir))
 
 
 NEW_UPLOAD_SUMMARY_SQL = (

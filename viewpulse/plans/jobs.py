@@ -31,7 +31,7 @@ from viewpulse.operators.series import (
 from viewpulse.operators.tags import tag_frequency
 from viewpulse.operators.series_rows import latest_rows
 from viewpulse.plans.common import ALIGNED_CTE, CLEAN_SERIES_CTE, pulls_and_calendar
-from viewpulse.plans.growth import new_upload_summary
+from viewpulse.plans.growth import cohort_of_row, load_cohorts, summarize_cohorts
 from viewpulse.session import collect_small, run_dir
 
 KEYWORD = "christmas"
@@ -46,16 +46,17 @@ def require_all_pulls(rows: DataFrame, pulls: list[Pull]) -> None:
         raise ValueError(f"the series lacks pulls {missing}")
 
 
-def wide_statistics(rows: DataFrame, pulls: list[Pull]) -> DataFrame:
+def wide_statistics(rows: DataFrame, pulls: list[Pull], series: DataFrame | None = None) -> DataFrame:
     """One row per video present in every pull: its counters per pull, named by the pull's suffix.
 
     ``subscriber_count`` comes from the first pull. One hash aggregation by
-    ``video_id``; no join.
+    ``video_id``; no join. ``series`` may be a per-video series already built
+    with :func:`_statistics_series`.
     """
     indices = [p.snapshot_idx for p in pulls]
     first = indices[0]
-    typed = typed_pull_rows(rows, counters=(*COUNTERS, "subscriber_count"))
-    series = video_series(typed, indices, extra=[latest_in_pull("subscriber_count", first).alias("subscriber_count")])
+    if series is None:
+        series = _statistics_series(rows, pulls)
     cols = [F.col("video_id")]
     for p in pulls:
         cols += [F.col(value_col("view_count", p.snapshot_idx)).alias(f"view_{p.wide_suffix}")]
@@ -66,18 +67,45 @@ def wide_statistics(rows: DataFrame, pulls: list[Pull]) -> DataFrame:
     return aligned(series, indices).select(*cols)
 
 
+def _statistics_series(rows: DataFrame, pulls: list[Pull], cohorts: list | None = None) -> DataFrame:
+    """Per video: counters per pull, first-pull subscribers and, for each measuring pull, the cohort it names."""
+    indices = [p.snapshot_idx for p in pulls]
+    keep = [cohort_of_row(cohorts).alias("cohort")] if cohorts else []
+    typed = typed_pull_rows(rows, counters=(*COUNTERS, "subscriber_count"), keep=keep)
+    extra = [latest_in_pull("subscriber_count", indices[0]).alias("subscriber_count")]
+    for p in sorted({int(c["snapshot_idx"]) for c in cohorts or []}):
+        extra.append(latest_in_pull("cohort", p).alias(f"cohort_{p}"))
+    return video_series(typed, indices, extra=extra)
+
+
+def cohort_rows_of_series(series: DataFrame, cohorts: list) -> DataFrame:
+    """The videos of each upload day with their counters in the measuring pull, from a per-video series."""
+    entries = [
+        F.struct(
+            F.when(F.col(f"cohort_{int(c['snapshot_idx'])}") == k, F.lit(c["label"])).alias("date"),
+            *[F.col(value_col(n, int(c["snapshot_idx"]))).alias(n) for n in COUNTERS],
+        )
+        for k, c in enumerate(cohorts)
+    ]
+    return series.select(F.inline(F.array(*entries))).where(F.col("date").isNotNull())
+
+
 def snapshot_alignment_job(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the wide statistics table, the new-upload summary and the tag counts of the second pull.
 
     Outputs go below ``output_dir`` (a fresh folder below the shared folder by
     default) as ``stats``, ``days_increasing`` and ``tag_counts``; the statistics
-    table is returned as read back.
+    table is returned as read back. The statistics and the upload summary come
+    from one per-video aggregation, checkpointed once; the tag counts read only
+    the second pull.
     """
     out = output_dir or run_dir(spark, "snapshot_alignment")
     rows, pulls = pulls_and_calendar(spark, tables_dir)
     require_all_pulls(rows, pulls)
-    wide_statistics(rows, pulls).write.mode("errorifexists").parquet(f"{out}/stats")
-    new_upload_summary(spark, tables_dir).write.mode("errorifexists").parquet(f"{out}/days_increasing")
+    cohorts = load_cohorts(spark, tables_dir)
+    series = _statistics_series(rows, pulls, cohorts).checkpoint()
+    wide_statistics(rows, pulls, series).write.mode("errorifexists").parquet(f"{out}/stats")
+    summarize_cohorts(cohort_rows_of_series(series, cohorts)).write.mode("errorifexists").parquet(f"{out}/days_increasing")
     tags = latest_rows(rows, pulls[1].snapshot_idx, ["video_tags"])
     tag_frequency(tags).write.mode("errorifexists").parquet(f"{out}/tag_counts")
     return spark.read.parquet(f"{out}/stats")
