@@ -64,3 +64,10 @@ def test_tag_growth_summary_equals_brute_force(spark, sf001):
     for tag, (v, s, c) in want.items():
         assert got[tag][0] == v and got[tag][1] == (s if c else None)
         assert got[tag][2] == pytest.approx(s / c if c else None)
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_long_form_equals_wide_form(spark, request, folder):
+    tables_dir = request.getfixturevalue(folder)
+    for query, sql in ((growth.growth_summary, growth.GROWTH_SUMMARY_SQL), (growth.counter_increments, growth.COUNTER_INCREMENTS_SQL)):
+        assert_same_rows(query(spark, tables_dir, max_wide_pulls=1), duckdb_rows(tables_dir, sql))

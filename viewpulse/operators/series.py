@@ -172,3 +172,42 @@ def with_rank(top: DataFrame, order: list[Column], name: str = "rank") -> DataFr
     from pyspark.sql import Window
 
     return top.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("int"))
+
+
+# Up to this many pulls the series is laid out one column group per pull; a longer
+# series uses the long form, whose width does not grow with the number of pulls.
+MAX_WIDE_PULLS = 64
+
+
+def increments_long_form(rows: DataFrame, pulls: list[Pull], holdout: int = 1, counters=COUNTERS) -> DataFrame:
+    """Increments of aligned videos computed on the long series, for series of many pulls.
+
+    The latest row of each (video, pull) is picked map-side first; a window per
+    video (at most one row per pull) then checks alignment and takes each
+    pull's difference to the previous one. Same rows as :func:`increments_long`
+    over :func:`video_series`, at the cost of a second shuffle.
+    """
+    from pyspark.sql import Window
+
+    indices = [p.snapshot_idx for p in pulls]
+    typed = typed_pull_rows(rows.where(F.col("snapshot_idx").isin(indices)), counters=counters)
+    latest = typed.groupBy("video_id", "snapshot_idx").agg(
+        *[F.max_by(F.col(c), F.col("fetched_at")).alias(c) for c in counters]
+    )
+    by_video = Window.partitionBy("video_id")
+    ordered = by_video.orderBy("snapshot_idx")
+    labels = {b.snapshot_idx: b.label for _, b in increment_intervals(pulls, holdout)}
+    label = None
+    for idx, text in labels.items():
+        hit = F.col("snapshot_idx") == idx
+        label = F.when(hit, F.lit(text)) if label is None else label.when(hit, F.lit(text))
+    stepped = latest.select(
+        "video_id",
+        "snapshot_idx",
+        F.count(F.lit(1)).over(by_video).alias("_pulls"),
+        *[(F.col(c) - F.lag(c).over(ordered)).alias(f"{SHORT[c]}_inc") for c in counters],
+    )
+    return stepped.where((F.col("_pulls") == len(indices)) & F.col("snapshot_idx").isin(list(labels))).select(
+        "video_id", F.col("snapshot_idx").cast("int").alias("snapshot_idx"), label.alias("date"),
+        *[f"{SHORT[c]}_inc" for c in counters],
+    )

@@ -17,6 +17,8 @@ from viewpulse.functions import parse_date, word_count
 from viewpulse.operators.genres import OTHER, genre_flags, load_taxonomy
 from viewpulse.operators.series import (
     COUNTERS,
+    MAX_WIDE_PULLS,
+    increments_long_form,
     SHORT,
     aligned,
     increment_intervals,
@@ -46,10 +48,19 @@ def _aligned_series(spark, tables_dir):
     return series, pulls
 
 
-def growth_summary(spark: SparkSession, tables_dir: str, holdout: int = 1) -> DataFrame:
+def _increments(spark, tables_dir, holdout: int, max_wide_pulls: int):
+    """Increments of aligned videos, laid out wide for a short series and long for a long one."""
+    rows, pulls = pulls_and_calendar(spark, tables_dir)
+    if len(pulls) > max_wide_pulls:
+        return increments_long_form(rows, pulls, holdout)
+    indices = [p.snapshot_idx for p in pulls]
+    series = aligned(video_series(typed_pull_rows(rows), indices), indices)
+    return increments_long(series, increment_intervals(pulls, holdout))
+
+
+def growth_summary(spark: SparkSession, tables_dir: str, holdout: int = 1, max_wide_pulls: int = MAX_WIDE_PULLS) -> DataFrame:
     """How much views, likes and comments of aligned videos grew in each interval between pulls."""
-    series, pulls = _aligned_series(spark, tables_dir)
-    incs = increments_long(series, increment_intervals(pulls, holdout))
+    incs = _increments(spark, tables_dir, holdout, max_wide_pulls)
     return summarize_increments(incs).select(*SUMMARY_COLUMNS).orderBy("snapshot_idx")
 
 
@@ -108,10 +119,11 @@ ORDER BY i.snapshot_idx
 )
 
 
-def counter_increments(spark: SparkSession, tables_dir: str, holdout: int = 1) -> DataFrame:
+def counter_increments(
+    spark: SparkSession, tables_dir: str, holdout: int = 1, max_wide_pulls: int = MAX_WIDE_PULLS
+) -> DataFrame:
     """Per aligned video and interval, the change of each counter between adjacent pulls."""
-    series, pulls = _aligned_series(spark, tables_dir)
-    incs = increments_long(series, increment_intervals(pulls, holdout))
+    incs = _increments(spark, tables_dir, holdout, max_wide_pulls)
     return incs.select("video_id", "snapshot_idx", "view_inc", "like_inc", "comment_inc")
 
 
