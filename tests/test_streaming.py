@@ -89,3 +89,16 @@ def test_alerts_once_per_video_and_totals_per_batch(spark, sf001, tmp_path):
     batches = committed_batches(spark, f"{totals_root}/updates")
     emitted = committed_batches(spark, f"{totals_root}/totals")
     assert len(batches) >= 3 and set(emitted) == set(batches)
+
+
+def test_compaction_keeps_the_current_values(spark, sf001, tmp_path):
+    staged = _landing(spark, sf001, str(tmp_path / "staged"))
+    landing = str(tmp_path / "landing")
+    _move_files(staged, landing)
+    root = str(tmp_path / "latest")
+    before = P.stream_latest_counters(spark, landing, root=root, files_per_batch=1, file_filter="*.parquet")
+    rows_before = sorted(tuple(r) for r in before.collect())
+    P.compact(spark, root, ["video_id"], every=1)
+    assert P._compacted(spark, root)[0] is not None
+    after = sorted(tuple(r) for r in P.stream_latest_counters(spark, landing, root=root, file_filter="*.parquet").collect())
+    assert after == rows_before

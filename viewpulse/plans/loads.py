@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from viewpulse.functions import duration_minutes, parse_counter, parse_date, parse_tag_list
 from viewpulse.session import collect_small, run_dir
 from viewpulse.sources.files import export_catalog_csv, read_snapshot_csv, write_csv
-from viewpulse.sources.store import list_names, path_exists
+from viewpulse.sources.store import markers, write_marker
 from viewpulse.sources.tables import read_table
 
 SERIES_COLUMNS = [
@@ -83,8 +83,8 @@ def _attempt_path(target: str, snapshot_idx: int, attempt: str) -> str:
 def _committed(spark: SparkSession, target: str) -> dict[int, str]:
     """Committed pulls and the attempt folder each commit names."""
     done: dict[int, str] = {}
-    for name in sorted(list_names(spark, f"{target}/_commits")):
-        if name.startswith("pull-") and path_exists(spark, f"{target}/_commits/{name}/_SUCCESS"):
+    for name in sorted(markers(spark, f"{target}/_commits")):
+        if name.startswith("pull-"):
             _, idx, attempt = name.split("-", 2)
             done[int(idx)] = _attempt_path(target, int(idx), attempt)
     return done
@@ -97,10 +97,7 @@ def load_pull(spark: SparkSession, rows: DataFrame, target: str, snapshot_idx: i
     # The pull and attempt live in the folder names, as partition values; each
     # attempt is its own output folder, so loads of different pulls can run at once.
     typed_series(rows.where(F.col("snapshot_idx") == snapshot_idx)).drop("snapshot_idx").write.parquet(path)
-    record = spark.createDataFrame(
-        [(snapshot_idx, attempt, dt.datetime.now(dt.timezone.utc))], "snapshot_idx int, attempt string, committed_at timestamp"
-    )
-    record.coalesce(1).write.json(f"{target}/_commits/pull-{snapshot_idx}-{attempt}")
+    write_marker(spark, f"{target}/_commits", f"pull-{snapshot_idx}-{attempt}", dt.datetime.now(dt.timezone.utc).isoformat())
     return path
 
 

@@ -16,14 +16,14 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewpulse.sources.store import list_names, path_exists
+from viewpulse.sources.store import markers, write_marker
 
 
 def committed_batches(spark: SparkSession, root: str) -> dict[int, str]:
     """Batch id to the committed attempt folder."""
     done: dict[int, str] = {}
-    for name in sorted(list_names(spark, f"{root}/_commits")):
-        if name.startswith("batch-") and path_exists(spark, f"{root}/_commits/{name}/_SUCCESS"):
+    for name in sorted(markers(spark, f"{root}/_commits")):
+        if name.startswith("batch-"):
             _, batch, attempt = name.split("-", 2)
             done[int(batch)] = f"{root}/data/batch_id={int(batch)}/attempt={attempt}"
     return done
@@ -36,8 +36,7 @@ def write_batch(df: DataFrame, root: str, batch_id: int) -> bool:
         return False
     attempt = uuid.uuid4().hex
     df.write.parquet(f"{root}/data/batch_id={batch_id}/attempt={attempt}")
-    record = spark.createDataFrame([(batch_id, attempt, dt.datetime.now(dt.timezone.utc))], "batch_id long, attempt string, committed_at timestamp")
-    record.coalesce(1).write.json(f"{root}/_commits/batch-{batch_id}-{attempt}")
+    write_marker(spark, f"{root}/_commits", f"batch-{batch_id}-{attempt}", dt.datetime.now(dt.timezone.utc).isoformat())
     return True
 
 

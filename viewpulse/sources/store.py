@@ -34,6 +34,31 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(p)]
 
 
+def write_marker(spark: SparkSession, folder: str, name: str, text: str = "") -> None:
+    """Record ``name`` in ``folder`` as a small file, made visible at once by a rename.
+
+    Readers list the folder and see either no marker or a whole one; no Spark
+    job is needed for a few bytes.
+    """
+    import uuid
+
+    fs, final = _fs(spark, f"{folder}/{name}")
+    jvm = spark.sparkContext._jvm
+    temp = jvm.org.apache.hadoop.fs.Path(f"{folder}/.{name}.{uuid.uuid4().hex}.tmp")
+    out = fs.create(temp, False)
+    try:
+        out.write(bytearray(text.encode("utf-8")))
+    finally:
+        out.close()
+    if not fs.rename(temp, final):
+        raise OSError(f"could not record {name} in {folder}")
+
+
+def markers(spark: SparkSession, folder: str) -> list[str]:
+    """Names recorded with :func:`write_marker` in ``folder``."""
+    return [n for n in list_names(spark, folder) if not n.startswith(".")]
+
+
 def committed_versions(spark: SparkSession, root: str) -> list[int]:
     versions = []
     for name in list_names(spark, root):

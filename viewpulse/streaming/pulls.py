@@ -87,9 +87,14 @@ def current(spark: SparkSession, root: str, keys: list[str]) -> DataFrame | None
     return latest.select(*keys, *[F.col(f"v.{c}").alias(c) for c in values], F.col("v.batch_id").alias("batch_id"))
 
 
-def compact(spark: SparkSession, root: str, keys: list[str]) -> None:
+# Batches written since the last compaction before a run compacts them.
+COMPACT_EVERY = 8
+
+
+def compact(spark: SparkSession, root: str, keys: list[str], every: int = COMPACT_EVERY) -> None:
     """Write the current value of every key as one table covering all committed batches.
 
+    Runs once ``every`` batches have accumulated since the last compaction.
     Later reads start from it instead of every batch; a compaction that stops
     half-way has no commit marker and is ignored.
     """
@@ -97,7 +102,8 @@ def compact(spark: SparkSession, root: str, keys: list[str]) -> None:
     if not done:
         return
     upto = max(done)
-    if _compacted(spark, root)[0] == upto:
+    last = _compacted(spark, root)[0]
+    if sum(1 for b in done if last is None or b > last) < every:
         return
     state = current(spark, root, keys)
     state.write.parquet(f"{root}/compacted/upto-{upto}-{uuid.uuid4().hex}")
