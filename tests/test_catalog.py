@@ -144,3 +144,14 @@ def test_keyword_counts(spark, text, words, pieces):
         .collect()
     )
     assert (row["w"], row["p"]) == (words, pieces)
+
+
+@settings(max_examples=40, deadline=None)
+@given(st.lists(tag_text, max_size=6))
+def test_printed_tags_parse_back(spark, tags):
+    from viewpulse.functions import format_tag_list
+
+    df = spark.createDataFrame([(tags,)], "t array<string>")
+    (row,) = df.select(format_tag_list("t").alias("p")).select(parse_tag_list("p").alias("back"), "p").collect()
+    assert row["back"] == tags
+    assert ast.literal_eval(row["p"]) == tags

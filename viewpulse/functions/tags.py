@@ -66,10 +66,18 @@ def parse_tag_list(c) -> Column:
     return F.when(text.isNotNull(), F.transform(elements, _decode_element))
 
 
+# Characters printed as escapes inside a quoted tag: quote, newline, return and
+# tab by name, the other control characters as \xNN.
+NAMED_ESCAPES = {"'": "\\'", "\n": "\\n", "\r": "\\r", "\t": "\\t"}
+HEX_ESCAPED = [chr(c) for c in (*range(0x00, 0x20), 0x7F) if chr(c) not in NAMED_ESCAPES]
+
+
 def _escape_element(tag: Column) -> Column:
     escaped = F.replace(tag, F.lit("\\"), F.lit("\\\\"))
-    for raw, printed in (("'", "\\'"), ("\n", "\\n"), ("\r", "\\r"), ("\t", "\\t")):
+    for raw, printed in NAMED_ESCAPES.items():
         escaped = F.replace(escaped, F.lit(raw), F.lit(printed))
+    for raw in HEX_ESCAPED:
+        escaped = F.replace(escaped, F.lit(raw), F.lit(f"\\x{ord(raw):02x}"))
     return F.concat(F.lit("'"), escaped, F.lit("'"))
 
 

@@ -194,9 +194,12 @@ FROM series WHERE snapshot_idx = 0
 
 
 def _export_sql() -> str:
+    from viewpulse.functions.tags import HEX_ESCAPED
     from viewpulse.plans.common import sql_tag_list
 
     escape = "replace(replace(replace(replace(replace(t, '\\', '\\\\'), '''', '\\'''), chr(10), '\\n'), chr(13), '\\r'), chr(9), '\\t')"
+    for raw in HEX_ESCAPED:
+        escape = f"replace({escape}, chr({ord(raw)}), '\\x{ord(raw):02x}')"
     printed = f"'[' || array_to_string(list_transform({sql_tag_list('video_tags')}, lambda t: '''' || {escape} || ''''), ', ') || ']'"
     return f"""
 SELECT NULLIF(channel_id, '') AS channel_id, NULLIF(video_id, '') AS video_id, NULLIF(video_title, '') AS video_title,
