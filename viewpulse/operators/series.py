@@ -32,21 +32,27 @@ class Pull:
     label: str
     wide_suffix: str | None
     inc_suffix: str | None
-    pulled_at: object | None
+    pulled_at_us: int | None
     pull_day: object | None
 
+    @property
+    def pulled_at(self) -> Column:
+        """The pull's start as a timestamp literal (kept as epoch microseconds, free of time zones)."""
+        return F.timestamp_micros(F.lit(self.pulled_at_us))
+
 
 def load_calendar(calendar: DataFrame) -> list[Pull]:
     """The pulls of a calendar table, in series order."""
     cols = calendar.columns
-    rows = collect_small(calendar, MAX_PULLS, "pull calendar")
+    start = F.unix_micros("pulled_at") if "pulled_at" in cols else F.lit(None).cast("long")
+    rows = collect_small(calendar.select("*", start.alias("_pulled_at_us")), MAX_PULLS, "pull calendar")
     pulls = [
         Pull(
             snapshot_idx=int(r["snapshot_idx"]),
             label=r["label"],
             wide_suffix=r["wide_suffix"] if "wide_suffix" in cols else None,
             inc_suffix=r["inc_suffix"] if "inc_suffix" in cols else None,
-            pulled_at=r["pulled_at"] if "pulled_at" in cols else None,
+            pulled_at_us=r["_pulled_at_us"],
             pull_day=r["pull_day"] if "pull_day" in cols else None,
         )
         for r in rows

@@ -578,7 +578,7 @@ def interval_view_rates(spark: SparkSession, tables_dir: str, holdout: int = 1)
     """
     series, pulls = _aligned_series(spark, tables_dir)
     intervals = increment_intervals(pulls, holdout)
-    hours = {b.snapshot_idx: (b.pulled_at - a.pulled_at).total_seconds() / 3600.0 for a, b in intervals}
+    hours = {b.snapshot_idx: (b.pulled_at_us - a.pulled_at_us) / 3_600_000_000.0 for a, b in intervals}
     incs = increments_long(series, intervals)
     hour_col = None
     for idx, h in hours.items():

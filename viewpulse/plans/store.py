@@ -273,7 +273,7 @@ def pull_quality_audit(spark: SparkSession, tables_dir: str, quarantine_dir: str
     pulls = load_calendar(read_table(spark, tables_dir, "pull_calendar"))
     late = None
     for earlier, later in zip(pulls[:-1], pulls[1:]):
-        hit = (F.col("snapshot_idx") == earlier.snapshot_idx) & (F.col("fetched_at") >= F.lit(later.pulled_at))
+        hit = (F.col("snapshot_idx") == earlier.snapshot_idx) & (F.col("fetched_at") >= later.pulled_at)
         late = F.when(hit, F.lit(1)) if late is None else late.when(hit, F.lit(1))
     late = (late.otherwise(F.lit(0)) if late is not None else F.lit(0)).alias("late")
     bad_view = (~counter_is_valid("view_count")).cast("int").alias("bad")
