@@ -194,3 +194,22 @@ def test_assemble_matches_reference_sql(spark, sf001):
     from tests.conftest import assert_same_rows, duckdb_rows
 
     assert_same_rows(models.assemble_features(spark, sf001), duckdb_rows(sf001, models.ASSEMBLE_FEATURES_SQL))
+
+
+@pytest.mark.parametrize("preset", ["gbt", "gbt_histogram", "gbt_deep"])
+def test_boosted_trees_find_a_planted_signal(spark, preset):
+    rng = np.random.default_rng(5)
+    n = 600
+    x = rng.uniform(0, 100, (n, 3))
+    # Made-up rows: the label follows the second feature; the others are noise.
+    y = 5 * x[:, 1] + rng.normal(0, 1, n)
+    rows = [(f"v{i}", [float(v) for v in x[i]], float(y[i])) for i in range(n)]
+    df = spark.createDataFrame(rows, "video_id string, features array<double>, label double").withColumn(
+        "validation", S.validation_flag("video_id")
+    )
+    train, valid = df.where(~F.col("validation")), df.where(F.col("validation"))
+    model = R.fit_gbt(train, preset, maxIter=15)
+    importances = model.featureImportances.toArray()
+    assert int(np.argmax(importances)) == 1 and importances[1] > 0.8
+    (score,) = R.scores(R.predict_gbt(valid, model)).collect()
+    assert score["r2"] > 0.9
