@@ -9,6 +9,7 @@ from hypothesis import strategies as st
 
 from viewpulse.operators.store import STORE_COLUMNS, STORE_DDL, upsert
 
+# Generated store rows: made-up ids, channels, dates and view counts.
 keys = st.sampled_from([f"v{i}" for i in range(8)])
 row = st.tuples(
     st.sampled_from(["c1", "c2", ""]),
