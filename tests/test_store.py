@@ -56,3 +56,28 @@ def test_create_catalog_table_defaults_upload_date_to_today(spark, tmp_path):
     assert row["upload_date"] == dt.date.today()
     # Creating again leaves the existing table and its row in place.
     assert store.create_catalog_table(spark, name, str(tmp_path / "other")).count() == 1
+
+
+def test_markers_and_versions_without_the_jvm(spark, tmp_path, monkeypatch):
+    # Sessions that cannot reach the JVM (for example over Spark Connect) record markers as tiny tables.
+    from viewpulse.sources import store as V
+
+    monkeypatch.setattr(V, "_jvm_fs", lambda spark_, path: None)
+    folder = str(tmp_path / "markers")
+    assert V.markers(spark, folder) == []
+    V.write_marker(spark, folder, "pull-3-abc", "x")
+    V.write_marker(spark, folder, "pull-5-def", "y")
+    assert V.markers(spark, folder) == ["pull-3-abc", "pull-5-def"]
+    root = str(tmp_path / "table")
+    df = spark.createDataFrame([("a", 1)], "k string, v int")
+    assert V.write_version(df, root) == 1
+    assert V.write_version(df.withColumn("v", df.v + 1), root) == 2
+    assert [tuple(r) for r in V.read_current(spark, root).collect()] == [("a", 2)]
+
+
+def test_markers_with_the_jvm(spark, tmp_path):
+    from viewpulse.sources import store as V
+
+    folder = str(tmp_path / "markers")
+    V.write_marker(spark, folder, "batch-1-abc")
+    assert V.markers(spark, folder) == ["batch-1-abc"]

@@ -178,16 +178,16 @@ FROM valid v LEFT JOIN video_store s ON s.video_id = v.video_id
 )
 
 
-def append_catalog(spark: SparkSession, tables_dir: str, snapshot_idx: int = 0, store_root: str | None = None) -> DataFrame:
-    """Append the not-yet-stored videos of a pull to the stored table; nothing is merged.
+def append_catalog(spark: SparkSession, tables_dir: str, snapshot_idx: int = 0, target: str | None = None) -> DataFrame:
+    """Append the not-yet-stored videos of a pull to a stored table; nothing is merged.
 
-    Rows without views or an upload date are left out.
+    ``target`` is a Parquet table to append to; without it, a copy of the stored
+    catalog is made in a fresh folder below the shared folder. Rows without
+    views or an upload date are left out.
     """
-    run = run_dir(spark, "append_catalog")
-    target = store_root or f"{run}/store"
-    stored = read_table(spark, tables_dir, "video_store").select(*S.STORE_COLUMNS)
-    if not V.path_exists(spark, target):
-        stored.write.parquet(target)
+    if target is None:
+        target = run_dir(spark, "append_catalog") + "/store"
+        read_table(spark, tables_dir, "video_store").select(*S.STORE_COLUMNS).write.parquet(target)
     typed = S.with_store_defaults(S.typed_pull(read_table(spark, tables_dir, "video_pulls"), snapshot_idx))
     complete = typed.where(F.col("view_count").isNotNull() & F.col("upload_date").isNotNull())
     batch = complete.join(spark.read.parquet(target).select("video_id"), "video_id", "left_anti")

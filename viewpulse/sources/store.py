@@ -1,49 +1,71 @@
-"""A stored table kept as numbered versions in one folder.
-
-Parquet files cannot be overwritten while they are read, so every change writes
-a complete new version ``v<NNNNNNNN>`` next to the old ones. A version counts
-once its write job has committed (Spark's ``_SUCCESS`` marker); the current
-version is the newest committed one. A job that dies half-way leaves an
-uncommitted folder that readers ignore, and rerunning it writes the next
-number, so a rerun never sees half a table.
+"""Commit markers, and a stored table kept as numbered versions in one folder.
+
+A write becomes visible only through a marker recorded after its data has
+been written: a job that dies half-way leaves data no marker names, which
+readers never see, and a rerun writes afresh beside it. Nothing is deleted.
+
+Parquet files cannot be overwritten while they are read, so every change to a
+versioned table writes a complete new version next to the old ones; the
+current version is the newest one with a marker.
+
+Markers are small files written through the Hadoop file system of the session
+when the JVM is reachable, and tiny one-row text tables otherwise (for example
+over Spark Connect); either way they are listed from the marker folder only.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 VERSION_PREFIX = "v"
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
+def _jvm_fs(spark: SparkSession, path: str):
+    """The Hadoop file system and path object for ``path``, or None when the JVM is not reachable."""
+    try:
+        jvm = spark.sparkContext._jvm
+        conf = spark.sparkContext._jsc.hadoopConfiguration()
+    except Exception:
+        return None
     p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+    return p.getFileSystem(conf), p, jvm
+
 
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the entries directly below ``folder``; empty when it does not exist."""
+    found = _jvm_fs(spark, folder)
+    if found is not None:
+        fs, p, _ = found
+        if not fs.exists(p):
+            return []
+        return [s.getPath().getName() for s in fs.listStatus(p)]
+    return _list_names_with_spark(spark, folder)
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs(spark, path)
-    return bool(fs.exists(p))
 
+def _list_names_with_spark(spark: SparkSession, folder: str) -> list[str]:
+    from pyspark.errors import AnalysisException
 
-def list_names(spark: SparkSession, path: str) -> list[str]:
-    """Names of the entries directly below ``path``; empty when it does not exist."""
-    fs, p = _fs(spark, path)
-    if not fs.exists(p):
+    try:
+        paths = [r[0] for r in spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder).select("path").collect()]
+    except AnalysisException:
         return []
-    return [s.getPath().getName() for s in fs.listStatus(p)]
+    base = folder.rstrip("/") + "/"
+    names = set()
+    for p in paths:
+        rest = p.split(base, 1)[1] if base in p else p.rsplit("/", 2)[-2]
+        names.add(rest.split("/", 1)[0])
+    return sorted(names)
 
 
 def write_marker(spark: SparkSession, folder: str, name: str, text: str = "") -> None:
-    """Record ``name`` in ``folder`` as a small file, made visible at once by a rename.
-
-    Readers list the folder and see either no marker or a whole one; no Spark
-    job is needed for a few bytes.
-    """
-    import uuid
-
-    fs, final = _fs(spark, f"{folder}/{name}")
-    jvm = spark.sparkContext._jvm
+    """Record ``name`` in ``folder``, made visible whole (a rename, or a committed one-row write)."""
+    found = _jvm_fs(spark, f"{folder}/{name}")
+    if found is None:
+        spark.createDataFrame([(text,)], "t string").coalesce(1).write.mode("errorifexists").text(f"{folder}/{name}")
+        return
+    fs, final, jvm = found
     temp = jvm.org.apache.hadoop.fs.Path(f"{folder}/.{name}.{uuid.uuid4().hex}.tmp")
     out = fs.create(temp, False)
     try:
@@ -56,24 +78,21 @@ def write_marker(spark: SparkSession, folder: str, name: str, text: str = "") ->
 
 def markers(spark: SparkSession, folder: str) -> list[str]:
     """Names recorded with :func:`write_marker` in ``folder``."""
-    return [n for n in list_names(spark, folder) if not n.startswith(".")]
-
-
-def committed_versions(spark: SparkSession, root: str) -> list[int]:
-    versions = []
-    for name in list_names(spark, root):
-        if name.startswith(VERSION_PREFIX) and name[1:].isdigit():
-            if path_exists(spark, f"{root}/{name}/_SUCCESS"):
-                versions.append(int(name[1:]))
-    return sorted(versions)
+    return [n for n in list_names(spark, folder) if not n.startswith((".", "_"))]
 
 
-def _all_versions(spark: SparkSession, root: str) -> list[int]:
-    return sorted(int(n[1:]) for n in list_names(spark, root) if n.startswith(VERSION_PREFIX) and n[1:].isdigit())
+def _committed(spark: SparkSession, root: str) -> list[tuple[int, str]]:
+    """(version, folder name) of every committed version, oldest first."""
+    out = []
+    for name in markers(spark, f"{root}/_versions"):
+        number, _, _ = name[len(VERSION_PREFIX):].partition("-")
+        if name.startswith(VERSION_PREFIX) and number.isdigit():
+            out.append((int(number), name))
+    return sorted(out)
 
 
-def version_path(root: str, version: int) -> str:
-    return f"{root}/{VERSION_PREFIX}{version:08d}"
+def committed_versions(spark: SparkSession, root: str) -> list[int]:
+    return [v for v, _ in _committed(spark, root)]
 
 
 def current_version(spark: SparkSession, root: str) -> int | None:
@@ -83,16 +102,18 @@ def current_version(spark: SparkSession, root: str) -> int | None:
 
 def read_current(spark: SparkSession, root: str) -> DataFrame:
     """The newest committed version of the table at ``root``."""
-    version = current_version(spark, root)
-    if version is None:
+    committed = _committed(spark, root)
+    if not committed:
         raise FileNotFoundError(f"no committed version below {root}")
-    return spark.read.parquet(version_path(root, version))
+    return spark.read.parquet(f"{root}/{committed[-1][1]}")
 
 
 def write_version(df: DataFrame, root: str) -> int:
-    """Write ``df`` as the next version and return its number; readers switch to it on commit."""
+    """Write ``df`` as the next version and return its number; readers switch to it once its marker is written."""
     spark = df.sparkSession
-    existing = _all_versions(spark, root)
-    version = (existing[-1] + 1) if existing else 1
-    df.write.mode("errorifexists").parquet(version_path(root, version))
+    current = current_version(spark, root)
+    version = (current or 0) + 1
+    name = f"{VERSION_PREFIX}{version:08d}-{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(f"{root}/{name}")
+    write_marker(spark, f"{root}/_versions", name)
     return version

@@ -22,7 +22,7 @@ from viewpulse.functions import duration_minutes, parse_counter, parse_date
 from viewpulse.operators.store import MAX_KEY_LENGTH
 from viewpulse.session import run_dir
 from viewpulse.sources.batches import committed_batches, read_batches, write_batch
-from viewpulse.sources.store import list_names, path_exists
+from viewpulse.sources.store import markers, write_marker
 from viewpulse.sources.tables import VIDEO_PULLS, read_table
 
 SERIES_START = dt.date(2021, 12, 22)
@@ -59,8 +59,8 @@ def run_updates(aggregated: DataFrame, root: str, on_batch=None) -> None:
 def _compacted(spark: SparkSession, root: str) -> tuple[int | None, str | None]:
     """The newest committed compaction: the last batch it covers and its folder."""
     best = None
-    for name in list_names(spark, f"{root}/compacted"):
-        if name.startswith("upto-") and path_exists(spark, f"{root}/compacted/{name}/_SUCCESS"):
+    for name in markers(spark, f"{root}/_compactions"):
+        if name.startswith("upto-"):
             upto = int(name.split("-")[1])
             if best is None or upto > best[0]:
                 best = (upto, f"{root}/compacted/{name}")
@@ -96,7 +96,7 @@ def compact(spark: SparkSession, root: str, keys: list[str], every: int = COMPAC
 
     Runs once ``every`` batches have accumulated since the last compaction.
     Later reads start from it instead of every batch; a compaction that stops
-    half-way has no commit marker and is ignored.
+    half-way has no marker and is ignored.
     """
     done = committed_batches(spark, f"{root}/updates")
     if not done:
@@ -105,8 +105,9 @@ def compact(spark: SparkSession, root: str, keys: list[str], every: int = COMPAC
     last = _compacted(spark, root)[0]
     if sum(1 for b in done if last is None or b > last) < every:
         return
-    state = current(spark, root, keys)
-    state.write.parquet(f"{root}/compacted/upto-{upto}-{uuid.uuid4().hex}")
+    name = f"upto-{upto}-{uuid.uuid4().hex}"
+    current(spark, root, keys).write.parquet(f"{root}/compacted/{name}")
+    write_marker(spark, f"{root}/_compactions", name)
 
 
 # -- latest counters ---------------------------------------------------------------------------
