@@ -115,17 +115,25 @@ def search(
     hi=None,
     sort_by: str = "view_count",
     k: int = 50,
+    keep: list[str] | None = None,
 ) -> DataFrame:
     """Filter by genres, upload dates and minutes, then the top ``k`` by a counter.
 
-    Exact repeated rows count once. Order: counter descending, NULLs last,
-    ties by smaller id. Only the top ``k`` rows leave their partitions.
+    Exact repeated rows count once. With ``keep`` only those columns (with the
+    key and the sort counter) are carried past the filters, so removing repeats
+    shuffles narrow rows; this equals removing repeated whole rows for catalogs
+    in which rows sharing a video id are copies of one another. Order: counter
+    descending, NULLs last, ties by smaller id. Only the top ``k`` rows leave
+    their partitions.
     """
     if sort_by not in SORT_KEYS:
         raise ValueError(f"sort_by must be one of {SORT_KEYS}")
     hits = filter_by_genre(labelled, genres or [], match)
     hits = filter_by_upload_date(hits, start, end)
-    hits = filter_by_duration(hits, lo, hi).dropDuplicates()
+    hits = filter_by_duration(hits, lo, hi)
+    if keep is not None:
+        hits = hits.select(*dict.fromkeys(["video_id", sort_by, *keep]))
+    hits = hits.dropDuplicates()
     key = parse_counter(sort_by)
     top = hits.withColumn("_sort", key).orderBy(F.col("_sort").desc_nulls_last(), F.col("video_id").asc()).limit(k)
     from pyspark.sql import Window

@@ -193,7 +193,7 @@ def search_videos(
 ) -> DataFrame:
     """Search the genre catalog by genres, upload dates and minutes, ranked by a counter."""
     labelled = _labelled_playlist(spark, tables_dir)
-    hits = G.search(labelled, list(genres), "any", start, end, lo, hi, sort_by, k)
+    hits = G.search(labelled, list(genres), "any", start, end, lo, hi, sort_by, k, keep=["video_title", "URL"])
     return hits.select("rank", "video_id", "video_title", sort_by, "URL")
 
 
