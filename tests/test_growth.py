@@ -22,6 +22,7 @@ CASES = [
     (growth.keyword_growth_comparison, growth.KEYWORD_GROWTH_COMPARISON_SQL),
     (growth.channel_engagement_summary, growth.CHANNEL_ENGAGEMENT_SUMMARY_SQL),
     (growth.tag_growth_summary, growth.TAG_GROWTH_SUMMARY_SQL),
+    (growth.channel_upload_cadence, growth.CHANNEL_UPLOAD_CADENCE_SQL),
 ]
 
 

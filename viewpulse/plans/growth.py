@@ -736,3 +736,39 @@ FROM tags t JOIN pv ON t.video_id = pv.video_id
 GROUP BY t.tag
 """
 )
+
+
+def channel_upload_cadence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per channel and day of the series: how many of its tracked videos were uploaded that day.
+
+    A video's channel and upload date are read from its latest row (highest
+    pull, latest fetch). The count by channel and day runs map-side first.
+    """
+    rows, pulls = pulls_and_calendar(spark, tables_dir)
+    days = [p.pull_day for p in pulls if p.pull_day is not None]
+    latest = (
+        rows.where(F.col("video_id").isNotNull() & F.col("snapshot_idx").isNotNull())
+        .groupBy("video_id")
+        .agg(
+            F.max_by(
+                F.struct(parse_date("upload_date").alias("upload_day"), "channel_id"),
+                F.struct("snapshot_idx", "fetched_at"),
+            ).alias("v")
+        )
+    )
+    in_series = latest.select("v.channel_id", "v.upload_day").where(
+        F.col("upload_day").between(F.lit(min(days)), F.lit(max(days)))
+    )
+    return in_series.groupBy("channel_id", "upload_day").agg(F.count(F.lit(1)).alias("videos"))
+
+
+CHANNEL_UPLOAD_CADENCE_SQL = r"""
+WITH latest AS (
+  SELECT video_id, channel_id, CAST(TRY_STRPTIME(upload_date, '%Y-%m-%d') AS DATE) AS upload_day
+  FROM video_pulls WHERE video_id IS NOT NULL AND snapshot_idx IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY video_id ORDER BY snapshot_idx DESC, fetched_at DESC) = 1
+)
+SELECT channel_id, upload_day, CAST(count(*) AS BIGINT) AS videos FROM latest
+WHERE upload_day BETWEEN (SELECT min(pull_day) FROM pull_calendar) AND (SELECT max(pull_day) FROM pull_calendar)
+GROUP BY channel_id, upload_day
+"""
