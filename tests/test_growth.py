@@ -72,3 +72,11 @@ def test_long_form_equals_wide_form(spark, request, folder):
     tables_dir = request.getfixturevalue(folder)
     for query, sql in ((growth.growth_summary, growth.GROWTH_SUMMARY_SQL), (growth.counter_increments, growth.COUNTER_INCREMENTS_SQL)):
         assert_same_rows(query(spark, tables_dir, max_wide_pulls=1), duckdb_rows(tables_dir, sql))
+
+
+def test_cohort_curve_from_upload_day_drops_earlier_pulls(spark, sf001):
+    every = {(r["upload_day"], r["snapshot_idx"]): r["videos"] for r in growth.cohort_growth_curve(spark, sf001).collect()}
+    later = {(r["upload_day"], r["snapshot_idx"]): r["videos"] for r in growth.cohort_growth_curve(spark, sf001, from_upload_day=True).collect()}
+    days = dict(duckdb_rows(sf001, "SELECT snapshot_idx, pull_day FROM pull_calendar"))
+    assert all(days[idx] >= day for day, idx in later)
+    assert all(every[key] >= n for key, n in later.items())

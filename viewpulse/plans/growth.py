@@ -433,8 +433,13 @@ FROM cohort_rows GROUP BY date ORDER BY date
 )
 
 
-def cohort_growth_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """For videos uploaded during the series: videos, total and mean views per upload day and pull."""
+def cohort_growth_curve(spark: SparkSession, tables_dir: str, from_upload_day: bool = False) -> DataFrame:
+    """For videos uploaded during the series: videos, total and mean views per upload day and pull.
+
+    Every pull in which such a video has a row counts. With ``from_upload_day``
+    only pulls dated on or after the upload day do (a pull fetched after
+    midnight can carry a video whose upload date is the next day).
+    """
     rows, pulls = pulls_and_calendar(spark, tables_dir)
     days = [p.pull_day for p in pulls if p.pull_day is not None]
     first_day, last_day = min(days), max(days)
@@ -452,6 +457,11 @@ def cohort_growth_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
         hit = F.col("snapshot_idx") == F.lit(p.snapshot_idx)
         label = F.when(hit, F.lit(p.label)) if label is None else label.when(hit, F.lit(p.label))
     in_series = latest.where(F.col("upload_day").between(F.lit(first_day), F.lit(last_day)))
+    if from_upload_day:
+        pull_day = F.lit(None).cast("date")
+        for p in pulls:
+            pull_day = F.when(F.col("snapshot_idx") == p.snapshot_idx, F.lit(p.pull_day)).otherwise(pull_day)
+        in_series = in_series.where(pull_day >= F.col("upload_day"))
     return (
         in_series.groupBy("upload_day", "snapshot_idx")
         .agg(
