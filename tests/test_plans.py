@@ -18,6 +18,10 @@ PLANNED = [
     growth.falling_counters,
     growth.genre_growth_summary,
     growth.keyword_growth_comparison,
+    growth.tag_growth_summary,
+    growth.channel_upload_cadence,
+    growth.interval_view_rates,
+    growth.channel_engagement_summary,
     catalog.keyword_counts,
     catalog.tag_frequency,
     catalog.search_videos,
