@@ -23,6 +23,7 @@ CASES = [
     (growth.channel_engagement_summary, growth.CHANNEL_ENGAGEMENT_SUMMARY_SQL),
     (growth.tag_growth_summary, growth.TAG_GROWTH_SUMMARY_SQL),
     (growth.channel_upload_cadence, growth.CHANNEL_UPLOAD_CADENCE_SQL),
+    (growth.duration_growth_summary, growth.DURATION_GROWTH_SUMMARY_SQL),
 ]
 
 

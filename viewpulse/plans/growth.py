@@ -782,3 +782,67 @@ SELECT channel_id, upload_day, CAST(count(*) AS BIGINT) AS videos FROM latest
 WHERE upload_day BETWEEN (SELECT min(pull_day) FROM pull_calendar) AND (SELECT max(pull_day) FROM pull_calendar)
 GROUP BY channel_id, upload_day
 """
+
+
+# Length bands in minutes, as (name, lower bound inclusive); each band runs to the next bound.
+LENGTH_BANDS = [("under_5", 0.0), ("5_to_30", 5.0), ("30_to_120", 30.0), ("120_plus", 120.0)]
+
+
+def duration_growth_summary(spark: SparkSession, tables_dir: str, text_pull: int = 1, holdout: int = 1) -> DataFrame:
+    """View growth of aligned videos by length band, to relate length to growth without a model.
+
+    Length is the duration in minutes of each video's row in pull ``text_pull``
+    (its position in the series), read as in the prediction table.
+    """
+    from viewpulse.functions import duration_minutes
+
+    rows, pulls = pulls_and_calendar(spark, tables_dir)
+    indices = [p.snapshot_idx for p in pulls]
+    text_idx = pulls[text_pull].snapshot_idx
+    minutes = F.when(F.col("snapshot_idx") == text_idx, duration_minutes("duration_count"))
+    typed = typed_pull_rows(rows, counters=("view_count",), keep=(minutes.alias("minutes"),))
+    extra = [latest_in_pull("minutes", text_idx).alias("minutes")]
+    series = aligned(video_series(typed, indices, values=("view_count",), extra=extra), indices)
+    band = None
+    for name, lower in reversed(LENGTH_BANDS):
+        hit = F.col("minutes") >= F.lit(lower)
+        band = F.when(hit, F.lit(name)) if band is None else band.when(hit, F.lit(name))
+    growth, n = _growth_parts(pulls, holdout, "view_count")
+    per_video = series.select(band.alias("band"), growth.alias("g"), n.alias("n"))
+    return per_video.groupBy("band").agg(
+        F.count(F.lit(1)).alias("videos"),
+        F.sum("g").alias("view_growth"),
+        F.try_divide(F.sum("g").cast("double"), F.sum("n").cast("double")).alias("avg_view_growth"),
+    )
+
+
+def _duration_growth_sql() -> str:
+    from viewpulse.plans.common import sql_minutes
+
+    band = "CASE " + " ".join(
+        f"WHEN m >= {lower} THEN '{name}'" for name, lower in reversed(LENGTH_BANDS)
+    ) + " END"
+    return (
+        "WITH "
+        + CLEAN_SERIES_CTE
+        + ","
+        + ALIGNED_CTE
+        + ","
+        + INCREMENTS_CTE
+        + ","
+        + _PER_VIDEO_GROWTH_CTE
+        + f""",
+lengths AS (
+  SELECT c.video_id, {sql_minutes('c.duration_count')} AS m FROM clean c JOIN aligned a ON c.video_id = a.video_id
+  WHERE c.snapshot_idx = 1
+)
+SELECT {band} AS band, CAST(count(*) AS BIGINT) AS videos, CAST(sum(pv.g) AS BIGINT) AS view_growth,
+       CASE WHEN sum(pv.n) > 0 THEN sum(pv.g) / sum(pv.n) END AS avg_view_growth
+FROM lengths l JOIN pv ON l.video_id = pv.video_id
+GROUP BY 1
+"""
+    )
+
+
+# Reference SQL: view growth of aligned videos by length band.
+DURATION_GROWTH_SUMMARY_SQL = _duration_growth_sql()
