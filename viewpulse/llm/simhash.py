@@ -19,6 +19,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from viewpulse.llm.buckets import dealt_by_bucket
 from viewpulse.llm.components import connected_components
 
 SHINGLE_WORDS = 4
@@ -161,14 +162,7 @@ def link_fingerprints(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
         raise ValueError(f"max_bits must lie between 0 and {BLOCKS - 2}")
     keys = F.array(*(F.xxhash64(F.lit(k), F.col("fingerprint").bitwiseAND(F.lit(mask))) for k, mask in enumerate(_block_masks())))
     placed = prints.select("fingerprint").distinct().select("fingerprint", F.explode(keys).alias("bucket"))
-    large = placed.groupBy("bucket").count().where(F.col("count") > SPLIT)
-    large = large.select("bucket", F.ceil(F.col("count") / SPLIT).cast("int").alias("parts"))
-    part = F.pmod(F.xxhash64("fingerprint", F.lit(1)), F.col("parts")).cast("int")
-    pairs = F.transform(
-        F.sequence(F.lit(0), F.col("parts") - 1), lambda k: F.xxhash64("bucket", F.least(k, "part"), F.greatest(k, "part"))
-    )
-    dealt = placed.join(large, "bucket", "left").withColumn("part", part)
-    units = dealt.select("fingerprint", F.explode(F.coalesce(pairs, F.array("bucket"))).alias("unit"))
+    units = dealt_by_bucket(placed, "fingerprint", SPLIT)
 
     def linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for prints in _gathered(batches):
