@@ -55,42 +55,58 @@ def _line_rows(places: list[int], texts: list[str | None]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([*columns, pa.array(np.concatenate([np.zeros(0, np.int64), *prints]))], ["place", "number", "line", "words", "print"])
 
 
-def _with_partner(units: np.ndarray, prints: np.ndarray) -> np.ndarray:
-    """Which rows, sorted by unit, have another print of their unit within MAX_BITS; in large units all do."""
-    found = np.zeros(len(units), bool)
+def _pair_masks() -> np.ndarray:
+    """Bits of each pair of blocks."""
+    edges = [64 * k // BLOCKS for k in range(BLOCKS + 1)]
+    single = [(1 << high) - (1 << low) for low, high in zip(edges, edges[1:])]
+    return np.array([a | b for a, b in combinations(single, 2)], np.uint64).view(np.int64)
+
+
+def _met_first(a: np.ndarray, b: np.ndarray, table: np.ndarray) -> np.ndarray:
+    """Which near pairs of prints belong to ``table``: the first whose bits they share, so each pair counts once."""
+    return (((a ^ b)[:, None] & _pair_masks()) == 0).argmax(axis=1) == table
+
+
+def _near(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    return np.bitwise_count((a ^ b).view(np.uint64)) <= MAX_BITS
+
+
+def _with_partner(buckets: np.ndarray, prints: np.ndarray, tables: np.ndarray) -> np.ndarray:
+    """Which rows, sorted by bucket, meet a near print first in their bucket; in buckets of over 64 all are kept."""
+    found = np.zeros(len(buckets), bool)
     for shift in range(1, 65):
-        same = units[shift:] == units[:-shift]
-        if not same.any():
+        first = np.flatnonzero(buckets[shift:] == buckets[:-shift])
+        if not len(first):
             break
-        near = same if shift == 64 else same & (np.bitwise_count((prints[shift:] ^ prints[:-shift]).view(np.uint64)) <= MAX_BITS)
-        found[shift:] |= near
-        found[:-shift] |= near
+        if shift < 64:
+            first = first[_near(prints[first], prints[first + shift])]
+            first = first[_met_first(prints[first], prints[first + shift], tables[first])]
+        found[first] = found[first + shift] = True
     return found
 
 
 def _candidates(prints: DataFrame) -> DataFrame:
-    """``(bucket, print)`` for prints with a near partner in the bucket."""
-    edges = [64 * k // BLOCKS for k in range(BLOCKS + 1)]
-    single = [(1 << high) - (1 << low) for low, high in zip(edges, edges[1:])]
-    masks = [int(np.uint64(a | b).view(np.int64)) for a, b in combinations(single, 2)]
-    keys = F.array(*(F.xxhash64(F.lit(k), F.col("print").bitwiseAND(F.lit(mask))) for k, mask in enumerate(masks)))
+    """``(bucket, table, print)`` for prints that may have a near partner in the bucket."""
+    masks = F.array(*(F.lit(mask) for mask in _pair_masks().tolist()))
+    bucket = F.xxhash64("table", F.col("print").bitwiseAND(F.get(masks, "table")))
 
     def partnered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        buckets = prints = np.zeros(0, np.int64)
+        held = None
         for batch in batches:
-            buckets = np.concatenate([buckets, batch.column("bucket").to_numpy()])
-            prints = np.concatenate([prints, batch.column("print").to_numpy()])
-            whole = np.searchsorted(buckets, buckets[-1]) if len(buckets) else 0
-            yield kept(buckets[:whole], prints[:whole])
-            buckets, prints = buckets[whole:], prints[whole:]
-        yield kept(buckets, prints)
+            held = pa.concat_batches([held, batch]) if held else batch
+            buckets = held.column("bucket").to_numpy()
+            whole = int(np.searchsorted(buckets, buckets[-1])) if len(buckets) else 0
+            yield kept(held.slice(0, whole))
+            held = held.slice(whole)
+        if held:
+            yield kept(held)
 
-    def kept(buckets: np.ndarray, prints: np.ndarray) -> pa.RecordBatch:
-        found = _with_partner(buckets, prints)
-        return pa.RecordBatch.from_arrays([pa.array(buckets[found]), pa.array(prints[found])], ["bucket", "print"])
+    def kept(rows: pa.RecordBatch) -> pa.RecordBatch:
+        return rows.filter(pa.array(_with_partner(*(column.to_numpy() for column in rows.columns))))
 
-    placed = prints.distinct().select(F.explode(keys).alias("bucket"), "print")
-    return placed.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(partnered, "bucket bigint, print bigint")
+    placed = prints.distinct().select("print", F.explode(F.sequence(F.lit(0), F.lit(len(_pair_masks()) - 1))).alias("table"))
+    dealt = placed.repartition(bucket).select(bucket.alias("bucket"), "print", "table").sortWithinPartitions("bucket")
+    return dealt.mapInArrow(partnered, "bucket bigint, print bigint, table int")
 
 
 def _texts_of(docs: DataFrame, lines: DataFrame) -> DataFrame:
@@ -114,21 +130,21 @@ def _verified(candidates: DataFrame, texts: DataFrame) -> DataFrame:
     """Links ``(a, b)`` between lines that are similar enough, enough of them to connect all such lines."""
 
     def linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        unit, rows = None, []
+        unit, at, rows = None, 0, []
         for batch in batches:
-            for key, line, fingerprint, words in zip(*(column.to_pylist() for column in batch.columns)):
+            for key, table, line, fingerprint, words in zip(*(column.to_pylist() for column in batch.columns)):
                 if key != unit:
-                    yield from links(rows)
-                    unit, rows = key, []
+                    yield from links(rows, at)
+                    unit, at, rows = key, table, []
                 rows.append((line, fingerprint, words.split()))
-        yield from links(rows)
+        yield from links(rows, at)
 
-    def links(rows: list[tuple]) -> Iterator[pa.RecordBatch]:
+    def links(rows: list[tuple], table: int) -> Iterator[pa.RecordBatch]:
         n = len(rows)
         prints, group, found = np.array([r[1] for r in rows], np.int64), np.arange(n), []
         for i in range(n - 1):
-            near = np.bitwise_count((prints[i + 1 :] ^ prints[i]).view(np.uint64)) <= MAX_BITS
-            for j in (np.flatnonzero(near) + i + 1).tolist():
+            near = np.flatnonzero(_near(prints[i + 1 :], prints[i])) + i + 1
+            for j in near[_met_first(prints[near], prints[i], table)].tolist():
                 if group[i] != group[j]:
                     a, b = rows[i][2], rows[j][2]
                     if edits_within(a, b, int((1 - MIN_SIMILARITY) * max(len(a), len(b)) + 1e-9)) is not None:
@@ -137,7 +153,7 @@ def _verified(candidates: DataFrame, texts: DataFrame) -> DataFrame:
         if found:
             yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*found)], ["a", "b"])
 
-    rows = dealt_by_bucket(candidates.join(texts, "print"), "line", SPLIT).select("unit", "line", "print", "words")
+    rows = dealt_by_bucket(candidates, "print", SPLIT).join(texts, "print").select("unit", "table", "line", "print", "words")
     return rows.repartition("unit").sortWithinPartitions("unit").mapInArrow(linked, "a bigint, b bigint")
 
 
@@ -158,7 +174,7 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     rows = "place bigint, number int, line bigint, words int, print bigint"
     lines = texts.mapInArrow(split, rows).checkpoint()
     first = F.min(F.struct("place", "number")).alias("first")
-    distinct = lines.groupBy("line").agg(first, F.max("words").alias("words"), F.max("print").alias("print"))
+    distinct = lines.groupBy("line").agg(first, F.max("words").alias("words"), F.max("print").alias("print")).checkpoint()
     fuzzy = distinct.where(F.col("words") >= MIN_FUZZY_WORDS)
     candidates = _candidates(fuzzy.select("print")).checkpoint()
     wanted = fuzzy.join(candidates.select("print").distinct(), "print", "left_semi").select("first.*", "line", "print")
