@@ -11,7 +11,6 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
-from functools import cache
 from typing import NamedTuple
 from zlib import crc32
 
@@ -98,20 +97,23 @@ def log_shares(model: Model, classes: np.ndarray) -> np.ndarray:
     out = []
     for start in range(BEFORE, len(classes), BATCH):
         at = np.arange(start, min(start + BATCH, len(classes)))
-        scores = model.expected(classes, at) @ model.after.T + model.bias
-        scores -= scores.max(axis=1, keepdims=True)
-        out.append(scores[np.arange(len(at)), classes[at]] - np.log(np.exp(scores).sum(axis=1)))
+        scores = model.expected(classes, at) @ model.after.T
+        scores += model.bias
+        np.clip(scores, -60, 60, out=scores)
+        chosen = scores[np.arange(len(at)), classes[at]]
+        out.append(chosen - np.log(np.exp(scores, out=scores).sum(axis=1)))
     return np.concatenate(out) if out else np.zeros(0)
 
 
-def _class_of(word: bytes, frequent: dict[bytes, int]) -> int:
-    found = frequent.get(word)
-    return FREQUENT + crc32(word[-3:]) % ENDINGS if found is None else found
+class Classes(dict):
+    """The class of each word, remembered once asked for."""
 
+    def __init__(self, frequent: tuple[bytes, ...]):
+        super().__init__((word, k) for k, word in enumerate(frequent))
 
-@cache
-def _class_memory(frequent: tuple[bytes, ...]) -> dict[bytes, int]:
-    return {word: k for k, word in enumerate(frequent)}
+    def __missing__(self, word: bytes) -> int:
+        self[word] = found = FREQUENT + crc32(word[-3:]) % ENDINGS
+        return found
 
 
 def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -139,20 +141,17 @@ def _trained(docs: DataFrame, frequent: tuple[bytes, ...], shares: np.ndarray) -
     shapes = [weights.shape for weights in Model.fresh(shares)]
 
     def fitted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model, rng, known, total = Model.fresh(shares), np.random.default_rng(3), dict(_class_memory(frequent)), 0
+        model, rng, known, total = Model.fresh(shares), np.random.default_rng(3), Classes(frequent), 0
         classes, steps = [0] * BEFORE, Model(*(np.ones_like(weights) for weights in model))
         for batch in batches:
             for text in batch.column("text").to_pylist():
                 words = (text or "").encode().lower().split()
-                for word in words:
-                    if word not in known:
-                        known[word] = _class_of(word, known)
-                classes += [known[word] for word in words]
-                classes += [known[END]]
+                classes += map(known.__getitem__, words)
+                classes.append(known[END])
                 if len(classes) > GATHERED_WORDS:
                     train(model, steps, np.array(classes), shares, rng)
                     total, classes = total + len(classes) - BEFORE, classes[-BEFORE:]
-                    known = dict(_class_memory(frequent)) if len(known) > 2_000_000 else known
+                    known = Classes(frequent) if len(known) > 1_000_000 else known
         train(model, steps, np.array(classes), shares, rng)
         total += len(classes) - BEFORE
         if total:
@@ -201,17 +200,31 @@ def score_documents(docs: DataFrame, held_out: str, folder: str) -> DataFrame:
 
     def scored(left: pa.Table, right: pa.Table) -> pa.Table:
         vocabulary = right.column("word").to_pylist()
-        place, top = {word: k for k, word in enumerate(vocabulary)}, _class_memory(frequent)
+        place, classes = {word: k for k, word in enumerate(vocabulary)}, Classes(frequent)
         count = right.column("count").to_numpy().astype(float)
-        kind = np.array([_class_of(word, top) for word in vocabulary], np.int64)
+        kind = np.array([classes[word] for word in vocabulary], np.int64)
         base = np.log10((count + SMOOTHING) / (size + SMOOTHING * (distinct + 1)))
         n, v = rest[np.maximum(kind - FREQUENT, 0)].T
         inside = np.where(kind < FREQUENT, 0.0, np.log10((count + SMOOTHING) / (n + SMOOTHING * (v + 1))))
-        out = []
-        for text in left.column("text").to_pylist():
-            at = np.array([place[word] for word in [*zstandard.decompress(text).lower().split(), END]])
-            logs = log_shares(model, np.concatenate([np.zeros(BEFORE, np.int64), kind[at]])).sum() / np.log(10)
-            out.append((len(at), int((count[at] > 0).sum()), int(size), float(base[at].sum()), float(logs + inside[at].sum())))
+        held, out = [], []
+
+        def finish() -> None:
+            """Score the held texts as one sequence, with ends of text between them."""
+            classes = np.concatenate([part for at in held for part in (np.zeros(BEFORE, np.int64), kind[at])])
+            logs, end = log_shares(model, classes) / np.log(10), -BEFORE
+            for at in held:
+                start, end = end + BEFORE, end + BEFORE + len(at)
+                score = float(logs[start:end].sum() + inside[at].sum())
+                out.append((len(at), int((count[at] > 0).sum()), int(size), float(base[at].sum()), score))
+            held.clear()
+
+        for text in left.column("text"):
+            words = zstandard.decompress(text.as_py()).lower().split()
+            held.append(np.fromiter(map(place.__getitem__, words + [END]), np.int64, len(words) + 1))
+            if sum(map(len, held)) > GATHERED_WORDS // 4:
+                finish()
+        if held:
+            finish()
         kinds = [pa.int64()] * 3 + [pa.float64()] * 2
         columns = [pa.array(c, k) for c, k in zip(zip(*out), kinds)] if out else [pa.array([], k) for k in kinds]
         names = ["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"]

@@ -19,7 +19,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewpulse.llm.shared_windows import RUNS, covered, repeated_spans, runs_of, squeezed
+from viewpulse.llm.shared_windows import RUNS, covered, listed, repeated_spans, runs_of, squeezed, stretch_names
 
 WINDOW = 13
 #: More rounds need more than WINDOW words to determine a symbol, so few windows would share one.
@@ -75,17 +75,21 @@ def compress_pairs(symbols: Symbols, level: int) -> Symbols:
 
 
 def anchors_of(words: np.ndarray) -> np.ndarray:
-    """For each window of WINDOW words, the highest symbol that they determine, the largest name among equals."""
+    """For each window of WINDOW words, the highest symbol that they determine, the largest name among equals.
+
+    The name covers the words around the symbol that helped to determine it, which tells common symbols apart.
+    """
+    name = stretch_names(words)
     places = np.arange(len(words))
     symbols = Symbols(words, places, places + 1)
     best = np.zeros((WINDOW + 1, len(words)), np.uint64)
     for level in range(ROUNDS + 1):
         if level:
             symbols = compress_pairs(compress_runs(symbols), level)
-        value = np.uint64(level) << np.uint64(62) | _named(symbols.names, 0) >> np.uint64(2)
-        size = symbols.end - symbols.start
-        fits = (size <= WINDOW) & (symbols.start >= 0) & (symbols.end <= len(words))
-        np.maximum.at(best, (size[fits], symbols.start[fits]), value[fits])
+        fits = (symbols.end - symbols.start <= WINDOW) & (symbols.start >= 0) & (symbols.end <= len(words))
+        start, end = symbols.start[fits], symbols.end[fits]
+        value = np.uint64(level) << np.uint64(62) | name(start, end) >> np.uint64(2)
+        np.maximum.at(best, (end - start, start), value)
     found = best[1]
     for size in range(2, WINDOW + 1):
         found = np.maximum(np.maximum(found[:-1], found[1:]), best[size, : len(words) - size + 1])
@@ -134,10 +138,10 @@ def _text_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield rows(parts)
 
 
-def _cut(text: bytes, wanted: list[dict]) -> list[bytes]:
+def _cut(text: bytes, wanted: dict[str, np.ndarray]) -> list[bytes]:
     """Names of the windows of each run."""
     names = _window_names(_hashes(text.split()))
-    return [names[w["start"] : w["start"] + w["count"]].tobytes() for w in wanted]
+    return [names[start : start + count].tobytes() for start, count in zip(wanted["start"], wanted["count"])]
 
 
 def _repeats(rows: list[dict]) -> list[np.ndarray]:
@@ -168,11 +172,11 @@ def without_earlier_passages(docs: DataFrame) -> DataFrame:
     def removed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for doc, text, spans in zip(*(column.to_pylist() for column in batch.columns)):
-                words = zstandard.decompress(text).split()
+            for doc, text, spans in zip(batch.column("doc_id"), batch.column("text"), listed(batch.column("spans"))):
+                words = zstandard.decompress(text.as_py()).split()
                 gone = covered(spans, WINDOW, len(words)).tolist()
                 kept = [word for word, out in zip(words, gone) if not out]
-                rows.append((doc, len(words), len(words) - len(kept), b" ".join(kept)))
+                rows.append((doc.as_py(), len(words), len(words) - len(kept), b" ".join(kept)))
             kinds = [pa.int64()] * 3 + [pa.binary()]
             columns = [pa.array(c, k) for c, k in zip(zip(*rows), kinds)] if rows else [pa.array([], k) for k in kinds]
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_words", "n_removed", "kept"])

@@ -99,7 +99,7 @@ def repeated_spans(
     texts: DataFrame,
     runs: DataFrame,
     first_rank_stays: bool,
-    content: Callable[[bytes, list[dict]], list[bytes]],
+    content: Callable[[bytes, dict[str, np.ndarray]], list[bytes]],
     compare: Callable[[list[dict]], list[np.ndarray]],
 ) -> DataFrame:
     """``(place, spans)`` with the first window and number of windows of each repeated stretch.
@@ -115,10 +115,10 @@ def repeated_spans(
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for place, text, wanted in zip(*(column.to_pylist() for column in batch.columns)):
-                parts = content(zstandard.decompress(text), wanted)
-                columns = [pa.array([w[name] for w in wanted], pa.int64()) for name in ("unit", "rank", "start", "count")]
-                columns += [pa.array([place] * len(wanted), pa.int64()), pa.array(parts, pa.binary())]
+            for place, text, wanted in zip(batch.column("place"), batch.column("text"), listed(batch.column("wanted"))):
+                parts = content(zstandard.decompress(text.as_py()), wanted)
+                columns = [pa.array(wanted[name], pa.int64()) for name in ("unit", "rank", "start", "count")]
+                columns += [pa.array(np.full(len(parts), place.as_py())), pa.array(parts, pa.binary())]
                 yield pa.RecordBatch.from_arrays(columns, ["unit", "rank", "start", "count", "place", "content"])
 
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -151,10 +151,44 @@ def repeated_spans(
     return spans.groupBy("place").agg(F.collect_list(F.struct("start", "count")).alias("spans"))
 
 
-def covered(spans: list[dict] | None, window: int, size: int) -> np.ndarray:
+def listed(column: pa.ListArray) -> Iterator[dict[str, np.ndarray]]:
+    """The structs of each row's list as one array per field; a null list is empty."""
+    values = column.flatten()
+    fields = {field.name: values.field(k).to_numpy(zero_copy_only=False) for k, field in enumerate(values.type)}
+    end = 0
+    for size in column.value_lengths().fill_null(0).to_pylist():
+        start, end = end, end + size
+        yield {name: values[start:end] for name, values in fields.items()}
+
+
+def covered(spans: dict[str, np.ndarray], window: int, size: int) -> np.ndarray:
     """Which of ``size`` positions lie in a window of the spans."""
     change = np.zeros(size + 1, np.int64)
-    if spans:
-        np.add.at(change, [s["start"] for s in spans], 1)
-        np.add.at(change, [s["start"] + s["count"] + window - 1 for s in spans], -1)
+    np.add.at(change, spans["start"], 1)
+    np.add.at(change, spans["start"] + spans["count"] + window - 1, -1)
     return np.cumsum(change[:-1]) > 0
+
+
+def _powers(base: int, size: int) -> np.ndarray:
+    return np.cumprod(np.concatenate([[np.uint64(1)], np.full(size, base, np.uint64)]))
+
+
+BASE = 0x9E3779B97F4A7C15
+POWERS = _powers(BASE, 1 << 20)
+INVERSE = _powers(pow(BASE, -1, 1 << 64), 1 << 20)
+
+
+def stretch_names(values: np.ndarray) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+    """A function that names stretches ``[start, end)`` of up to 2^20 values; equal stretches have equal names."""
+    sums = np.concatenate([[np.uint64(0)], np.cumsum(values * POWERS[: len(values)])])
+
+    def name(start: np.ndarray, end: np.ndarray) -> np.ndarray:
+        return mixed((sums[end] - sums[start]) * INVERSE[start] + (end - start).astype(np.uint64))
+
+    return name
+
+
+def mixed(x: np.ndarray) -> np.ndarray:
+    x = (x ^ (x >> np.uint64(31))) * np.uint64(0xBF58476D1CE4E5B9)
+    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+    return x ^ (x >> np.uint64(32))

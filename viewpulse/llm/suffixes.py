@@ -17,7 +17,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewpulse.llm.shared_windows import RUNS, covered, repeated_spans, runs_of, squeezed
+from viewpulse.llm.shared_windows import RUNS, covered, listed, repeated_spans, runs_of, squeezed, stretch_names
 
 WINDOW = 200
 #: Bytes hashed for an anchor.
@@ -28,24 +28,9 @@ SLICE = 1 << 20
 PLACES = np.uint64(SLICE - 1)
 #: A byte that UTF-8 never has, so no match crosses it.
 NO_TEXT = b"\xff"
-BASE = 0x9E3779B97F4A7C15
 RANDOM = np.random.default_rng(11).integers(0, 1 << 63, 256, np.uint64) * np.uint64(2) + np.uint64(1)
 
 
-def _powers(base: int, size: int) -> np.ndarray:
-    return np.cumprod(np.concatenate([[np.uint64(1)], np.full(size, base, np.uint64)]))
-
-
-POWERS = _powers(BASE, SLICE + WINDOW)
-INVERSE = _powers(pow(BASE, -1, 1 << 64), SLICE + WINDOW)
-
-
-def _mixed(x: np.ndarray) -> np.ndarray:
-    x = (x ^ (x >> np.uint64(31))) * np.uint64(0xBF58476D1CE4E5B9)
-    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return x ^ (x >> np.uint64(32))
-
-
 def _lowest(values: np.ndarray, width: int) -> np.ndarray:
     """The smallest value of each window of ``width`` values."""
     size = len(values) - width + 1
@@ -60,17 +45,16 @@ def _slice_runs(text: bytes, ends: np.ndarray) -> tuple[np.ndarray, ...]:
 
     ``ends`` are the ends of the texts joined in ``text``.
     """
-    data = RANDOM[np.frombuffer(text, np.uint8)]
-    sums = np.concatenate([[np.uint64(0)], np.cumsum(data * POWERS[: len(data)])])
-    grams = _mixed((sums[GRAM:] - sums[:-GRAM]) * INVERSE[: len(sums) - GRAM])
+    name = stretch_names(RANDOM[np.frombuffer(text, np.uint8)])
+    places = np.arange(len(text) - GRAM + 1)
+    grams = name(places, places + GRAM)
     lowest = _lowest(grams & ~PLACES | np.arange(len(grams), dtype=np.uint64), WINDOW - GRAM + 1)
     anchors, moves = lowest & ~PLACES, np.concatenate([[0], np.cumsum(lowest[1:] != lowest[:-1])])
     valid = np.ones(len(anchors), bool)
     for end in ends[:-1]:
         valid[max(0, end - WINDOW + 1) : end] = False
     starts, counts = runs_of(anchors, valid)
-    stops = starts + counts + WINDOW - 1
-    whole = _mixed((sums[stops] - sums[starts]) * INVERSE[starts] + counts.astype(np.uint64))
+    whole = name(starts, starts + counts + WINDOW - 1)
     periodic = moves[starts + counts - 1] > moves[starts]
     return anchors[starts].view(np.int64), whole.view(np.int64), periodic.astype(np.int64), starts, counts
 
@@ -141,8 +125,8 @@ def _common(ranks: list[tuple[int, np.ndarray]], a: np.ndarray, b: np.ndarray) -
     return np.where(whole, WINDOW, np.minimum(common, WINDOW - 1))
 
 
-def _cut(text: bytes, wanted: list[dict]) -> list[bytes]:
-    return [text[w["start"] : w["start"] + w["count"] + WINDOW - 1] for w in wanted]
+def _cut(text: bytes, wanted: dict[str, np.ndarray]) -> list[bytes]:
+    return [text[start : start + count + WINDOW - 1] for start, count in zip(wanted["start"], wanted["count"])]
 
 
 def _repeats(rows: list[dict]) -> list[np.ndarray]:
@@ -176,12 +160,12 @@ def without_repeated_bytes(docs: DataFrame) -> DataFrame:
     def removed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for doc, text, spans in zip(*(column.to_pylist() for column in batch.columns)):
-                text = zstandard.decompress(text)
+            for doc, text, spans in zip(batch.column("doc_id"), batch.column("text"), listed(batch.column("spans"))):
+                text = zstandard.decompress(text.as_py())
                 gone = covered(spans, WINDOW, len(text))
                 kept = np.frombuffer(text, np.uint8)[~gone].tobytes()
                 first = int(gone[:1].sum() + (gone[1:] & ~gone[:-1]).sum())
-                rows.append((doc, len(text), len(text) - len(kept), first, kept))
+                rows.append((doc.as_py(), len(text), len(text) - len(kept), first, kept))
             kinds = [pa.int64()] * 4 + [pa.binary()]
             columns = [pa.array(c, k) for c, k in zip(zip(*rows), kinds)] if rows else [pa.array([], k) for k in kinds]
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
