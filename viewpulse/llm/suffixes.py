@@ -103,7 +103,8 @@ def longest_previous(text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     length, source = np.zeros(n, np.int64), np.full(n, -1)
     for suffixes in (order, order[::-1]):
         nearest = np.arange(-1, n - 1)
-        while len(high := np.flatnonzero((nearest >= 0) & (suffixes[nearest] > suffixes))):
+        high = np.arange(1, n)
+        while len(high := high[(nearest[high] >= 0) & (suffixes[nearest[high]] > suffixes[high])]):
             nearest[high] = nearest[nearest[high]]
         here = np.flatnonzero(nearest >= 0)
         at, earlier = suffixes[here], suffixes[nearest[here]]
@@ -129,9 +130,25 @@ def _cut(text: bytes, wanted: dict[str, np.ndarray]) -> list[bytes]:
     return [text[start : start + count + WINDOW - 1] for start, count in zip(wanted["start"], wanted["count"])]
 
 
+def _with_shared_windows(runs: dict[tuple, dict]) -> dict[tuple, dict]:
+    """The runs with a window whose name occurs twice; no other can hold a repeat."""
+    names, counts = [], [row["count"] for row in runs.values()]
+    for row in runs.values():
+        text = np.frombuffer(row["content"], np.uint8)
+        for at in range(0, row["count"], SLICE - WINDOW):
+            places = np.arange(min(SLICE - WINDOW, row["count"] - at))
+            names.append(stretch_names(RANDOM[text[at : at + len(places) + WINDOW - 1]])(places, places + WINDOW))
+    _, which, times = np.unique(np.concatenate(names), return_inverse=True, return_counts=True)
+    shared = np.add.reduceat(times[which] > 1, np.cumsum(counts) - counts)
+    return {key: row for (key, row), found in zip(runs.items(), shared) if found}
+
+
 def _repeats(rows: list[dict]) -> list[np.ndarray]:
     """Which windows of each run occur in another place too; a place dealt to several units counts once."""
     once = {(row["place"], row["start"]): row for row in rows}
+    once = _with_shared_windows(once)
+    if not once:
+        return [np.zeros(row["count"], bool) for row in rows]
     counts = np.array([row["count"] for row in once.values()])
     text = np.frombuffer(b"".join(row["content"] + NO_TEXT for row in once.values()), np.uint8)
     ends = np.cumsum([len(row["content"]) + 1 for row in once.values()])
@@ -142,7 +159,7 @@ def _repeats(rows: list[dict]) -> list[np.ndarray]:
     repeated = np.zeros(len(text), bool)
     repeated[later] = repeated[source[later]] = True
     found = {key: repeated[start : start + count] for key, start, count in zip(once, starts, counts)}
-    return [found[row["place"], row["start"]] for row in rows]
+    return [found.get((row["place"], row["start"]), np.zeros(row["count"], bool)) for row in rows]
 
 
 def without_repeated_bytes(docs: DataFrame) -> DataFrame:
