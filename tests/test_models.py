@@ -213,3 +213,17 @@ def test_boosted_trees_find_a_planted_signal(spark, preset):
     assert int(np.argmax(importances)) == 1 and importances[1] > 0.8
     (score,) = R.scores(R.predict_gbt(valid, model)).collect()
     assert score["r2"] > 0.9
+
+
+def test_elastic_net_ends_at_the_optimum_for_closely_related_features():
+    from viewpulse.operators.regression import _feature_sign
+
+    rng = np.random.default_rng(4)
+    for _ in range(300):
+        base = rng.normal(size=(40, 2))
+        x = base @ rng.normal(size=(2, 8)) + 10.0 ** rng.uniform(-7, -1) * rng.normal(size=(40, 8))
+        a, g, lam = x.T @ x / 40 + 1e-6 * np.eye(8), x.T @ rng.normal(size=40) / 40, 10.0 ** rng.uniform(-4, -1)
+        w = _feature_sign(a, g, lam)
+        grad = a @ w - g
+        assert np.all(np.abs(grad[w == 0]) <= lam * (1 + 1e-6))
+        assert np.allclose(grad[w != 0], -lam * np.sign(w[w != 0]), atol=1e-6)

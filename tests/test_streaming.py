@@ -102,3 +102,12 @@ def test_compaction_keeps_the_current_values(spark, sf001, tmp_path):
     assert P._compacted(spark, root)[0] is not None
     after = sorted(tuple(r) for r in P.stream_latest_counters(spark, landing, root=root, file_filter="*.parquet").collect())
     assert after == rows_before
+
+
+def test_a_folder_of_part_files_streams_like_one_file(spark, sf0001, tmp_path):
+    pulls_table = spark.read.parquet(f"{sf0001}/video_pulls.parquet")
+    pulls_table.repartition(4).write.parquet(str(tmp_path / "tables" / "video_pulls.parquet"))
+    single = P.stream_latest_counters(spark, sf0001, root=str(tmp_path / "single"))
+    parts = P.stream_latest_counters(spark, str(tmp_path / "tables"), root=str(tmp_path / "parts"))
+    assert parts.count() > 0
+    assert_same_rows(parts, [tuple(row) for row in single.collect()])

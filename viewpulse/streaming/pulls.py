@@ -29,8 +29,13 @@ SERIES_START = dt.date(2021, 12, 22)
 
 
 def pull_stream(spark: SparkSession, folder: str, file_filter: str | None = "video_pulls.parquet", files_per_batch: int | None = None) -> DataFrame:
-    """Pull rows of the Parquet files in ``folder`` as a stream, with the declared schema."""
+    """Pull rows of the Parquet files in ``folder`` as a stream, with the declared schema.
+
+    Where ``file_filter`` names a table that is itself a folder of part files, all of its files are read.
+    """
     reader = spark.readStream.schema(VIDEO_PULLS)
+    if file_filter and _is_folder(spark, f"{folder}/{file_filter}"):
+        folder, file_filter = f"{folder}/{file_filter}", None
     if file_filter:
         reader = reader.option("pathGlobFilter", file_filter)
     if files_per_batch:
@@ -38,6 +43,12 @@ def pull_stream(spark: SparkSession, folder: str, file_filter: str | None = "vid
     return reader.parquet(folder)
 
 
+def _is_folder(spark: SparkSession, path: str) -> bool:
+    found = spark._jvm.org.apache.hadoop.fs.Path(path)
+    statuses = found.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(found)
+    return bool(statuses) and len(statuses) == 1 and statuses[0].isDirectory()
+
+
 def run_updates(aggregated: DataFrame, root: str, on_batch=None) -> None:
     """Run ``aggregated`` in update mode until the source is drained, writing each batch's changes once."""
 
