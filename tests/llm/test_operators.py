@@ -5,12 +5,15 @@ from __future__ import annotations
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from viewpulse.llm import chat, compression_bands, language_model, leaks, lines, packing, recompression, simhash, suffixes
 from viewpulse.llm.main_text import extract
 from viewpulse.llm.templates import TemplateError, compile_template
+from viewpulse.llm.tokens import encoder, rank_file
 
 WORDS = ["".join(random.Random(k).choices("abcdefghijklmnop", k=3 + k % 6)) for k in range(900)]
 
@@ -88,6 +91,14 @@ def test_packing_places_every_token_once(docs):
     assert read[5] == read[6] == 1
 
 
+def test_added_tokens_keep_their_ids_inside_texts():
+    path = rank_file()
+    model = Tokenizer.from_file(path.replace(".tiktoken", ".json"))
+    end = "<|endoftext|>"
+    for text in [f"a {end} b", end, f"{end}{end}\n x", f"one two  {end}three\n\n{end} ", "<|endoftext |>", "plain words"]:
+        assert np.frombuffer(encoder(path).encode(text), "<u4").tolist() == model.encode(text).ids
+
+
 def test_repeated_bytes_go_everywhere(docs):
     texts = [(text or "").encode() for _, text in TEXTS]
     seen = Counter(text[k : k + 200] for text in texts for k in range(len(text) - 199))

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import base64
+import json
 import os
+import re
 from functools import cache
 
 import numpy as np
@@ -28,7 +30,9 @@ class Encoder(dict):
     """Token ids as little-endian 32-bit integers, remembered by piece of text.
 
     No token holds white space after another character, so a text may be cut
-    where a single space or line break follows a word.
+    where a single space or line break follows a word. Added tokens, such as the
+    end of a text, are listed in the JSON file beside the rank file, if there is
+    one; where a text holds one, its id goes in and both sides are encoded alone.
     """
 
     def __init__(self, path: str):
@@ -36,6 +40,14 @@ class Encoder(dict):
         with open(path, "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
         self._model = tiktoken.Encoding("bpe", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self._added: dict[str, bytes] = {}
+        described = os.path.splitext(path)[0] + ".json"
+        if os.path.exists(described):
+            with open(described, encoding="utf-8") as file:
+                added = json.load(file).get("added_tokens", [])
+            self._added = {token["content"]: np.array([token["id"]], "<u4").tobytes() for token in added}
+        longest_first = sorted(self._added, key=len, reverse=True)
+        self._splits = re.compile(f"({'|'.join(map(re.escape, longest_first))})") if longest_first else None
 
     def __missing__(self, piece: str) -> bytes:
         if not piece or piece[-1].isspace():
@@ -50,6 +62,13 @@ class Encoder(dict):
         """Ids of the text, four bytes each."""
         if len(self) > REMEMBERED:
             self.clear()
+        if self._splits is None or not self._splits.search(text):
+            return self._between(text)
+        parts = self._splits.split(text)
+        return b"".join(self._added[part] if k % 2 else self._between(part) for k, part in enumerate(parts))
+
+    def _between(self, text: str) -> bytes:
+        """Ids of a text without added tokens."""
         first, *rest = text.replace("\n", " \n").split(" ")
         if first and not first[-1].isspace():
             try:
