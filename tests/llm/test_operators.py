@@ -146,3 +146,13 @@ def test_main_text_leaves_menus_and_adverts_out():
     )
     assert extract(page) == "A & B First part. Second line."
     assert extract("") == "" and extract("<p>plain") == "plain"
+
+
+def test_main_text_survives_layout_names_on_its_wrappers():
+    article = "<article><h1>Title</h1><p>First part of the text.</p></article><div class='sidebar'>Other</div>"
+    for wrapper in ("<div class='content with-sidebar'>", "<div id=page class='no-sidebar'>", "<div class='widget'>", "<form>"):
+        assert extract(f"<body>{wrapper}{article}") == "Title First part of the text."
+    words = "A long text without any article element around it. " * 5
+    assert extract(f"<div class='banner'><p>{words}</p></div><div class='ad'>Buy</div>") == words.strip()
+    reply = "<div id=comments><article><p>A short reply.</p></article></div>"
+    assert extract(f"<div><p>{words}</p></div>{reply}") == words.strip()

@@ -2,8 +2,9 @@
 
 A page is parsed to a tree. Each node's density is its characters per tag,
 lowered where much of the text is links. The node whose children have the
-largest sum of densities holds the article; other parts join it where they are
-as dense as the sparsest node between it and the page's body.
+largest sum of densities lies in the article; other parts join it where they are
+as dense as the sparsest node between it and the page's body. Menus, comments and
+the like are left out by tag and name, unless they wrap the article.
 """
 
 from __future__ import annotations
@@ -42,10 +43,10 @@ HOLDERS = frozenset("article main".split())
 
 
 class Node:
-    __slots__ = ("tag", "parent", "parts", "other", "chars", "tags", "link_chars", "link_tags", "density")
+    __slots__ = ("tag", "parent", "parts", "other", "hidden", "chars", "tags", "link_chars", "link_tags", "density")
 
-    def __init__(self, tag: str, parent: Node | None, other: bool = False):
-        self.tag, self.parent, self.other = tag, parent, other
+    def __init__(self, tag: str, parent: Node | None, other: bool = False, hidden: bool = False):
+        self.tag, self.parent, self.other, self.hidden = tag, parent, other or hidden, hidden
         self.parts: list[Node | str] = []
 
 
@@ -71,15 +72,50 @@ def parse(html: str) -> Node:
             continue
         if tag not in INLINE and tag not in VOID:
             node = _close_before(node, tag)
-        child = Node(tag, node, _is_other(tag, m[4], node))
+        child = Node(tag, node, _is_other(tag, m[4], node), _is_hidden(tag, m[4]))
         node.parts.append(child)
         if tag not in VOID and not m[4].endswith("/"):
             node = child
     if at < len(html):
         node.parts.append(unescape(html[at:]))
+    _keep_wrappers(root)
     return root
 
 
+def _keep_wrappers(root: Node) -> None:
+    """Take back the mark of other parts from forms and named elements that wrap the page's article.
+
+    Such an element holds a main element, or the first article and more text than all unmarked
+    parts, or, on a page with neither, most of the text. Text of links doesn't count.
+    """
+    nodes = _in_page_order(root)
+    marked = [node for node in nodes if node.other and not node.hidden and node.tag not in OTHER_TAGS - {"form"}]
+    if not marked:
+        return
+    plain, unmarked = {}, {}
+    for node in reversed(nodes):
+        inner = [part for part in node.parts if isinstance(part, Node)]
+        own = sum(len(part.strip()) for part in node.parts if isinstance(part, str))
+        shown = node.tag != "a" and not node.hidden
+        plain[id(node)] = shown * (own + sum(plain[id(n)] for n in inner))
+        unmarked[id(node)] = (shown and not node.other) * (own + sum(unmarked[id(n)] for n in inner))
+    main = _around(next((node for node in nodes if node.tag == "main"), None))
+    article = _around(next((node for node in nodes if node.tag == "article"), None))
+    for node in marked:
+        if id(node) in main or id(node) in article and plain[id(node)] > unmarked[id(root)]:
+            node.other = False
+        elif not main and not article:
+            node.other = 2 * plain[id(node)] <= plain[id(root)]
+
+
+def _around(node: Node | None) -> set[int]:
+    found = set()
+    while node is not None:
+        found.add(id(node))
+        node = node.parent
+    return found
+
+
 def _close_before(node: Node, tag: str) -> Node:
     """Where a block element begins, an open paragraph ends; so does an open item before the next one."""
     ends, above = ENDS.get(tag, ()), node
@@ -93,10 +129,12 @@ def _close_before(node: Node, tag: str) -> Node:
 def _is_other(tag: str, attributes: str, parent: Node) -> bool:
     if tag in OTHER_TAGS or tag == "header" and not _inside(parent, HOLDERS):
         return True
-    if "hidden" in attributes and re.search(r"\shidden(\s|=|/|$)", attributes):
-        return True
     names = " ".join("".join(found) for found in NAMES.findall(attributes)).lower() if "=" in attributes else ""
-    return bool(names) and tag not in HOLDERS and not OTHER_NAMES.isdisjoint(re.split(r"[^a-z]+", names))
+    return bool(names) and tag not in HOLDERS and not OTHER_NAMES.isdisjoint(names.split())
+
+
+def _is_hidden(tag: str, attributes: str) -> bool:
+    return tag == "head" or "hidden" in attributes and re.search(r"\shidden(\s|=|/|$)", attributes) is not None
 
 
 def _inside(node: Node | None, tags: frozenset) -> bool:
