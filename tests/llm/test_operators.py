@@ -156,3 +156,11 @@ def test_main_text_survives_layout_names_on_its_wrappers():
     assert extract(f"<div class='banner'><p>{words}</p></div><div class='ad'>Buy</div>") == words.strip()
     reply = "<div id=comments><article><p>A short reply.</p></article></div>"
     assert extract(f"<div><p>{words}</p></div>{reply}") == words.strip()
+
+
+def test_main_text_joins_several_articles():
+    words = "Some words of a paragraph that goes on for a while."
+    parts = [f"<article><h2>Part {k}</h2>" + f"<p>{words}</p>" * k + "</article>" for k in (1, 3, 2)]
+    page = f"<nav><a href=x>Menu</a></nav><main><h1>Title</h1>{''.join(parts)}</main><footer>(c)</footer>"
+    assert extract(page) == " ".join(["Title", "Part 1", words, "Part 3", *[words] * 3, "Part 2", *[words] * 2])
+    assert extract(page.replace("main>", "div>")) == extract(page)

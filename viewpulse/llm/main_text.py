@@ -152,7 +152,10 @@ def _ordered(root: Node) -> list[Node]:
 
 
 def main_nodes(root: Node) -> list[Node]:
-    """The node with the largest sum of its children's densities, and other parts as dense as its path to the body."""
+    """The node with the largest sum of its children's densities, and other parts as dense as its path to the body.
+
+    An article or main element around the node comes whole, and so does another one with a part that dense.
+    """
     nodes = _ordered(root)
     for node in reversed(nodes):
         inner = [part for part in node.parts if isinstance(part, Node) and not part.other]
@@ -168,22 +171,26 @@ def main_nodes(root: Node) -> list[Node]:
         node.density = c / t * log(max(1.0, c / max(1, lc) * t / max(1, lt)), max(base, 1.01)) if c else 0.0
     sums = {id(node): sum(n.density for n in node.parts if isinstance(n, Node) and not n.other) for node in nodes}
     best = max(nodes, key=lambda node: sums[id(node)] if node.chars > node.link_chars else -1.0)
-    holder = best
-    while holder is not None and holder.tag not in HOLDERS:
-        holder = holder.parent
-    if holder is not None:
-        return [holder]
-    while best.tag in INLINE or best.tag == "p":
-        best = best.parent
     path, above = [], best
     while above is not None:
         path.append(above)
         above = above.parent
     threshold = min(node.density for node in path)
-    found = [best]
-    for above in path[1:]:
+    first = next((k for k, node in enumerate(path) if node.tag in HOLDERS), None)
+    if first is None:
+        first = next(k for k, node in enumerate(path) if node.tag not in INLINE and node.tag != "p")
+    found = [path[first]]
+    for above in path[first + 1 :]:
         beside = [n for n in above.parts if isinstance(n, Node) and not n.other and n not in path]
-        found += [n for n in beside if n.chars > 2 * n.link_chars and (n.density >= threshold or n.tag == "h1")]
+        while beside:
+            node = beside.pop()
+            if node.chars <= 2 * node.link_chars:
+                continue
+            parts = _ordered(node) if node.tag in HOLDERS else [node]
+            if node.tag == "h1" or max(part.density for part in parts) >= threshold:
+                found.append(node)
+            else:
+                beside += [n for n in node.parts if isinstance(n, Node) and not n.other]
     places = {id(node): place for place, node in enumerate(_in_page_order(root))}
     return sorted(found, key=lambda node: places[id(node)])
 
