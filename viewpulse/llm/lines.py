@@ -1,15 +1,14 @@
 """Remove lines that repeat, exactly or nearly, across and within documents.
 
-Lines are normalised and given a SimHash of their words. Lines whose hashes
-agree on two of five blocks of bits are candidates, which finds every pair that
-differs in at most three bits; a word-level edit similarity confirms it. Of each
-connected group of lines the first occurrence stays.
+Lines are normalised, and each gets 64 MinHashes of its words. Lines that share
+three of them in one of twelve tables are candidates if one bit of each MinHash
+mostly agrees; a word-level edit similarity confirms it. Of each connected group
+of lines the first occurrence stays.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -21,12 +20,18 @@ from viewpulse.llm.buckets import dealt_by_bucket
 from viewpulse.llm.components import connected_components
 from viewpulse.llm.edits import edits_within
 
-MAX_BITS = 3
-BLOCKS = 5
+#: Lines at the lowest similarity differ in 11 of the 64 bits on average, unrelated ones in about 30.
+MAX_BITS = 20
+TABLES = 12
+SHARED = 3
+MULTIPLIERS = np.random.default_rng(11).integers(1, 1 << 31, 64, np.uint32) * np.uint32(2) + np.uint32(1)
+MIX = np.uint32(0x9E3779B1)
+#: Words hashed at a time, few enough to stay in the processor's cache.
+HASHED_WORDS = 16_384
 MIN_SIMILARITY = 0.8
 #: One edit in fewer words would exceed the similarity, so shorter lines match only exactly.
 MIN_FUZZY_WORDS = 5
-SPLIT = 2048
+SPLIT = 4096
 PUNCTUATION = bytes(c for c in range(128) if not chr(c).isalnum() and not chr(c).isspace())
 
 
@@ -35,60 +40,78 @@ def normalised(text: str) -> list[list[bytes]]:
     return [line.split() for line in text.lower().encode().translate(None, PUNCTUATION).split(b"\n")]
 
 
+def _signed(hashes: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A key for each table and a print of 64 bits for lines of ``sizes`` words, given the words' hashes."""
+    line = np.repeat(np.arange(len(sizes), dtype=np.uint64), sizes)
+    words = np.sort(line << np.uint64(32) | hashes >> np.uint64(32))
+    place = np.arange(len(words))
+    new = np.concatenate([[True], words[1:] != words[:-1]])
+    again = place - np.maximum.accumulate(np.where(new, place, 0))
+    words = words.astype(np.uint32) + again.astype(np.uint32) * MIX
+    starts = np.cumsum(sizes) - sizes
+    lowest = np.stack([np.minimum.reduceat(words * by, starts) for by in MULTIPLIERS], axis=1)
+    prints = np.packbits((lowest * MIX >> np.uint32(31)).astype(np.uint8), axis=1).view("<i8").ravel()
+    keys = np.zeros((len(sizes), TABLES), np.uint32)
+    for k in range(SHARED):
+        keys = (keys ^ lowest[:, k : TABLES * SHARED : SHARED]) * MIX
+        keys ^= keys >> np.uint32(15)
+    return keys.view(np.int32), prints
+
+
 def _line_rows(places: list[int], texts: list[str | None]) -> pa.RecordBatch:
-    place, number, digests, words, prints = [], [], [], [], []
+    """Every line with a word; those too short for near matches have no keys."""
+    place, number, digests, words, hashes = [], [], [], [], []
     for at, text in zip(places, texts):
-        lines = [(k, line) for k, line in enumerate(normalised(text or "")) if line]
-        if not lines:
-            continue
-        sizes = np.array([len(line) for _, line in lines])
-        hashes = np.fromiter((xxhash.xxh64_intdigest(w) for _, line in lines for w in line), "<u8", sizes.sum())
-        bits = np.unpackbits(hashes.view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")
-        ones = np.add.reduceat(bits, np.cumsum(sizes) - sizes, axis=0, dtype=np.int64)
-        prints.append(np.packbits(2 * ones > sizes[:, None], axis=1, bitorder="little").view("<i8").ravel())
-        digests += [xxhash.xxh64_intdigest(b" ".join(line)) for _, line in lines]
-        place += [at] * len(lines)
-        number += [k for k, _ in lines]
-        words += sizes.tolist()
-    line = np.array(digests, np.uint64).view(np.int64)
-    columns = [pa.array(place, pa.int64()), pa.array(number, pa.int32()), pa.array(line), pa.array(words, pa.int32())]
-    return pa.RecordBatch.from_arrays([*columns, pa.array(np.concatenate([np.zeros(0, np.int64), *prints]))], ["place", "number", "line", "words", "print"])
-
-
-def _pair_masks() -> np.ndarray:
-    """Bits of each pair of blocks."""
-    edges = [64 * k // BLOCKS for k in range(BLOCKS + 1)]
-    single = [(1 << high) - (1 << low) for low, high in zip(edges, edges[1:])]
-    return np.array([a | b for a, b in combinations(single, 2)], np.uint64).view(np.int64)
-
-
-def _met_first(a: np.ndarray, b: np.ndarray, table: np.ndarray) -> np.ndarray:
-    """Which near pairs of prints belong to ``table``: the first whose bits they share, so each pair counts once."""
-    return (((a ^ b)[:, None] & _pair_masks()) == 0).argmax(axis=1) == table
+        for k, line in enumerate(normalised(text or "")):
+            if line:
+                place.append(at)
+                number.append(k)
+                digests.append(xxhash.xxh64_intdigest(b" ".join(line)))
+                words.append(len(line))
+                if len(line) >= MIN_FUZZY_WORDS:
+                    hashes.append(np.fromiter(map(xxhash.xxh64_intdigest, line), np.uint64, len(line)))
+    sizes = np.array(words, np.int64)
+    fuzzy = sizes >= MIN_FUZZY_WORDS
+    prints, keys = np.zeros(len(sizes), np.int64), [np.zeros((0, TABLES), np.int32)]
+    if hashes:
+        ends = np.cumsum(sizes[fuzzy])
+        cuts = np.flatnonzero(np.diff(ends // HASHED_WORDS)) + 1
+        bounds = [0, *cuts.tolist(), len(ends)]
+        found = [_signed(np.concatenate(hashes[a:b]), sizes[fuzzy][a:b]) for a, b in zip(bounds, bounds[1:])]
+        keys, prints[fuzzy] = [part[0] for part in found], np.concatenate([part[1] for part in found])
+    offsets = np.concatenate([[0], np.cumsum(fuzzy * TABLES)]).astype(np.int32)
+    columns = [pa.array(place, pa.int64()), pa.array(number, pa.int32()), pa.array(np.array(digests, np.uint64).view(np.int64))]
+    columns += [pa.array(prints), pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(keys).ravel()))]
+    return pa.RecordBatch.from_arrays(columns, ["place", "number", "line", "print", "keys"])
 
 
 def _near(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return np.bitwise_count((a ^ b).view(np.uint64)) <= MAX_BITS
 
 
-def _with_partner(buckets: np.ndarray, prints: np.ndarray, tables: np.ndarray) -> np.ndarray:
-    """Which rows, sorted by bucket, meet a near print first in their bucket; in buckets of over 64 all are kept."""
+def _with_partner(buckets: np.ndarray, prints: np.ndarray) -> np.ndarray:
+    """Which rows, sorted by bucket, have a near print in their bucket; in buckets of over SPLIT all are kept."""
     found = np.zeros(len(buckets), bool)
-    for shift in range(1, 65):
-        first = np.flatnonzero(buckets[shift:] == buckets[:-shift])
+    edges = np.flatnonzero(np.concatenate([[True], buckets[1:] != buckets[:-1], [True]])) if len(buckets) else np.zeros(1, int)
+    sizes = np.diff(edges)
+    small = np.repeat(sizes <= 64, sizes)
+    for shift in range(1, 64):
+        first = np.flatnonzero((buckets[shift:] == buckets[:-shift]) & small[shift:])
         if not len(first):
             break
-        if shift < 64:
-            first = first[_near(prints[first], prints[first + shift])]
-            first = first[_met_first(prints[first], prints[first + shift], tables[first])]
+        first = first[_near(prints[first], prints[first + shift])]
         found[first] = found[first + shift] = True
+    for k in np.flatnonzero(sizes > 64):
+        start, end = edges[k], edges[k + 1]
+        found[start:end] = sizes[k] > SPLIT
+        for at in range(start, end if sizes[k] <= SPLIT else start, 256):
+            stop = min(at + 256, end)
+            found[at:stop] = _near(prints[at:stop, None], prints[None, start:end]).sum(axis=1) > 1
     return found
 
 
-def _candidates(prints: DataFrame) -> DataFrame:
-    """``(bucket, table, print)`` for prints that may have a near partner in the bucket."""
-    masks = F.array(*(F.lit(mask) for mask in _pair_masks().tolist()))
-    bucket = F.xxhash64("table", F.col("print").bitwiseAND(F.get(masks, "table")))
+def _candidates(lines: DataFrame) -> DataFrame:
+    """``(bucket, line, print)`` for lines (line, print, keys) that may have a near partner in the bucket."""
 
     def partnered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = None
@@ -102,58 +125,58 @@ def _candidates(prints: DataFrame) -> DataFrame:
             yield kept(held)
 
     def kept(rows: pa.RecordBatch) -> pa.RecordBatch:
-        return rows.filter(pa.array(_with_partner(*(column.to_numpy() for column in rows.columns))))
+        return rows.filter(pa.array(_with_partner(rows.column("bucket").to_numpy(), rows.column("print").to_numpy())))
 
-    placed = prints.distinct().select("print", F.explode(F.sequence(F.lit(0), F.lit(len(_pair_masks()) - 1))).alias("table"))
-    dealt = placed.repartition(bucket).select(bucket.alias("bucket"), "print", "table").sortWithinPartitions("bucket")
-    return dealt.mapInArrow(partnered, "bucket bigint, print bigint, table int")
+    placed = lines.select("line", "print", F.posexplode("keys").alias("table", "key"))
+    bucket = F.shiftleft(F.col("table").cast("bigint"), 33) + F.col("key")
+    dealt = placed.select(bucket.alias("bucket"), "line", "print").repartition("bucket").sortWithinPartitions("bucket")
+    return dealt.mapInArrow(partnered, "bucket bigint, line bigint, print bigint")
 
 
 def _texts_of(docs: DataFrame, lines: DataFrame) -> DataFrame:
-    """``(line, print, words)`` with the normalised words of the wanted ``lines`` (place, number, line, print)."""
-    wanted = lines.groupBy("place").agg(F.collect_list(F.struct("number", "line", "print")).alias("wanted"))
+    """``(line, words)`` with the normalised words of the wanted ``lines`` (place, number, line)."""
+    wanted = lines.groupBy("place").agg(F.collect_list(F.struct("number", "line")).alias("wanted"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
             for text, wanted in zip(batch.column("text").to_pylist(), batch.column("wanted").to_pylist()):
                 found = normalised(text)
-                rows += [(w["line"], w["print"], b" ".join(found[w["number"]])) for w in wanted]
-            line, prints, words = zip(*rows) if rows else ((), (), ())
-            columns = [pa.array(line, pa.int64()), pa.array(prints, pa.int64()), pa.array(words, pa.binary())]
-            yield pa.RecordBatch.from_arrays(columns, ["line", "print", "words"])
+                rows += [(w["line"], b" ".join(found[w["number"]])) for w in wanted]
+            line, words = zip(*rows) if rows else ((), ())
+            yield pa.RecordBatch.from_arrays([pa.array(line, pa.int64()), pa.array(words, pa.binary())], ["line", "words"])
 
-    return docs.join(wanted, "place").select("text", "wanted").mapInArrow(cut, "line bigint, print bigint, words binary")
+    return docs.join(wanted, "place").select("text", "wanted").mapInArrow(cut, "line bigint, words binary")
 
 
 def _verified(candidates: DataFrame, texts: DataFrame) -> DataFrame:
     """Links ``(a, b)`` between lines that are similar enough, enough of them to connect all such lines."""
 
     def linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        unit, at, rows = None, 0, []
+        unit, rows = None, []
         for batch in batches:
-            for key, table, line, fingerprint, words in zip(*(column.to_pylist() for column in batch.columns)):
+            for key, line, fingerprint, words in zip(*(column.to_pylist() for column in batch.columns)):
                 if key != unit:
-                    yield from links(rows, at)
-                    unit, at, rows = key, table, []
-                rows.append((line, fingerprint, words.split()))
-        yield from links(rows, at)
+                    yield from links(rows)
+                    unit, rows = key, []
+                rows.append((line, fingerprint, words))
+        yield from links(rows)
 
-    def links(rows: list[tuple], table: int) -> Iterator[pa.RecordBatch]:
+    def links(rows: list[tuple]) -> Iterator[pa.RecordBatch]:
         n = len(rows)
         prints, group, found = np.array([r[1] for r in rows], np.int64), np.arange(n), []
         for i in range(n - 1):
-            near = np.flatnonzero(_near(prints[i + 1 :], prints[i])) + i + 1
-            for j in near[_met_first(prints[near], prints[i], table)].tolist():
+            near = np.flatnonzero(_near(prints[i + 1 :], prints[i]) & (group[i + 1 :] != group[i])) + i + 1
+            for j in near.tolist():
                 if group[i] != group[j]:
-                    a, b = rows[i][2], rows[j][2]
+                    a, b = rows[i][2].split(), rows[j][2].split()
                     if edits_within(a, b, int((1 - MIN_SIMILARITY) * max(len(a), len(b)) + 1e-9)) is not None:
                         group[group == group[j]] = group[i]
                         found.append((rows[i][0], rows[j][0]))
         if found:
             yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*found)], ["a", "b"])
 
-    rows = dealt_by_bucket(candidates, "print", SPLIT).join(texts, "print").select("unit", "table", "line", "print", "words")
+    rows = dealt_by_bucket(candidates, "line", SPLIT).join(texts, "line").select("unit", "line", "print", "words")
     return rows.repartition("unit").sortWithinPartitions("unit").mapInArrow(linked, "a bigint, b bigint")
 
 
@@ -171,19 +194,18 @@ def without_repeats(docs: DataFrame) -> DataFrame:
         for batch in batches:
             yield _line_rows(batch.column("place").to_pylist(), batch.column("text").to_pylist())
 
-    rows = "place bigint, number int, line bigint, words int, print bigint"
+    rows = "place bigint, number int, line bigint, print bigint, keys array<int>"
     lines = texts.mapInArrow(split, rows).checkpoint()
-    first = F.min(F.struct("place", "number")).alias("first")
-    distinct = lines.groupBy("line").agg(first, F.max("words").alias("words"), F.max("print").alias("print")).checkpoint()
-    fuzzy = distinct.where(F.col("words") >= MIN_FUZZY_WORDS)
-    candidates = _candidates(fuzzy.select("print")).checkpoint()
-    wanted = fuzzy.join(candidates.select("print").distinct(), "print", "left_semi").select("first.*", "line", "print")
+    first = F.min(F.struct("place", "number", "print", "keys")).alias("first")
+    distinct = lines.groupBy("line").agg(first).select("line", "first.*").checkpoint()
+    candidates = _candidates(distinct.select("line", "print", "keys")).checkpoint()
+    wanted = distinct.join(candidates.select("line").distinct(), "line", "left_semi").select("place", "number", "line")
     groups = connected_components(_verified(candidates, _texts_of(texts, wanted)))
 
-    rooted = distinct.join(groups, distinct["line"] == groups["node"], "left").select("line", "first", F.coalesce("root", "line").alias("root"))
+    rooted = distinct.join(groups, distinct["line"] == groups["node"], "left").select("line", F.struct("place", "number").alias("first"), F.coalesce("root", "line").alias("root"))
     kept = rooted.groupBy("root").agg(F.min("first").alias("kept"))
     named = rooted.join(kept, "root").select("line", "kept")
-    later = lines.join(named, "line").where(F.struct("place", "number") != F.col("kept"))
+    later = lines.select("place", "number", "line").join(named, "line").where(F.struct("place", "number") != F.col("kept"))
     removed = later.groupBy("place").agg(F.collect_list("number").alias("removed"))
 
     def cut(texts: pa.Array, removed: pa.Array) -> pa.Array:
