@@ -139,6 +139,25 @@ def test_only_the_first_of_like_lines_stays(docs):
     assert cut[5] is None and cut[6] == ""
 
 
+def test_lines_with_up_to_a_fifth_of_the_words_changed_go(spark):
+    rng, rows = random.Random(4), []
+    for size in (5, 10, 30, 200):
+        for k in range(50):
+            words = rng.choices(WORDS, k=size)
+            for changes in (0, 1, size // 5):
+                changed = list(words)
+                for at in rng.sample(range(size), changes):
+                    changed[at] = f"changed{rng.random()}"
+                rows.append((len(rows), " ".join(changed), changes))
+    left = lines.without_repeats(spark.createDataFrame(rows, "doc_id int, text string, changes int").coalesce(1))
+    counts = Counter(r["changes"] > 0 for r in left.where("size(removed_lines) = 0").collect())
+    assert counts[False] == 200 and counts[True] <= 0.05 * 400
+
+
+def test_different_lines_with_one_print_are_partners():
+    assert lines._with_partner(np.array([1, 1, 2]), np.array([7, 7, 7])).tolist() == [True, True, False]
+
+
 def test_main_text_leaves_menus_and_adverts_out():
     page = (
         "<html><body><nav><a href=x>Menu</a></nav><div class='ad'>Buy</div><article><h1>A &amp; B</h1>"

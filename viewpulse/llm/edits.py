@@ -21,6 +21,9 @@ def edits_within(a: Sequence, b: Sequence, limit: int, any_end: bool = False) ->
     a, b = a[start:last_a], b[start:last_b]
     if not a or not b:
         return len(a) if any_end else max(len(a), len(b))
+    if not any_end:
+        edits = _distance(a, b)
+        return edits if edits <= limit else None
     far = limit + 1
     row = list(range(min(len(b), limit) + 1)) + [far] * (len(b) - min(len(b), limit))
     for i, x in enumerate(a, 1):
@@ -35,5 +38,23 @@ def edits_within(a: Sequence, b: Sequence, limit: int, any_end: bool = False) ->
             return None
         if high < len(b):
             row[high + 1] = far
-    edits = min(row) if any_end else row[-1]
+    edits = min(row)
     return edits if edits <= limit else None
+
+
+def _distance(a: Sequence, b: Sequence) -> int:
+    """Edit distance by Myers' bit vectors: a column of the table is two integers, with a bit for each word of ``a``."""
+    places: dict = {}
+    for k, x in enumerate(a):
+        places[x] = places.get(x, 0) | 1 << k
+    every, last, edits = (1 << len(a)) - 1, 1 << (len(a) - 1), len(a)
+    up, down = every, 0
+    for x in b:
+        same = places.get(x, 0)
+        level = same | down
+        across = (((same & up) + up) ^ up) | same
+        more, less = down | (every & ~(across | up)), up & across
+        edits += bool(more & last) - bool(less & last)
+        more, less = (more << 1 | 1) & every, less << 1 & every
+        up, down = less | (every & ~(level | more)), more & level
+    return edits
