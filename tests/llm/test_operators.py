@@ -154,8 +154,9 @@ def test_lines_with_up_to_a_fifth_of_the_words_changed_go(spark):
     assert counts[False] == 200 and counts[True] <= 0.05 * 400
 
 
-def test_different_lines_with_one_print_are_partners():
-    assert lines._with_partner(np.array([1, 1, 2]), np.array([7, 7, 7])).tolist() == [True, True, False]
+def test_links_between_prints_connect_all_that_are_near():
+    far = (1 << 40) - 1
+    assert list(lines.print_links(np.array([7, far, 7, 5, far + (1 << 50)]))) == [(0, 2), (0, 3), (1, 4)]
 
 
 def test_main_text_leaves_menus_and_adverts_out():

@@ -1,27 +1,32 @@
 """Remove lines that repeat, exactly or nearly, across and within documents.
 
-Lines are normalised, and each gets 64 MinHashes of its words. Lines that share
-three of them in one of twelve tables are candidates if one bit of each MinHash
-mostly agrees; a word-level edit similarity confirms it. Of each connected group
-of lines the first occurrence stays.
+Lines are normalised, and each gets 64 MinHashes of its longer words. Lines that share
+three of them in one of twelve tables, and differ in few bits of a print
+made of all 64, are put in one cluster. Inside a cluster the edit similarity of
+whole lines decides. Of each connected group of lines the first occurrence stays.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+import zstandard
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewpulse.llm.buckets import dealt_by_bucket
 from viewpulse.llm.components import connected_components
 from viewpulse.llm.edits import edits_within
+from viewpulse.llm.places import placed, stored_place
+from viewpulse.llm.shared_windows import squeezed
+from viewpulse.session import run_dir
 
-#: Lines at the lowest similarity differ in 11 of the 64 bits on average, unrelated ones in about 30.
-MAX_BITS = 20
+#: Lines at the lowest similarity differ in 11 of the 64 bits on average, unrelated ones in about 32.
+MAX_BITS = 19
 TABLES = 12
 SHARED = 3
 MULTIPLIERS = np.random.default_rng(11).integers(1, 1 << 31, 64, np.uint32) * np.uint32(2) + np.uint32(1)
@@ -31,8 +36,12 @@ HASHED_WORDS = 16_384
 MIN_SIMILARITY = 0.8
 #: One edit in fewer words would exceed the similarity, so shorter lines match only exactly.
 MIN_FUZZY_WORDS = 5
+#: Shorter words are mostly common ones, which unrelated lines share. They count in lines with few others.
+LONG_WORD = 4
+MIN_LONG_WORDS = 6
 SPLIT = 4096
 PUNCTUATION = bytes(c for c in range(128) if not chr(c).isalnum() and not chr(c).isspace())
+KEYS = [f"key{k}" for k in range(TABLES)]
 
 
 def normalised(text: str) -> list[list[bytes]]:
@@ -58,159 +67,193 @@ def _signed(hashes: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return keys.view(np.int32), prints
 
 
-def _line_rows(places: list[int], texts: list[str | None]) -> pa.RecordBatch:
-    """Every line with a word; those too short for near matches have no keys."""
-    place, number, digests, words, hashes = [], [], [], [], []
-    for at, text in zip(places, texts):
-        for k, line in enumerate(normalised(text or "")):
-            if line:
-                place.append(at)
-                number.append(k)
-                digests.append(xxhash.xxh64_intdigest(b" ".join(line)))
-                words.append(len(line))
-                if len(line) >= MIN_FUZZY_WORDS:
-                    hashes.append(np.fromiter(map(xxhash.xxh64_intdigest, line), np.uint64, len(line)))
-    sizes = np.array(words, np.int64)
-    fuzzy = sizes >= MIN_FUZZY_WORDS
-    prints, keys = np.zeros(len(sizes), np.int64), [np.zeros((0, TABLES), np.int32)]
-    if hashes:
-        ends = np.cumsum(sizes[fuzzy])
-        cuts = np.flatnonzero(np.diff(ends // HASHED_WORDS)) + 1
-        bounds = [0, *cuts.tolist(), len(ends)]
-        found = [_signed(np.concatenate(hashes[a:b]), sizes[fuzzy][a:b]) for a, b in zip(bounds, bounds[1:])]
-        keys, prints[fuzzy] = [part[0] for part in found], np.concatenate([part[1] for part in found])
-    offsets = np.concatenate([[0], np.cumsum(fuzzy * TABLES)]).astype(np.int32)
-    columns = [pa.array(place, pa.int64()), pa.array(number, pa.int32()), pa.array(np.array(digests, np.uint64).view(np.int64))]
-    columns += [pa.array(prints), pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(keys).ravel()))]
-    return pa.RecordBatch.from_arrays(columns, ["place", "number", "line", "print", "keys"])
+def _lines_of(texts: DataFrame) -> DataFrame:
+    """``(place, number, line)``: every line with a word, named by the hash of its normalised words."""
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [
+                (place, number, xxhash.xxh64_intdigest(b" ".join(line)))
+                for place, text in zip(*(column.to_pylist() for column in batch.columns))
+                for number, line in enumerate(normalised(text or ""))
+                if line
+            ]
+            place, number, line = zip(*found) if found else ((), (), ())
+            columns = [pa.array(place, pa.int64()), pa.array(number, pa.int32()), pa.array(np.array(line, np.uint64).view(np.int64))]
+            yield pa.RecordBatch.from_arrays(columns, ["place", "number", "line"])
+
+    return texts.select("place", "text").mapInArrow(split, "place bigint, number int, line bigint")
+
+
+def _signed_lines(texts: DataFrame) -> DataFrame:
+    """``_lines_of`` with print and keys, each line once a text; lines too short for near matches are left out."""
+
+    def rows(places: list[int], texts: list[str | None]) -> pa.RecordBatch:
+        found, hashes = [], []
+        for place, text in zip(places, texts):
+            seen = set()
+            for number, line in enumerate(normalised(text or "")):
+                if len(line) >= MIN_FUZZY_WORDS and (digest := xxhash.xxh64_intdigest(b" ".join(line))) not in seen:
+                    seen.add(digest)
+                    long = [word for word in line if len(word) >= LONG_WORD]
+                    words = long if len(long) >= MIN_LONG_WORDS else line
+                    found.append((place, number, digest, len(words)))
+                    hashes.append(np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words)))
+        columns = zip(*found) if found else ((),) * 4
+        place, number, digests, sizes = (np.array(c, kind) for c, kind in zip(columns, ("i8", "i4", "u8", "i8")))
+        cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // HASHED_WORDS)) + 1
+        bounds = [0, *cuts.tolist(), len(found)] if found else [0]
+        signed = [_signed(np.concatenate(hashes[a:b]), sizes[a:b]) for a, b in zip(bounds, bounds[1:])]
+        keys = np.concatenate([np.zeros((0, TABLES), np.int32), *(part[0] for part in signed)])
+        prints = np.concatenate([np.zeros(0, np.int64), *(part[1] for part in signed)])
+        columns = [place, number, digests.view(np.int64), prints, *keys.T]
+        return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["place", "number", "line", "print", *KEYS])
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield rows(batch.column("place").to_pylist(), batch.column("text").to_pylist())
+
+    keys = ", ".join(f"{key} int" for key in KEYS)
+    return texts.select("place", "text").mapInArrow(split, f"place bigint, number int, line bigint, print bigint, {keys}")
 
 
 def _near(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return np.bitwise_count((a ^ b).view(np.uint64)) <= MAX_BITS
 
 
-def _with_partner(buckets: np.ndarray, prints: np.ndarray) -> np.ndarray:
-    """Which rows, sorted by bucket, have a near print in their bucket; in buckets of over SPLIT all are kept."""
-    found = np.zeros(len(buckets), bool)
-    edges = np.flatnonzero(np.concatenate([[True], buckets[1:] != buckets[:-1], [True]])) if len(buckets) else np.zeros(1, int)
-    sizes = np.diff(edges)
-    small = np.repeat(sizes <= 64, sizes)
-    for shift in range(1, 64):
-        first = np.flatnonzero((buckets[shift:] == buckets[:-shift]) & small[shift:])
-        if not len(first):
-            break
-        first = first[_near(prints[first], prints[first + shift])]
-        found[first] = found[first + shift] = True
-    for k in np.flatnonzero(sizes > 64):
-        start, end = edges[k], edges[k + 1]
-        found[start:end] = sizes[k] > SPLIT
-        for at in range(start, end if sizes[k] <= SPLIT else start, 256):
-            stop = min(at + 256, end)
-            found[at:stop] = _near(prints[at:stop, None], prints[None, start:end]).sum(axis=1) > 1
-    return found
-
-
-def _candidates(lines: DataFrame) -> DataFrame:
-    """``(bucket, line, print)`` for lines (line, print, keys) that may have a near partner in the bucket."""
-
-    def partnered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def print_links(prints: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Pairs of positions with near prints, enough of them to connect all that near prints connect."""
+    group = np.arange(len(prints))
+    for i in range(len(prints) - 1):
+        near = i + 1 + np.flatnonzero(_near(prints[i + 1 :], prints[i]) & (group[i + 1 :] != group[i]))
+        others = np.unique(group[near], return_index=True)[1]
+        yield from ((i, j) for j in near[others].tolist())
+        group[np.isin(group, group[near])] = group[i]
+
+
+def _clusters(lines: DataFrame) -> DataFrame:
+    """``(line, cluster)`` for lines (line, print, keys) with a near print in one of their buckets."""
+
+    def linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = None
         for batch in batches:
             held = pa.concat_batches([held, batch]) if held else batch
-            buckets = held.column("bucket").to_numpy()
-            whole = int(np.searchsorted(buckets, buckets[-1])) if len(buckets) else 0
-            yield kept(held.slice(0, whole))
-            held = held.slice(whole)
+            units = held.column("unit").to_numpy()
+            whole = int(np.searchsorted(units, units[-1])) if len(units) else 0
+            if whole:
+                yield links(held.slice(0, whole))
+                held = held.slice(whole)
         if held:
-            yield kept(held)
-
-    def kept(rows: pa.RecordBatch) -> pa.RecordBatch:
-        return rows.filter(pa.array(_with_partner(rows.column("bucket").to_numpy(), rows.column("print").to_numpy())))
-
-    placed = lines.select("line", "print", F.posexplode("keys").alias("table", "key"))
-    bucket = F.shiftleft(F.col("table").cast("bigint"), 33) + F.col("key")
-    dealt = placed.select(bucket.alias("bucket"), "line", "print").repartition("bucket").sortWithinPartitions("bucket")
-    return dealt.mapInArrow(partnered, "bucket bigint, line bigint, print bigint")
-
-
-def _texts_of(docs: DataFrame, lines: DataFrame) -> DataFrame:
-    """``(line, words)`` with the normalised words of the wanted ``lines`` (place, number, line)."""
-    wanted = lines.groupBy("place").agg(F.collect_list(F.struct("number", "line")).alias("wanted"))
+            yield links(held)
+
+    def links(rows: pa.RecordBatch) -> pa.RecordBatch:
+        units, line, prints = (column.to_numpy() for column in rows.columns)
+        edges = np.flatnonzero(np.concatenate([[True], units[1:] != units[:-1], [True]]))
+        pairs = [
+            (start + i, start + j)
+            for start, end in zip(edges[:-1][np.diff(edges) > 1].tolist(), edges[1:][np.diff(edges) > 1].tolist())
+            for i, j in print_links(prints[start:end])
+        ]
+        a, b = np.array(pairs, np.int64).reshape(-1, 2).T
+        return pa.RecordBatch.from_arrays([pa.array(line[a]), pa.array(line[b])], ["a", "b"])
+
+    buckets = F.array(*(F.shiftleft(F.lit(k).cast("bigint"), 33) + F.col(key) for k, key in enumerate(KEYS)))
+    units = dealt_by_bucket(lines.select("line", "print", F.explode(buckets).alias("bucket")), "line", SPLIT)
+    dealt = units.select("unit", "line", "print").repartition("unit").sortWithinPartitions("unit")
+    pairs = dealt.mapInArrow(linked, "a bigint, b bigint")
+    return connected_components(pairs).select(F.col("node").alias("line"), F.col("root").alias("cluster"))
+
+
+def _with_words(texts: DataFrame, lines: DataFrame) -> DataFrame:
+    """``lines`` (place, number, line, print, unit) with their normalised ``words`` in place of where they stand."""
+    wanted = lines.groupBy("place").agg(F.collect_list(F.struct("number", "line", "print", "unit")).alias("wanted"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
             for text, wanted in zip(batch.column("text").to_pylist(), batch.column("wanted").to_pylist()):
-                found = normalised(text)
-                rows += [(w["line"], b" ".join(found[w["number"]])) for w in wanted]
-            line, words = zip(*rows) if rows else ((), ())
-            yield pa.RecordBatch.from_arrays([pa.array(line, pa.int64()), pa.array(words, pa.binary())], ["line", "words"])
+                found = normalised(zstandard.decompress(text).decode())
+                rows += [(w["unit"], w["line"], w["print"], b" ".join(found[w["number"]])) for w in wanted]
+            columns = zip(*rows) if rows else ((),) * 4
+            kinds = [pa.int64()] * 3 + [pa.binary()]
+            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], ["unit", "line", "print", "words"])
 
-    return docs.join(wanted, "place").select("text", "wanted").mapInArrow(cut, "line bigint, words binary")
+    packed = texts.select("place", squeezed(F.col("text")).alias("text"))
+    joined = packed.join(wanted, "place").select("text", "wanted")
+    return joined.mapInArrow(cut, "unit bigint, line bigint, print bigint, words binary")
 
 
-def _verified(candidates: DataFrame, texts: DataFrame) -> DataFrame:
-    """Links ``(a, b)`` between lines that are similar enough, enough of them to connect all such lines."""
+def _similar(a: list[bytes], b: list[bytes]) -> bool:
+    longest = max(len(a), len(b))
+    limit = int((1 - MIN_SIMILARITY) * longest + 1e-9)
+    if (Counter(a) & Counter(b)).total() < longest - limit:
+        return False
+    return edits_within(a, b, limit) is not None
+
+
+def _verified(lines: DataFrame) -> DataFrame:
+    """Links ``(a, b)`` between lines (unit, line, print, words) of a unit that are similar enough, enough of them to connect all such lines."""
 
     def linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         unit, rows = None, []
         for batch in batches:
-            for key, line, fingerprint, words in zip(*(column.to_pylist() for column in batch.columns)):
+            for key, *row in zip(*(column.to_pylist() for column in batch.columns)):
                 if key != unit:
                     yield from links(rows)
                     unit, rows = key, []
-                rows.append((line, fingerprint, words))
+                rows.append(row)
         yield from links(rows)
 
-    def links(rows: list[tuple]) -> Iterator[pa.RecordBatch]:
-        n = len(rows)
-        prints, group, found = np.array([r[1] for r in rows], np.int64), np.arange(n), []
-        for i in range(n - 1):
+    def links(rows: list[list]) -> Iterator[pa.RecordBatch]:
+        prints, group, found = np.array([row[1] for row in rows], np.int64), np.arange(len(rows)), []
+        words = [row[2].split() for row in rows]
+        for i in range(len(rows) - 1):
             near = np.flatnonzero(_near(prints[i + 1 :], prints[i]) & (group[i + 1 :] != group[i])) + i + 1
             for j in near.tolist():
-                if group[i] != group[j]:
-                    a, b = rows[i][2].split(), rows[j][2].split()
-                    if edits_within(a, b, int((1 - MIN_SIMILARITY) * max(len(a), len(b)) + 1e-9)) is not None:
-                        group[group == group[j]] = group[i]
-                        found.append((rows[i][0], rows[j][0]))
+                if group[i] != group[j] and _similar(words[i], words[j]):
+                    group[group == group[j]] = group[i]
+                    found.append((rows[i][0], rows[j][0]))
         if found:
             yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*found)], ["a", "b"])
 
-    rows = dealt_by_bucket(candidates, "line", SPLIT).join(texts, "line").select("unit", "line", "print", "words")
-    return rows.repartition("unit").sortWithinPartitions("unit").mapInArrow(linked, "a bigint, b bigint")
+    return lines.repartition("unit").sortWithinPartitions("unit").mapInArrow(linked, "a bigint, b bigint")
 
 
-def without_repeats(docs: DataFrame) -> DataFrame:
-    """``docs`` with repeated lines cut from ``text``, and a column ``removed_lines`` of their numbers (from 0).
+def near_lines(texts: DataFrame) -> DataFrame:
+    """``(line, root)`` for each distinct line of ``texts`` (place, text) that is similar to another.
 
-    The first occurrence in the table's order stays. Lines without a word stay, and so do
-    null and empty texts. Rows are told apart by their place in the table, so
-    ids may be null or repeated; a repeated row loses its lines to the first.
+    Lines are named as in ``_lines_of``; ``root`` is the same for all lines that links between similar ones connect.
     """
-    placed = docs.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("place"))
-    texts = placed.select("place", F.col("row.text").alias("text"))
+    spark, folder = texts.sparkSession, run_dir(texts.sparkSession, "lines")
+    once = [F.min("place").alias("place"), F.min_by("number", "place").alias("number")]
+    once += [F.max(name).alias(name) for name in ("print", *KEYS)]
+    _signed_lines(texts).groupBy("line").agg(*once).write.parquet(folder)
+    distinct = spark.read.parquet(folder)
+    clustered = distinct.drop(*KEYS).join(_clusters(distinct), "line").withColumnRenamed("cluster", "bucket")
+    groups = connected_components(_verified(_with_words(texts, dealt_by_bucket(clustered, "line", SPLIT))))
+    return groups.select(F.col("node").alias("line"), "root")
 
-    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield _line_rows(batch.column("place").to_pylist(), batch.column("text").to_pylist())
-
-    rows = "place bigint, number int, line bigint, print bigint, keys array<int>"
-    lines = texts.mapInArrow(split, rows).checkpoint()
-    first = F.min(F.struct("place", "number", "print", "keys")).alias("first")
-    distinct = lines.groupBy("line").agg(first).select("line", "first.*").checkpoint()
-    candidates = _candidates(distinct.select("line", "print", "keys")).checkpoint()
-    wanted = distinct.join(candidates.select("line").distinct(), "line", "left_semi").select("place", "number", "line")
-    groups = connected_components(_verified(candidates, _texts_of(texts, wanted)))
-
-    rooted = distinct.join(groups, distinct["line"] == groups["node"], "left").select("line", F.struct("place", "number").alias("first"), F.coalesce("root", "line").alias("root"))
-    kept = rooted.groupBy("root").agg(F.min("first").alias("kept"))
-    named = rooted.join(kept, "root").select("line", "kept")
-    later = lines.select("place", "number", "line").join(named, "line").where(F.struct("place", "number") != F.col("kept"))
+
+def without_repeats(docs: DataFrame, place: Column | None = None) -> DataFrame:
+    """``docs`` with repeated lines cut from ``text``, and a column ``removed_lines`` of their numbers (from 0).
+
+    The first occurrence stays, by ``place`` (see ``places.placed``) and line. Lines without a word stay, and so do
+    null and empty texts. Ids may be null or repeated; a repeated row loses its lines to the first. An empty table stays empty.
+    """
+    rows = placed(docs, place)
+    texts = rows.select("place", F.col("row.text").alias("text"))
+    folder = run_dir(docs.sparkSession, "lines")
+    named = _lines_of(texts).join(near_lines(texts), "line", "left")
+    named.select("place", "number", F.coalesce("root", "line").alias("root")).write.parquet(folder)
+    lines = docs.sparkSession.read.parquet(folder)
+    kept = lines.groupBy("root").agg(F.min(F.struct("place", "number")).alias("kept"), F.count("*").alias("lines")).where("lines > 1")
+    later = lines.join(kept, "root").where(F.struct("place", "number") != F.col("kept"))
     removed = later.groupBy("place").agg(F.collect_list("number").alias("removed"))
 
     def cut(texts: pa.Array, removed: pa.Array) -> pa.Array:
         out = []
         for text, numbers in zip(texts.to_pylist(), removed.to_pylist()):
+            text = None if text is None else zstandard.decompress(text).decode()
             if numbers:
                 gone = set(numbers)
                 text = "\n".join(line for k, line in enumerate(text.split("\n")) if k not in gone)
@@ -218,20 +261,23 @@ def without_repeats(docs: DataFrame) -> DataFrame:
         return pa.array(out, pa.string())
 
     cut.__annotations__ = {"texts": pa.Array, "removed": pa.Array, "return": pa.Array}
-    joined = placed.join(removed, "place", "left")
-    text = F.arrow_udf(cut, "string")("row.text", "removed").alias("text")
+    others = [F.col("row").getField(name).alias(name) for name in docs.columns if name != "text"]
+    packed = rows.select("place", F.struct(*others).alias("row"), F.when(F.col("row.text").isNotNull(), squeezed(F.col("row.text"))).alias("text"))
+    joined = packed.join(removed, "place", "left")
+    text = F.arrow_udf(cut, "string")("text", "removed").alias("text")
     columns = [text if name == "text" else F.col("row").getField(name).alias(name) for name in docs.columns]
     return joined.select(*columns, F.coalesce("removed", F.array().cast("array<int>")).alias("removed_lines"))
 
 
-def keep_first_lines(docs: DataFrame) -> DataFrame:
+def keep_first_lines(docs: DataFrame, place: Column | None = None) -> DataFrame:
     """``docs`` without repeated lines, columns unchanged; documents that lose every word go."""
-    cut = without_repeats(docs)
+    cut = without_repeats(docs, place)
     left = (F.size("removed_lines") == 0) | F.col("text").rlike(r"\S")
     return cut.where(left).select(*docs.columns)
 
 
 def document_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's text without repeated lines, and how many lines it lost."""
-    cut = without_repeats(spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", "text"))
+    docs = spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", "text")
+    cut = without_repeats(docs, stored_place())
     return cut.select("doc_id", "text", F.size("removed_lines").cast("long").alias("n_removed"))
