@@ -155,8 +155,9 @@ def test_lines_with_up_to_a_fifth_of_the_words_changed_go(spark):
 
 
 def test_links_between_prints_connect_all_that_are_near():
-    far = (1 << 40) - 1
-    assert list(lines.print_links(np.array([7, far, 7, 5, far + (1 << 50)]))) == [(0, 2), (0, 3), (1, 4)]
+    prints, far = [7, 7, 5], (1 << 40) - 1
+    links = lines.print_links(np.array([*prints, far, far + (1 << 50), 7]), np.array([10, 9, 8, 10, 10, 30]))
+    assert list(links) == [(0, 1), (0, 2), (3, 4)]
 
 
 def test_main_text_leaves_menus_and_adverts_out():

@@ -5,18 +5,28 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from viewpulse.session import run_dir
+
+#: One in so many members is counted to find the large buckets.
+SAMPLED = 64
+
 
 def dealt_by_bucket(placed: DataFrame, member: str, size: int) -> DataFrame:
     """``placed`` with a column ``unit`` in place of ``bucket``; any two members of a bucket share a unit.
 
-    A bucket of at most ``size`` rows is one unit. A larger one is split into
-    parts by its members' hash, and each pair of parts is a unit.
+    A bucket of at most about ``size`` rows is one unit. A larger one is split into
+    parts by its members' hash, and each pair of parts is a unit. Sizes are estimated from
+    a sample of the members, so that not all rows have to be counted; an estimate changes how rows are dealt,
+    never which of them meet. The few large buckets are written, so that Spark knows their size when it joins them.
     """
-    large = placed.groupBy("bucket").count().where(F.col("count") > size)
-    large = large.select("bucket", F.ceil(F.col("count") / size).cast("int").alias("parts"))
+    spark, folder = placed.sparkSession, run_dir(placed.sparkSession, "buckets")
+    sample = placed.where(F.pmod(F.xxhash64(member, F.lit(2)), F.lit(SAMPLED)) == 0)
+    large = sample.groupBy("bucket").agg((F.count("*") * SAMPLED).alias("count")).where(F.col("count") > size)
+    large.select("bucket", F.ceil(F.col("count") / size).cast("int").alias("parts")).write.parquet(folder)
     pairs = F.transform(
         F.sequence(F.lit(0), F.col("parts") - 1), lambda k: F.xxhash64("bucket", F.least(k, "part"), F.greatest(k, "part"))
     )
-    dealt = placed.join(large, "bucket", "left").withColumn("part", F.pmod(F.xxhash64(member, F.lit(1)), "parts").cast("int"))
+    dealt = placed.join(spark.read.parquet(folder), "bucket", "left")
+    dealt = dealt.withColumn("part", F.pmod(F.xxhash64(member, F.lit(1)), "parts").cast("int"))
     columns = [name for name in placed.columns if name != "bucket"]
     return dealt.select(*columns, F.explode(F.coalesce(pairs, F.array("bucket"))).alias("unit"))

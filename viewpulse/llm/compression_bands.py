@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections import Counter
 from functools import cache
+from itertools import groupby
 
 import pyarrow as pa
 import zstandard
@@ -29,6 +30,8 @@ CHUNK_BYTES = 4096
 CHUNK_BAND = (0.20, 0.75)
 #: Share of chunks that may lie outside CHUNK_BAND.
 MAX_ODD_CHUNKS = 0.5
+#: So many odd chunks in a row are a block of noise or repetition, however long the rest is.
+MAX_ODD_ROW = 3
 MIN_WORDS = 10
 MAX_REPEATED_PERCENT = 20
 WINDOW_WORDS = 5
@@ -83,8 +86,9 @@ def _measure(text: bytes) -> dict:
     ratio = len(_compressor().compress(text)) / len(text) if text else 0.0
     chunks = [text[at : at + CHUNK_BYTES] for at in range(0, len(text) - CHUNK_BYTES + 1, CHUNK_BYTES)]
     low, high = CHUNK_BAND
-    odd = sum(not low <= len(_compressor().compress(chunk)) / CHUNK_BYTES <= high for chunk in chunks)
-    share = odd / len(chunks) if chunks else 0.0
+    odd = [not low <= len(_compressor().compress(chunk)) / CHUNK_BYTES <= high for chunk in chunks]
+    share = sum(odd) / len(chunks) if chunks else 0.0
+    longest = max((len(list(row)) for is_odd, row in groupby(odd) if is_odd), default=0)
     low, high = next((low, high) for below, low, high in BANDS if len(text) < below)
     plain = b"".join(words)
     return {
@@ -94,7 +98,7 @@ def _measure(text: bytes) -> dict:
         "n_dup_lines": len(lines) - len(set(lines)),
         "n_repeat_words": repeated,
         "base_failed": failed,
-        "kept": not failed and low <= ratio <= high and share <= MAX_ODD_CHUNKS,
+        "kept": not failed and low <= ratio <= high and share <= MAX_ODD_CHUNKS and longest <= MAX_ODD_ROW,
         "ratio": ratio,
         "odd_chunks": share,
     }

@@ -17,9 +17,10 @@ from zlib import crc32
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from viewpulse.llm.places import placed, stored_place
 from viewpulse.llm.shared_windows import squeezed
 from viewpulse.session import run_dir
 
@@ -34,8 +35,8 @@ RATE = 0.1
 SMOOTHING = 0.1
 #: No word holds a space.
 END = b" "
-#: Documents scored together, with the counts of their words.
-CHUNK_DOCS = 4096
+#: 2^12 neighbouring documents are scored together, with the counts of their words.
+CHUNK_BITS = 12
 GATHERED_WORDS = 200_000
 
 
@@ -168,7 +169,7 @@ def _trained(docs: DataFrame, frequent: tuple[bytes, ...], shares: np.ndarray) -
     return Model(*(part.reshape(shape) for part, shape in zip(parts, shapes)))
 
 
-def score_documents(docs: DataFrame, held_out: str, folder: str) -> DataFrame:
+def score_documents(docs: DataFrame, held_out: str, folder: str, place: Column | None = None) -> DataFrame:
     """Log10 probabilities of every text of ``docs``, learned from rows where the column ``held_out`` is false.
 
     Returns ``doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score``; a null text
@@ -176,9 +177,8 @@ def score_documents(docs: DataFrame, held_out: str, folder: str) -> DataFrame:
     counts cover all training texts and are written below ``folder``.
     """
     spark = docs.sparkSession
-    place = F.monotonically_increasing_id()
-    chunk = F.shiftright(place, 33) * (1 << 22) + F.floor(place.bitwiseAND((1 << 33) - 1) / CHUNK_DOCS)
-    rows = docs.select("doc_id", "text", F.coalesce(F.col(held_out), F.lit(False)).alias("held_out"), chunk.alias("chunk"))
+    given = docs.select("doc_id", "text", F.coalesce(F.col(held_out), F.lit(False)).alias("held_out"))
+    rows = placed(given, place).select("row.*", F.shiftright("place", CHUNK_BITS).alias("chunk"))
     words = rows.select("chunk", "text", "held_out").mapInArrow(_word_counts, "chunk bigint, word binary, count bigint")
     words.write.parquet(f"{folder}/chunk_words")
     words = spark.read.parquet(f"{folder}/chunk_words")
@@ -240,4 +240,4 @@ def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's score; a tenth of them, by a hash of the id, is held out from training."""
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", "text")
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 10 == 0
-    return score_documents(docs.withColumn("held_out", held_out), "held_out", run_dir(spark, "language-model"))
+    return score_documents(docs.withColumn("held_out", held_out), "held_out", run_dir(spark, "language-model"), stored_place())

@@ -4,7 +4,7 @@ Items and documents are compared as words in lower case without ASCII
 punctuation. A random walk over a window of words repeats or passes each word
 by a random bit, and turns edits into differing positions (the CGK embedding).
 Tables of a few sampled positions each then find windows that may match an item;
-as many tables are used as the target recall needs. An exact edit distance
+as many walks are used as the target recall needs. An exact edit distance
 decides.
 """
 
@@ -16,22 +16,25 @@ from math import log
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewpulse.llm.edits import edits_within
 from viewpulse.llm.lines import PUNCTUATION
+from viewpulse.llm.places import placed
 
 #: Edits allowed as a share of an item's words.
 MAX_EDITS = 0.1
-TARGET_RECALL = 0.93
+TARGET_RECALL = 0.97
 SAMPLED = 3
-#: Shorter items are common phrases, which prove no leak.
-MIN_ITEM_WORDS = 8
+#: Tables of sampled positions for each walk.
+TABLES = 8
+#: Shorter items are found only as they stand: one edit would exceed the limit.
+MIN_EDITED_WORDS = int(1 / MAX_EDITS)
 #: Items held in a task at a time; each further block is another pass over the documents.
 BLOCK_ITEMS = 20_000
-#: Items of each length class that edits are simulated on to choose the number of tables.
-SIMULATED = 50
+#: Items of each length class that edits are simulated on to choose the number of walks.
+SIMULATED = 200
 GATHERED_WORDS = 400_000
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -41,67 +44,99 @@ def words_of(text: str | None) -> list[bytes]:
 
 
 class LengthClass:
-    """Sampled positions and tables for items of about the same length."""
+    """Random walks, and sampled positions of each, for items of about the same length.
+
+    An edit can throw one walk off for good, so walks are added until edited items are found as often as wanted.
+    """
 
     def __init__(self, items: list[tuple[int, np.ndarray]], rng: np.random.Generator):
         self.shortest = min(len(ids) for _, ids in items)
         self.edits = int(MAX_EDITS * max(len(ids) for _, ids in items))
-        steps = int(1.6 * self.shortest)
-        self.turns = rng.integers(1, 1 << 63, steps, np.uint64) * np.uint64(2) + np.uint64(1)
-        tables = self._tables(items[:SIMULATED], rng)
-        self.positions = np.sort(np.array([rng.choice(steps, SAMPLED, replace=False) for _ in range(tables)]), axis=1)
+        self.steps = int(1.6 * self.shortest)
+        self.walks = self._walks([ids for _, ids in items[:SIMULATED]], rng)
         self.found = defaultdict(set)
         for item, ids in items:
-            for key in self.keys(np.append(ids, np.zeros(steps, ids.dtype)), np.zeros(1, np.int64))[:, 0].tolist():
+            for key in self.keys(self._padded(ids), np.zeros(1, np.int64))[:, 0].tolist():
                 self.found[key].add(item)
         self.known = np.array(sorted(self.found), np.uint64)
 
-    def walk(self, ids: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    def _padded(self, ids: np.ndarray) -> np.ndarray:
+        return np.append(ids, np.zeros(self.steps, np.uint64))
+
+    def walk(self, turns: np.ndarray, ids: np.ndarray, starts: np.ndarray) -> np.ndarray:
         """The embedding of the windows that begin at ``starts``: one row of words per step."""
-        at, out = starts.copy(), np.empty((len(self.turns), len(starts)), np.uint64)
-        for step, turn in enumerate(self.turns):
+        at, out = starts.copy(), np.empty((len(turns), len(starts)), np.uint64)
+        for step, turn in enumerate(turns):
             word = out[step] = ids[at]
             at += ((word + np.uint64(1)) * turn >> np.uint64(63)).astype(np.int64)
         return out
 
     def keys(self, ids: np.ndarray, starts: np.ndarray) -> np.ndarray:
-        """One row per table with each window's key."""
-        walked, keys = self.walk(ids, starts), np.empty((len(self.positions), len(starts)), np.uint64)
-        for table, positions in enumerate(self.positions):
-            key = np.full(len(starts), table + 1, np.uint64)
-            for position in positions:
-                key = (key ^ walked[position]) * MIX
-                key ^= key >> np.uint64(29)
-            keys[table] = key
+        """One row per walk and table with each window's key."""
+        keys = np.empty((len(self.walks) * TABLES, len(starts)), np.uint64)
+        for k, (turns, tables) in enumerate(self.walks):
+            walked = self.walk(turns, ids, starts)
+            for table, positions in enumerate(tables, k * TABLES):
+                key = np.full(len(starts), table + 1, np.uint64)
+                for position in positions:
+                    key = (key ^ walked[position]) * MIX
+                    key ^= key >> np.uint64(29)
+                keys[table] = key
         return keys
 
-    def _tables(self, items: list[tuple[int, np.ndarray]], rng: np.random.Generator) -> int:
-        hits = []
-        for _, ids in items:
-            edited, pad = list(ids), np.zeros(len(self.turns), ids.dtype)
+    def _walks(self, items: list[np.ndarray], rng: np.random.Generator) -> list[tuple[np.ndarray, np.ndarray]]:
+        """Turns and tables of as many walks as the target recall needs, tried on items with as many edits as allowed."""
+        edited = []
+        for ids in items:
+            words = list(ids)
             for _ in range(int(MAX_EDITS * len(ids))):
-                at, kind = rng.integers(len(edited)), rng.integers(3)
-                edited[at : at + (kind != 0)] = [] if kind == 2 else [0]
-            start = np.zeros(1, np.int64)
-            same = self.walk(np.append(ids, pad), start) == self.walk(np.append(np.array(edited, ids.dtype), pad), start)
-            hits.append(max(same.mean(), 1 / 3) ** SAMPLED)
-        missed, tables = np.ones(len(hits)), 0
+                at, kind = rng.integers(len(words)), rng.integers(3)
+                words[at : at + (kind != 0)] = [] if kind == 2 else [0]
+            edited.append(np.array(words, np.uint64))
+        walks, missed, start = [], np.ones(len(items), bool), np.zeros(1, np.int64)
         while missed.mean() > 1 - TARGET_RECALL:
-            missed, tables = missed * (1 - np.array(hits)), tables + 1
-        return tables
+            turns = rng.integers(1, 1 << 63, self.steps, np.uint64) * np.uint64(2) + np.uint64(1)
+            tables = np.array([rng.choice(self.steps, SAMPLED, replace=False) for _ in range(TABLES)])
+            walks.append((turns, tables))
+            for k in np.flatnonzero(missed):
+                same = self.walk(turns, self._padded(items[k]), start) == self.walk(turns, self._padded(edited[k]), start)
+                missed[k] = not same[tables, 0].all(axis=1).any()
+        return walks
+
+
+class ExactClass:
+    """Items of the same few words, which are looked up whole."""
+
+    edits = 0
+
+    def __init__(self, items: list[tuple[int, np.ndarray]]):
+        self.shortest = len(items[0][1])
+        self.found = defaultdict(set)
+        for item, ids in items:
+            self.found[int(self.keys(ids, np.zeros(1, np.int64))[0, 0])].add(item)
+        self.known = np.array(sorted(self.found), np.uint64)
+
+    def keys(self, ids: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        key = np.zeros(len(starts), np.uint64)
+        for k in range(self.shortest):
+            key = (key ^ ids[starts + k]) * MIX
+            key ^= key >> np.uint64(29)
+        return key[None]
 
 
 class Matcher:
     """Finds a block of items in documents."""
 
     def __init__(self, items: list[tuple[int, str]]):
-        self.items = [(item, words) for item, text in items if len(words := words_of(text)) >= MIN_ITEM_WORDS]
+        self.items = [(item, words) for item, text in items if (words := words_of(text))]
         self.ids = {word: k for k, word in enumerate(sorted({w for _, words in self.items for w in words}), 1)}
-        classes = defaultdict(list)
+        classes, short = defaultdict(list), defaultdict(list)
         for at, (_, words) in enumerate(self.items):
-            classes[int(log(len(words)) / log(1.15))].append((at, np.array([self.ids[w] for w in words], np.uint64)))
+            ids = np.array([self.ids[w] for w in words], np.uint64)
+            sized = short[len(words)] if len(words) < MIN_EDITED_WORDS else classes[int(log(len(words)) / log(1.15))]
+            sized.append((at, ids))
         rng = np.random.default_rng(7)
-        self.classes = [LengthClass(classes[size], rng) for size in sorted(classes)]
+        self.classes = [LengthClass(classes[size], rng) for size in sorted(classes)] + [ExactClass(items) for items in short.values()]
         self.longest = max((len(words) for _, words in self.items), default=0)
 
     def find(self, docs: list[list[bytes]]) -> Iterator[tuple[int, int, int, int]]:
@@ -172,11 +207,11 @@ def _block_leaks(docs: DataFrame, items: list[tuple[int, str]]) -> DataFrame:
     return columns.mapInArrow(matched, "doc_id bigint, item_id bigint, first_word bigint, edits bigint")
 
 
-def without_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that hold no item, columns unchanged; rows are told apart by their place in the table."""
-    placed = docs.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("place"))
-    leaks = find_leaks(placed.select(F.col("place").alias("doc_id"), F.col("row.text").alias("text")), benchmark)
-    return placed.join(leaks.select(F.col("doc_id").alias("place")).distinct(), "place", "left_anti").select("row.*")
+def without_leaks(docs: DataFrame, benchmark: DataFrame, place: Column | None = None) -> DataFrame:
+    """The rows of ``docs`` that hold no item, columns unchanged; ``place`` tells them apart (see ``places.placed``)."""
+    rows = placed(docs, place)
+    leaks = find_leaks(rows.select(F.col("place").alias("doc_id"), F.col("row.text").alias("text")), benchmark)
+    return rows.join(leaks.select(F.col("doc_id").alias("place")).distinct(), "place", "left_anti").select("row.*")
 
 
 def document_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -26,7 +26,7 @@ from viewpulse.llm.shared_windows import squeezed
 from viewpulse.session import run_dir
 
 #: Lines at the lowest similarity differ in 11 of the 64 bits on average, unrelated ones in about 32.
-MAX_BITS = 19
+MAX_BITS = 18
 TABLES = 12
 SHARED = 3
 MULTIPLIERS = np.random.default_rng(11).integers(1, 1 << 31, 64, np.uint32) * np.uint32(2) + np.uint32(1)
@@ -36,9 +36,10 @@ HASHED_WORDS = 16_384
 MIN_SIMILARITY = 0.8
 #: One edit in fewer words would exceed the similarity, so shorter lines match only exactly.
 MIN_FUZZY_WORDS = 5
-#: Shorter words are mostly common ones, which unrelated lines share. They count in lines with few others.
+#: Shorter words are mostly common ones, which unrelated lines share.
 LONG_WORD = 4
-MIN_LONG_WORDS = 6
+#: Lines with fewer long words are judged by so many of their longest ones.
+MIN_JUDGED = 6
 SPLIT = 4096
 PUNCTUATION = bytes(c for c in range(128) if not chr(c).isalnum() and not chr(c).isspace())
 KEYS = [f"key{k}" for k in range(TABLES)]
@@ -86,7 +87,7 @@ def _lines_of(texts: DataFrame) -> DataFrame:
 
 
 def _signed_lines(texts: DataFrame) -> DataFrame:
-    """``_lines_of`` with print and keys, each line once a text; lines too short for near matches are left out."""
+    """``_lines_of`` with number of words, print and keys, each line once a text; lines too short for near matches are left out."""
 
     def rows(places: list[int], texts: list[str | None]) -> pa.RecordBatch:
         found, hashes = [], []
@@ -96,43 +97,45 @@ def _signed_lines(texts: DataFrame) -> DataFrame:
                 if len(line) >= MIN_FUZZY_WORDS and (digest := xxhash.xxh64_intdigest(b" ".join(line))) not in seen:
                     seen.add(digest)
                     long = [word for word in line if len(word) >= LONG_WORD]
-                    words = long if len(long) >= MIN_LONG_WORDS else line
-                    found.append((place, number, digest, len(words)))
+                    words = long if len(long) >= MIN_JUDGED else sorted(line, key=len, reverse=True)[:MIN_JUDGED]
+                    found.append((place, number, digest, len(line), len(words)))
                     hashes.append(np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words)))
-        columns = zip(*found) if found else ((),) * 4
-        place, number, digests, sizes = (np.array(c, kind) for c, kind in zip(columns, ("i8", "i4", "u8", "i8")))
-        cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // HASHED_WORDS)) + 1
+        columns = zip(*found) if found else ((),) * 5
+        place, number, digests, size, judged = (np.array(c, kind) for c, kind in zip(columns, ("i8", "i4", "u8", "i4", "i8")))
+        cuts = np.flatnonzero(np.diff(np.cumsum(judged) // HASHED_WORDS)) + 1
         bounds = [0, *cuts.tolist(), len(found)] if found else [0]
-        signed = [_signed(np.concatenate(hashes[a:b]), sizes[a:b]) for a, b in zip(bounds, bounds[1:])]
+        signed = [_signed(np.concatenate(hashes[a:b]), judged[a:b]) for a, b in zip(bounds, bounds[1:])]
         keys = np.concatenate([np.zeros((0, TABLES), np.int32), *(part[0] for part in signed)])
         prints = np.concatenate([np.zeros(0, np.int64), *(part[1] for part in signed)])
-        columns = [place, number, digests.view(np.int64), prints, *keys.T]
-        return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["place", "number", "line", "print", *KEYS])
+        columns = [place, number, digests.view(np.int64), size, prints, *keys.T]
+        return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["place", "number", "line", "size", "print", *KEYS])
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield rows(batch.column("place").to_pylist(), batch.column("text").to_pylist())
 
     keys = ", ".join(f"{key} int" for key in KEYS)
-    return texts.select("place", "text").mapInArrow(split, f"place bigint, number int, line bigint, print bigint, {keys}")
+    return texts.select("place", "text").mapInArrow(split, f"place bigint, number int, line bigint, size int, print bigint, {keys}")
 
 
-def _near(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    return np.bitwise_count((a ^ b).view(np.uint64)) <= MAX_BITS
+def _near(prints: np.ndarray, sizes: np.ndarray, i: int) -> np.ndarray:
+    """Which lines after the i-th may be similar to it, by their prints and numbers of words."""
+    shorter, longer = np.minimum(sizes[i + 1 :], sizes[i]), np.maximum(sizes[i + 1 :], sizes[i])
+    return (np.bitwise_count((prints[i + 1 :] ^ prints[i]).view(np.uint64)) <= MAX_BITS) & (shorter >= MIN_SIMILARITY * longer - 1e-9)
 
 
-def print_links(prints: np.ndarray) -> Iterator[tuple[int, int]]:
-    """Pairs of positions with near prints, enough of them to connect all that near prints connect."""
+def print_links(prints: np.ndarray, sizes: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Pairs of positions of lines that may be similar, enough of them to connect all that such pairs connect."""
     group = np.arange(len(prints))
     for i in range(len(prints) - 1):
-        near = i + 1 + np.flatnonzero(_near(prints[i + 1 :], prints[i]) & (group[i + 1 :] != group[i]))
+        near = i + 1 + np.flatnonzero(_near(prints, sizes, i) & (group[i + 1 :] != group[i]))
         others = np.unique(group[near], return_index=True)[1]
         yield from ((i, j) for j in near[others].tolist())
         group[np.isin(group, group[near])] = group[i]
 
 
 def _clusters(lines: DataFrame) -> DataFrame:
-    """``(line, cluster)`` for lines (line, print, keys) with a near print in one of their buckets."""
+    """``(line, cluster)`` for lines (line, size, print, keys) with one that may be similar in one of their buckets."""
 
     def linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = None
@@ -147,19 +150,19 @@ def _clusters(lines: DataFrame) -> DataFrame:
             yield links(held)
 
     def links(rows: pa.RecordBatch) -> pa.RecordBatch:
-        units, line, prints = (column.to_numpy() for column in rows.columns)
+        units, line, sizes, prints = (column.to_numpy() for column in rows.columns)
         edges = np.flatnonzero(np.concatenate([[True], units[1:] != units[:-1], [True]]))
         pairs = [
             (start + i, start + j)
             for start, end in zip(edges[:-1][np.diff(edges) > 1].tolist(), edges[1:][np.diff(edges) > 1].tolist())
-            for i, j in print_links(prints[start:end])
+            for i, j in print_links(prints[start:end], sizes[start:end])
         ]
         a, b = np.array(pairs, np.int64).reshape(-1, 2).T
         return pa.RecordBatch.from_arrays([pa.array(line[a]), pa.array(line[b])], ["a", "b"])
 
     buckets = F.array(*(F.shiftleft(F.lit(k).cast("bigint"), 33) + F.col(key) for k, key in enumerate(KEYS)))
-    units = dealt_by_bucket(lines.select("line", "print", F.explode(buckets).alias("bucket")), "line", SPLIT)
-    dealt = units.select("unit", "line", "print").repartition("unit").sortWithinPartitions("unit")
+    units = dealt_by_bucket(lines.select("line", "size", "print", F.explode(buckets).alias("bucket")), "line", SPLIT)
+    dealt = units.select("unit", "line", "size", "print").repartition("unit").sortWithinPartitions("unit")
     pairs = dealt.mapInArrow(linked, "a bigint, b bigint")
     return connected_components(pairs).select(F.col("node").alias("line"), F.col("root").alias("cluster"))
 
@@ -207,8 +210,9 @@ def _verified(lines: DataFrame) -> DataFrame:
     def links(rows: list[list]) -> Iterator[pa.RecordBatch]:
         prints, group, found = np.array([row[1] for row in rows], np.int64), np.arange(len(rows)), []
         words = [row[2].split() for row in rows]
+        sizes = np.array([len(line) for line in words])
         for i in range(len(rows) - 1):
-            near = np.flatnonzero(_near(prints[i + 1 :], prints[i]) & (group[i + 1 :] != group[i])) + i + 1
+            near = i + 1 + np.flatnonzero(_near(prints, sizes, i) & (group[i + 1 :] != group[i]))
             for j in near.tolist():
                 if group[i] != group[j] and _similar(words[i], words[j]):
                     group[group == group[j]] = group[i]
@@ -226,10 +230,10 @@ def near_lines(texts: DataFrame) -> DataFrame:
     """
     spark, folder = texts.sparkSession, run_dir(texts.sparkSession, "lines")
     once = [F.min("place").alias("place"), F.min_by("number", "place").alias("number")]
-    once += [F.max(name).alias(name) for name in ("print", *KEYS)]
+    once += [F.max(name).alias(name) for name in ("size", "print", *KEYS)]
     _signed_lines(texts).groupBy("line").agg(*once).write.parquet(folder)
     distinct = spark.read.parquet(folder)
-    clustered = distinct.drop(*KEYS).join(_clusters(distinct), "line").withColumnRenamed("cluster", "bucket")
+    clustered = distinct.drop("size", *KEYS).join(_clusters(distinct), "line").withColumnRenamed("cluster", "bucket")
     groups = connected_components(_verified(_with_words(texts, dealt_by_bucket(clustered, "line", SPLIT))))
     return groups.select(F.col("node").alias("line"), "root")
 

@@ -16,9 +16,10 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 import zstandard
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from viewpulse.llm.places import placed, stored_place
 from viewpulse.llm.shared_windows import RUNS, covered, listed, repeated_spans, runs_of, squeezed, stretch_names
 
 WINDOW = 13
@@ -155,18 +156,18 @@ def _repeats(rows: list[dict]) -> list[np.ndarray]:
     return np.split(lowest[window] < rank, np.cumsum(counts)[:-1])
 
 
-def without_earlier_passages(docs: DataFrame) -> DataFrame:
+def without_earlier_passages(docs: DataFrame, place: Column | None = None) -> DataFrame:
     """``doc_id``, ``n_words``, ``n_removed`` and the remaining words ``kept``, joined by one space, for every row of ``docs``.
 
     Each word goes that is covered by a window of WINDOW words which also starts in a document
     with a smaller id. Words are runs of characters other than ASCII white space.
     A null text has none. Rows without an id come last and don't
-    affect each other, nor do rows of the same id.
+    affect each other, nor do rows of the same id. ``place`` tells rows apart (see ``places.placed``).
     """
     rank = F.coalesce(F.col("doc_id").cast("bigint"), F.lit(LAST)).alias("rank")
-    placed = docs.select("doc_id", "text", rank, F.monotonically_increasing_id().alias("place"))
-    packed = placed.select("doc_id", "place", squeezed(F.col("text")).alias("text"))
-    runs = placed.select("place", "rank", "text").mapInArrow(_text_runs, RUNS)
+    rows = placed(docs.select("doc_id", "text"), place).select("row.*", "place").select("*", rank)
+    packed = rows.select("doc_id", "place", squeezed(F.col("text")).alias("text"))
+    runs = rows.select("place", "rank", "text").mapInArrow(_text_runs, RUNS)
     spans = repeated_spans(packed.select("place", "text"), runs, True, _cut, _repeats)
 
     def removed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -187,5 +188,5 @@ def without_earlier_passages(docs: DataFrame) -> DataFrame:
 
 def document_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words removed from every document because an earlier one holds them, and a digest of what is left."""
-    cut = without_earlier_passages(spark.read.parquet(f"{tables_dir}/documents.parquet"))
+    cut = without_earlier_passages(spark.read.parquet(f"{tables_dir}/documents.parquet"), stored_place())
     return cut.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from viewpulse.llm.buckets import dealt_by_bucket
 from viewpulse.llm.components import connected_components
+from viewpulse.llm.places import placed
 
 SHINGLE_WORDS = 4
 MAX_BITS = 4
@@ -208,15 +209,17 @@ def near_duplicates(docs: DataFrame, max_bits: int = MAX_BITS, shingle_words: in
     return prints.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
-def keep_one_of_each(docs: DataFrame, max_bits: int = MAX_BITS, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """``docs`` with one document of each group of near duplicates, the first in the table's order, columns unchanged.
+def keep_one_of_each(
+    docs: DataFrame, max_bits: int = MAX_BITS, shingle_words: int = SHINGLE_WORDS, place: Column | None = None
+) -> DataFrame:
+    """``docs`` with one document of each group of near duplicates, that of the smallest ``place``, columns unchanged.
 
-    Rows are told apart by their place in the table, so ids may be null or repeated.
+    Rows are told apart by ``place`` (see ``places.placed``), so ids may be null or repeated.
     """
-    placed = docs.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("place"))
-    groups = near_duplicates(placed.select(F.col("place").alias("doc_id"), F.col("row.text").alias("text")), max_bits, shingle_words)
+    rows = placed(docs, place)
+    groups = near_duplicates(rows.select(F.col("place").alias("doc_id"), F.col("row.text").alias("text")), max_bits, shingle_words)
     kept = groups.where("doc_id = component_id").select(F.col("doc_id").alias("place"))
-    return placed.join(kept, "place", "left_semi").select("row.*")
+    return rows.join(kept, "place", "left_semi").select("row.*")
 
 
 def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -14,9 +14,10 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from viewpulse.llm.places import placed, stored_place
 from viewpulse.llm.shared_windows import RUNS, covered, listed, repeated_spans, runs_of, squeezed, stretch_names
 
 WINDOW = 200
@@ -162,16 +163,16 @@ def _repeats(rows: list[dict]) -> list[np.ndarray]:
     return [found.get((row["place"], row["start"]), np.zeros(row["count"], bool)) for row in rows]
 
 
-def without_repeated_bytes(docs: DataFrame) -> DataFrame:
+def without_repeated_bytes(docs: DataFrame, place: Column | None = None) -> DataFrame:
     """``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` and the remaining bytes ``kept`` of every row of ``docs``.
 
     Each byte goes that a string of WINDOW bytes covers which also starts at any
     other place, in the same text or another. Matches never cross texts. A null text counts
-    as empty. Rows are told apart by their place in the table, so repeated rows are copies of each other.
+    as empty. Rows are told apart by ``place`` (see ``places.placed``), so repeated rows are copies of each other.
     """
-    placed = docs.select("doc_id", "text", F.monotonically_increasing_id().alias("place"))
-    packed = placed.select("doc_id", "place", squeezed(F.col("text")).alias("text"))
-    runs = placed.select("place", "text").mapInArrow(_text_runs, RUNS)
+    rows = placed(docs.select("doc_id", "text"), place).select("row.*", "place")
+    packed = rows.select("doc_id", "place", squeezed(F.col("text")).alias("text"))
+    runs = rows.select("place", "text").mapInArrow(_text_runs, RUNS)
     spans = repeated_spans(packed.select("place", "text"), runs, False, _cut, _repeats)
 
     def removed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -193,5 +194,5 @@ def without_repeated_bytes(docs: DataFrame) -> DataFrame:
 
 def document_bytes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bytes removed from every document as repeats, and a digest of what is left."""
-    cut = without_repeated_bytes(spark.read.parquet(f"{tables_dir}/documents.parquet"))
+    cut = without_repeated_bytes(spark.read.parquet(f"{tables_dir}/documents.parquet"), stored_place())
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
