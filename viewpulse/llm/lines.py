@@ -118,17 +118,17 @@ def _signed_lines(texts: DataFrame) -> DataFrame:
     return texts.select("place", "text").mapInArrow(split, f"place bigint, number int, line bigint, size int, print bigint, {keys}")
 
 
-def _near(prints: np.ndarray, sizes: np.ndarray, i: int) -> np.ndarray:
-    """Which lines after the i-th may be similar to it, by their prints and numbers of words."""
-    shorter, longer = np.minimum(sizes[i + 1 :], sizes[i]), np.maximum(sizes[i + 1 :], sizes[i])
-    return (np.bitwise_count((prints[i + 1 :] ^ prints[i]).view(np.uint64)) <= MAX_BITS) & (shorter >= MIN_SIMILARITY * longer - 1e-9)
+def _alike(prints: np.ndarray, others: np.ndarray, sizes: np.ndarray, other_sizes: np.ndarray) -> np.ndarray:
+    """Which lines may be similar, by their prints and numbers of words."""
+    near = np.bitwise_count((prints ^ others).view(np.uint64)) <= MAX_BITS
+    return near & (np.minimum(sizes, other_sizes) >= MIN_SIMILARITY * np.maximum(sizes, other_sizes) - 1e-9)
 
 
 def print_links(prints: np.ndarray, sizes: np.ndarray) -> Iterator[tuple[int, int]]:
     """Pairs of positions of lines that may be similar, enough of them to connect all that such pairs connect."""
     group = np.arange(len(prints))
     for i in range(len(prints) - 1):
-        near = i + 1 + np.flatnonzero(_near(prints, sizes, i) & (group[i + 1 :] != group[i]))
+        near = i + 1 + np.flatnonzero(_alike(prints[i + 1 :], prints[i], sizes[i + 1 :], sizes[i]) & (group[i + 1 :] != group[i]))
         others = np.unique(group[near], return_index=True)[1]
         yield from ((i, j) for j in near[others].tolist())
         group[np.isin(group, group[near])] = group[i]
@@ -152,12 +152,15 @@ def _clusters(lines: DataFrame) -> DataFrame:
     def links(rows: pa.RecordBatch) -> pa.RecordBatch:
         units, line, sizes, prints = (column.to_numpy() for column in rows.columns)
         edges = np.flatnonzero(np.concatenate([[True], units[1:] != units[:-1], [True]]))
+        counts = np.diff(edges)
+        two, more = edges[:-1][counts == 2], counts > 2
+        two = two[_alike(prints[two], prints[two + 1], sizes[two], sizes[two + 1])]
         pairs = [
             (start + i, start + j)
-            for start, end in zip(edges[:-1][np.diff(edges) > 1].tolist(), edges[1:][np.diff(edges) > 1].tolist())
+            for start, end in zip(edges[:-1][more].tolist(), edges[1:][more].tolist())
             for i, j in print_links(prints[start:end], sizes[start:end])
         ]
-        a, b = np.array(pairs, np.int64).reshape(-1, 2).T
+        a, b = np.concatenate([np.stack([two, two + 1], axis=1), np.array(pairs, np.int64).reshape(-1, 2)]).T
         return pa.RecordBatch.from_arrays([pa.array(line[a]), pa.array(line[b])], ["a", "b"])
 
     buckets = F.array(*(F.shiftleft(F.lit(k).cast("bigint"), 33) + F.col(key) for k, key in enumerate(KEYS)))
@@ -212,7 +215,7 @@ def _verified(lines: DataFrame) -> DataFrame:
         words = [row[2].split() for row in rows]
         sizes = np.array([len(line) for line in words])
         for i in range(len(rows) - 1):
-            near = i + 1 + np.flatnonzero(_near(prints, sizes, i) & (group[i + 1 :] != group[i]))
+            near = i + 1 + np.flatnonzero(_alike(prints[i + 1 :], prints[i], sizes[i + 1 :], sizes[i]) & (group[i + 1 :] != group[i]))
             for j in near.tolist():
                 if group[i] != group[j] and _similar(words[i], words[j]):
                     group[group == group[j]] = group[i]
