@@ -51,12 +51,12 @@ def wide_statistics(rows: DataFrame, pulls: list[Pull], series: DataFrame | None
 
     ``subscriber_count`` comes from the first pull. One hash aggregation by
     ``video_id``; no join. ``series`` may be a per-video series already built
-    with :func:`_statistics_series`.
+    with :func:`statistics_series`.
     """
     indices = [p.snapshot_idx for p in pulls]
     first = indices[0]
     if series is None:
-        series = _statistics_series(rows, pulls)
+        series = statistics_series(rows, pulls)
     cols = [F.col("video_id")]
     for p in pulls:
         cols += [F.col(value_col("view_count", p.snapshot_idx)).alias(f"view_{p.wide_suffix}")]
@@ -67,7 +67,7 @@ def wide_statistics(rows: DataFrame, pulls: list[Pull], series: DataFrame | None
     return aligned(series, indices).select(*cols)
 
 
-def _statistics_series(rows: DataFrame, pulls: list[Pull], cohorts: list | None = None) -> DataFrame:
+def statistics_series(rows: DataFrame, pulls: list[Pull], cohorts: list | None = None) -> DataFrame:
     """Per video: counters per pull, first-pull subscribers and, for each measuring pull, the cohort it names."""
     indices = [p.snapshot_idx for p in pulls]
     keep = [cohort_of_row(cohorts).alias("cohort")] if cohorts else []
@@ -103,7 +103,7 @@ def snapshot_alignment_job(spark: SparkSession, tables_dir: str, output_dir: str
     rows, pulls = pulls_and_calendar(spark, tables_dir)
     require_all_pulls(rows, pulls)
     cohorts = load_cohorts(spark, tables_dir)
-    series = _statistics_series(rows, pulls, cohorts).checkpoint()
+    series = statistics_series(rows, pulls, cohorts).checkpoint()
     wide_statistics(rows, pulls, series).write.mode("errorifexists").parquet(f"{out}/stats")
     summarize_cohorts(cohort_rows_of_series(series, cohorts)).write.mode("errorifexists").parquet(f"{out}/days_increasing")
     tags = latest_rows(rows, pulls[1].snapshot_idx, ["video_tags"])
