@@ -41,6 +41,8 @@ LONG_WORD = 4
 #: Lines with fewer long words are judged by so many of their longest ones.
 MIN_JUDGED = 6
 SPLIT = 4096
+#: Buckets of up to so many lines are compared together.
+SMALL = 64
 PUNCTUATION = bytes(c for c in range(128) if not chr(c).isalnum() and not chr(c).isspace())
 KEYS = [f"key{k}" for k in range(TABLES)]
 
@@ -134,6 +136,27 @@ def print_links(prints: np.ndarray, sizes: np.ndarray) -> Iterator[tuple[int, in
         group[np.isin(group, group[near])] = group[i]
 
 
+def _small_links(units: np.ndarray, small: np.ndarray, prints: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """``print_links`` for all buckets marked ``small`` at once: each line is linked to the first that near ones lead to."""
+    pairs = [np.zeros((0, 2), np.int64)]
+    for shift in range(1, SMALL):
+        first = np.flatnonzero((units[shift:] == units[:-shift]) & small[shift:])
+        if not len(first):
+            break
+        first = first[_alike(prints[first], prints[first + shift], sizes[first], sizes[first + shift])]
+        pairs.append(np.stack([first, first + shift], axis=1))
+    a, b = np.concatenate(pairs).T
+    root, last = np.arange(len(units)), None
+    while last is None or (root != last).any():
+        last = root.copy()
+        low = np.minimum(root[a], root[b])
+        np.minimum.at(root, a, low)
+        np.minimum.at(root, b, low)
+        root = root[root]
+    linked = np.flatnonzero(root != np.arange(len(units)))
+    return np.stack([root[linked], linked], axis=1)
+
+
 def _clusters(lines: DataFrame) -> DataFrame:
     """``(line, cluster)`` for lines (line, size, print, keys) with one that may be similar in one of their buckets."""
 
@@ -153,14 +176,12 @@ def _clusters(lines: DataFrame) -> DataFrame:
         units, line, sizes, prints = (column.to_numpy() for column in rows.columns)
         edges = np.flatnonzero(np.concatenate([[True], units[1:] != units[:-1], [True]]))
         counts = np.diff(edges)
-        two, more = edges[:-1][counts == 2], counts > 2
-        two = two[_alike(prints[two], prints[two + 1], sizes[two], sizes[two + 1])]
-        pairs = [
+        large = [
             (start + i, start + j)
-            for start, end in zip(edges[:-1][more].tolist(), edges[1:][more].tolist())
+            for start, end in zip(edges[:-1][counts > SMALL].tolist(), edges[1:][counts > SMALL].tolist())
             for i, j in print_links(prints[start:end], sizes[start:end])
         ]
-        a, b = np.concatenate([np.stack([two, two + 1], axis=1), np.array(pairs, np.int64).reshape(-1, 2)]).T
+        a, b = np.concatenate([_small_links(units, np.repeat(counts <= SMALL, counts), prints, sizes), np.array(large, np.int64).reshape(-1, 2)]).T
         return pa.RecordBatch.from_arrays([pa.array(line[a]), pa.array(line[b])], ["a", "b"])
 
     buckets = F.array(*(F.shiftleft(F.lit(k).cast("bigint"), 33) + F.col(key) for k, key in enumerate(KEYS)))
