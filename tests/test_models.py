@@ -227,3 +227,14 @@ def test_elastic_net_ends_at_the_optimum_for_closely_related_features():
         grad = a @ w - g
         assert np.all(np.abs(grad[w == 0]) <= lam * (1 + 1e-6))
         assert np.allclose(grad[w != 0], -lam * np.sign(w[w != 0]), atol=1e-6)
+
+
+def test_correlation_of_large_values_with_a_tiny_spread(spark):
+    # Made-up columns: x varies by units around ten billion, same never varies, half is often missing.
+    rows = [(1e10 + i % 3, 2.0 * (i % 3), 7e15, None if i % 2 else float(i)) for i in range(60)]
+    df = spark.createDataFrame(rows, "x double, y double, same double, half double").repartition(7)
+    got = {(r["col_a"], r["col_b"]): r["corr"] for r in S.correlation_matrix(df, df.columns).collect()}
+    assert got["x", "y"] == pytest.approx(1.0)
+    assert all(got["same", c] is None and got[c, "same"] is None for c in df.columns)
+    kept = [r for r in rows if r[3] is not None]
+    assert got["x", "half"] == pytest.approx(np.corrcoef([r[0] - 1e10 for r in kept], [r[3] for r in kept])[0, 1])

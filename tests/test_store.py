@@ -81,3 +81,27 @@ def test_markers_with_the_jvm(spark, tmp_path):
     folder = str(tmp_path / "markers")
     V.write_marker(spark, folder, "batch-1-abc")
     assert V.markers(spark, folder) == ["batch-1-abc"]
+
+
+def test_two_writers_both_end_up_in_the_store(spark, tmp_path, monkeypatch):
+    from viewpulse.sources import store as V
+
+    root = str(tmp_path / "table")
+    start = spark.createDataFrame([("a", 1)], "k string, v int")
+
+    def add(key):
+        return lambda stored: stored.unionByName(spark.createDataFrame([(key, 1)], "k string, v int"))
+
+    def slow(stored):
+        # Another writer commits while this change is being made, but only the first time.
+        if V.current_version(spark, root) == 1:
+            V.change_table(spark, root, add("quick"), start)
+        return add("slow")(stored)
+
+    V.write_version(start, root)
+    got = V.change_table(spark, root, slow, start)
+    assert sorted(r["k"] for r in got.collect()) == ["a", "quick", "slow"]
+    assert V.committed_versions(spark, root) == [1, 2, 3]
+    assert not V.claim_marker(spark, f"{root}/_versions", "v00000003", "late")
+    monkeypatch.setattr(V, "_jvm_fs", lambda spark_, path: None)
+    assert not V.claim_marker(spark, f"{root}/_versions", "v00000003", "late")

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from tests.conftest import assert_same_rows, duckdb_rows, normalized
 from viewpulse.plans import store
+from viewpulse.sources.batches import committed_batches, read_batches
+from viewpulse.sources.store import committed_versions, read_current
 from viewpulse.sources.tables import read_table
 from viewpulse.streaming import pulls as P
 
@@ -70,20 +72,42 @@ def test_catalog_upsert_equals_refreshing_pull_by_pull(spark, sf001, tmp_path):
         table = store.catalog_refresh_job(spark, sf001, snapshot_idx=idx, store_root=store_root)
     want = table.select("video_id", "upload_date", "view_count", "like_count", "comment_count", "subscriber_count")
     assert normalized([tuple(r) for r in got.collect()]) == normalized([tuple(r) for r in want.collect()])
-    quarantined = spark.read.parquet(str(tmp_path / "stream" / "quarantine")).count()
-    assert quarantined > 0
+    written = read_current(spark, str(tmp_path / "stream" / "store"))
+    assert normalized([tuple(r) for r in written.collect()]) == normalized([tuple(r) for r in table.collect()])
+    quarantined = spark.read.parquet(str(tmp_path / "stream" / "quarantine"))
+    assert {r[0] for r in quarantined.select("rule").distinct().collect()} <= {"null:view_count", "null:upload_date"}
+    assert quarantined.where(F.col("view_count").isNotNull() & F.col("upload_date").isNotNull()).count() == 0 < quarantined.count()
 
 
-def test_alerts_once_per_video_and_totals_per_batch(spark, sf001, tmp_path):
-    from viewpulse.sources.batches import committed_batches
+def test_videos_are_alerted_once_even_across_a_restart(spark, sf001, tmp_path):
+    staged = _landing(spark, sf001, str(tmp_path / "staged"))
+    landing, root = str(tmp_path / "landing"), str(tmp_path / "first")
+    _move_files(staged[:3], landing)
+    _run(P.stream_first_seen, spark, landing, root)
+    before = {tuple(r) for r in P.first_seen_alerts(spark, root).collect()}
+    _move_files(staged[3:], landing)
+    table = _run(P.stream_first_seen, spark, landing, root)
+    alerts = [tuple(r) for r in P.first_seen_alerts(spark, root).collect()]
+    assert before < set(alerts)
+    ids = [row[0] for row in alerts]
+    assert len(ids) == len(set(ids)) and set(ids) == {r["video_id"] for r in table.collect()}
+    # Later rows of these videos changed the state in several batches, which must not show in the alerts.
+    updates = read_batches(spark, f"{root}/updates")
+    assert updates.groupBy("video_id").count().where("count > 1").count() > 0
+
+
+def test_latest_counters_are_a_stored_table_after_every_run(spark, sf0001, tmp_path):
+    root = str(tmp_path / "latest")
+    first = sorted(tuple(r) for r in P.stream_latest_counters(spark, sf0001, root=root).collect())
+    P.stream_latest_counters(spark, sf0001, root=root)
+    assert committed_versions(spark, f"{root}/table") == [1, 2]
+    assert sorted(tuple(r) for r in read_current(spark, f"{root}/table").collect()) == first
+
 
+def test_totals_are_written_for_every_batch(spark, sf001, tmp_path):
     staged = _landing(spark, sf001, str(tmp_path / "staged"))
     landing = str(tmp_path / "landing")
     _move_files(staged, landing)
-    root = str(tmp_path / "first")
-    table = P.stream_first_seen(spark, landing, root=root, files_per_batch=2, file_filter="*.parquet")
-    alerts = P.first_seen_alerts(spark, root)
-    assert alerts.count() == alerts.select("video_id").distinct().count() == table.count()
     totals_root = str(tmp_path / "totals")
     P.stream_pull_totals(spark, landing, root=totals_root, files_per_batch=2, file_filter="*.parquet")
     batches = committed_batches(spark, f"{totals_root}/updates")

@@ -71,6 +71,15 @@ def typed_pull_rows(pulls: DataFrame, counters=COUNTERS, keep=()) -> DataFrame:
     )
 
 
+def typed_with_details(pulls: DataFrame, idx: int, details: dict[str, Column], counters=COUNTERS) -> DataFrame:
+    """:func:`typed_pull_rows` with ``details`` evaluated on rows of pull ``idx`` and NULL on all others.
+
+    The pull is read by a scan of its own, so the columns that ``details`` needs, often long texts, are read for no other pull.
+    """
+    detailed = typed_pull_rows(pulls.where(F.col("snapshot_idx") == idx), counters, [e.alias(n) for n, e in details.items()])
+    return detailed.unionByName(typed_pull_rows(pulls.where(F.col("snapshot_idx") != idx), counters), allowMissingColumns=True)
+
+
 def _latest_in_pull(value: Column, idx: int) -> Column:
     """The value of the row with the latest fetch time among a video's rows of pull ``idx``."""
     return F.max_by(value, F.when(F.col("snapshot_idx") == idx, F.col("fetched_at")))

@@ -1,4 +1,4 @@
-"""Whole rows of one pull, one per video."""
+"""Whole rows: those of one pull, one per video, and tables stacked."""
 
 from __future__ import annotations
 
@@ -15,20 +15,20 @@ def latest_rows(rows: DataFrame, snapshot_idx: int, columns) -> DataFrame:
     the Parquet scan.
     """
     exprs = {c: F.col(c) for c in columns} if not isinstance(columns, dict) else dict(columns)
-    picked = (
-        rows.where((F.col("snapshot_idx") == snapshot_idx) & F.col("video_id").isNotNull())
-        .select("video_id", "fetched_at", *[e.alias(n) for n, e in exprs.items()])
+    picked = rows.where((F.col("snapshot_idx") == snapshot_idx) & F.col("video_id").isNotNull())
+    # One aggregate per column: numbers then stay in a hash aggregation, which a struct would turn into a sort.
+    return (
+        picked.select("video_id", "fetched_at", *[e.alias(n) for n, e in exprs.items()])
         .groupBy("video_id")
-        .agg(F.max_by(F.struct(*exprs.keys()), F.col("fetched_at")).alias("r"))
+        .agg(*[F.max_by(F.col(n), F.col("fetched_at")).alias(n) for n in exprs])
     )
-    return picked.select("video_id", *[F.col(f"r.{n}").alias(n) for n in exprs])
 
 
 def stack(*frames: DataFrame) -> DataFrame:
-    """Tables of the same shape, one after the other, duplicates kept; columns matched by name."""
+    """Tables one after the other, duplicates kept; columns matched by name, absent ones NULL."""
     if not frames:
         raise ValueError("nothing to stack")
     out = frames[0]
     for f in frames[1:]:
-        out = out.unionByName(f)
+        out = out.unionByName(f, allowMissingColumns=True)
     return out

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from viewpulse.operators.blocks import merged
 from viewpulse.operators.series import mean
 
 LABEL = "view_26"
@@ -28,13 +30,11 @@ def feature_sets(features: list[str]) -> dict[str, list[str]]:
 
 
 def _pair_moments(x):
-    """Pairwise count, means, squared deviations and co-deviations of the columns of ``x`` (NaN = missing).
+    """Pairwise count, means, squared deviations, co-deviations, minima and maxima of the columns of ``x`` (NaN = missing).
 
     Entry [a, b] is taken over the rows where both column a and column b are
     present; values are centred on the block's column means before summing.
     """
-    import numpy as np
-
     present = ~np.isnan(x)
     weights = present.astype(float)
     counts = present.sum(axis=0)
@@ -47,33 +47,32 @@ def _pair_moments(x):
     mu = centre[:, None] + mean_dev
     m2 = (d * d).T @ weights - s * mean_dev
     co = d.T @ d - s * mean_dev.T
-    return n, mu, m2, co
+    low, high = np.where(present, x, np.inf), np.where(present, x, -np.inf)
+    lows = np.stack([low[rows].min(axis=0, initial=np.inf) for rows in present.T], axis=1)
+    highs = np.stack([high[rows].max(axis=0, initial=-np.inf) for rows in present.T], axis=1)
+    return np.stack([n, mu, m2, co, lows, highs])
 
 
 def _merge_moments(left, right):
     """Combine pairwise moments of two disjoint row sets (Chan, Golub and LeVeque)."""
-    import numpy as np
-
-    n1, mu1, a1, c1 = left
-    n2, mu2, a2, c2 = right
+    n1, mu1, a1, c1, low1, high1 = left
+    n2, mu2, a2, c2, low2, high2 = right
     n = n1 + n2
     with np.errstate(divide="ignore", invalid="ignore"):
         w = np.where(n > 0, n1 * n2 / n, 0.0)
         mu = np.where(n > 0, (n1 * mu1 + n2 * mu2) / n, 0.0)
     delta = mu2 - mu1
-    return n, mu, a1 + a2 + delta * delta * w, c1 + c2 + delta * delta.T * w
+    merged_deviations = a1 + a2 + delta * delta * w, c1 + c2 + delta * delta.T * w
+    return np.stack([n, mu, *merged_deviations, np.minimum(low1, low2), np.maximum(high1, high2)])
 
 
 def correlation_matrix(df: DataFrame, cols: list[str]) -> DataFrame:
     """Pearson correlation of every ordered pair of ``cols`` over rows where both are present.
 
     One pass over the rows: each partition reduces its Arrow batches to pairwise
-    moments with numpy and merges them; the driver merges one k x k block per
-    partition. NULL when fewer than two rows remain or a column is constant on
-    them.
+    moments with numpy, and tasks merge those. NULL when fewer than two rows
+    remain or a column is constant on them.
     """
-    import numpy as np
-
     k = len(cols)
 
     def moments(batches):
@@ -86,25 +85,21 @@ def correlation_matrix(df: DataFrame, cols: list[str]) -> DataFrame:
             block = _pair_moments(pdf.to_numpy(dtype=float, na_value=np.nan))
             acc = block if acc is None else _merge_moments(acc, block)
         if acc is not None:
-            yield pd.DataFrame({"m": [np.concatenate([part.ravel() for part in acc])]})
+            yield pd.DataFrame({"m": [acc.ravel()]})
+
+    def merge(a, b):
+        return _merge_moments(a.reshape(-1, k, k), b.reshape(-1, k, k)).ravel()
 
     numeric = df.select(*[F.col(c).cast("double").alias(c) for c in cols])
-    total = None
-    for row in numeric.mapInPandas(moments, "m array<double>").collect():
-        block = tuple(np.array(row["m"]).reshape(4, k, k))
-        total = block if total is None else _merge_moments(total, block)
-    rows = []
-    for a in range(k):
-        for b in range(k):
-            value = None
-            if total is not None and total[0][a, b] >= 2:
-                n, mu, m2, co = (part[a, b] for part in total)
-                m2b = total[2][b, a]
-                floor_a = 1e-20 * n * max(mu * mu, 1.0)
-                floor_b = 1e-20 * n * max(total[1][b, a] ** 2, 1.0)
-                if m2 > floor_a and m2b > floor_b:
-                    value = float(max(-1.0, min(1.0, co / np.sqrt(m2 * m2b))))
-            rows.append((cols[a], cols[b], value))
+    total = merged(numeric.mapInPandas(moments, "m array<double>"), merge)
+    rows = [(a, b, None) for a in cols for b in cols]
+    if total is not None:
+        n, _, m2, co, low, high = total.reshape(-1, k, k)
+        spread = (low < high) & (m2 > 0)
+        known = (n >= 2) & spread & spread.T
+        with np.errstate(divide="ignore", invalid="ignore"):
+            values = np.clip(co / np.sqrt(m2 * m2.T), -1.0, 1.0)
+        rows = [(cols[a], cols[b], float(values[a, b]) if known[a, b] else None) for a in range(k) for b in range(k)]
     return df.sparkSession.createDataFrame(rows, "col_a string, col_b string, corr double")
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from viewpulse.functions.tags import parse_tag_list
 from viewpulse.operators.genres import OTHER, genre_flags, load_taxonomy
-from viewpulse.operators.series import aligned, increment_intervals, increments_long, latest_in_pull, typed_pull_rows, video_series
+from viewpulse.operators.series import aligned, increment_intervals, increments_long, latest_in_pull, typed_with_details, video_series
 from viewpulse.plans.common import ALIGNED_CTE, CLEAN_SERIES_CTE, INCREMENTS_CTE, pulls_and_calendar
 from viewpulse.session import run_dir
 from viewpulse.sources.responses import flatten_search_pages
@@ -51,7 +51,7 @@ def growth_outliers(spark: SparkSession, tables_dir: str, cutoff: float = 3.5) -
     """
     rows, pulls = pulls_and_calendar(spark, tables_dir)
     indices = [pull.snapshot_idx for pull in pulls]
-    typed = typed_pull_rows(rows, counters=("view_count",), keep=["channel_id"])
+    typed = typed_with_details(rows, indices[0], {"channel_id": F.col("channel_id")}, counters=("view_count",))
     series = video_series(typed, indices, values=("view_count",), extra=[latest_in_pull("channel_id", indices[0]).alias("channel_id")])
     incs = increments_long(aligned(series, indices), increment_intervals(pulls), counters=("view_count",), keep=["channel_id"])
     grown = incs.where("view_inc IS NOT NULL").select(

@@ -29,6 +29,7 @@ from viewpulse.operators.series import (
     summarize_increments,
     top_by_views,
     typed_pull_rows,
+    typed_with_details,
     value_col,
     video_series,
     with_rank,
@@ -186,8 +187,8 @@ def channel_growth_summary(spark: SparkSession, tables_dir: str, holdout: int =
     rows, pulls = pulls_and_calendar(spark, tables_dir)
     indices = [p.snapshot_idx for p in pulls]
     channel = latest_in_pull("channel_id", pulls[0].snapshot_idx).alias("channel_id")
-    first_channel = F.when(F.col("snapshot_idx") == pulls[0].snapshot_idx, F.col("channel_id"))
-    series = video_series(typed_pull_rows(rows, keep=(first_channel.alias("channel_id"),)), indices, extra=[channel])
+    typed = typed_with_details(rows, pulls[0].snapshot_idx, {"channel_id": F.col("channel_id")})
+    series = video_series(typed, indices, extra=[channel])
     per_video = aligned(series, indices).select(
         "channel_id",
         *[
@@ -502,9 +503,8 @@ def genre_growth_summary(spark: SparkSession, tables_dir: str, holdout: int = 1)
     indices = [p.snapshot_idx for p in pulls]
     first = pulls[0].snapshot_idx
     names = [*taxonomy.keys(), OTHER]
-    # Flags are read from first-pull rows only; other rows skip the substring tests.
-    flag_cols = [F.when(F.col("snapshot_idx") == first, f).alias(n) for f, n in zip(genre_flags(F.col("video_tags"), taxonomy), names)]
-    typed = typed_pull_rows(rows, counters=("view_count",), keep=flag_cols)
+    found = dict(zip(names, genre_flags(F.col("video_tags"), taxonomy)))
+    typed = typed_with_details(rows, first, found, counters=("view_count",))
     flags = [latest_in_pull(g, first).alias(g) for g in names]
     series = aligned(video_series(typed, indices, values=("view_count",), extra=flags), indices)
     growth, n = _growth_parts(pulls, holdout, "view_count")
@@ -533,8 +533,7 @@ def keyword_growth_comparison(
     rows, pulls = pulls_and_calendar(spark, tables_dir)
     indices = [p.snapshot_idx for p in pulls]
     first, text_idx = pulls[0].snapshot_idx, pulls[text_pull].snapshot_idx
-    title_count = F.when(F.col("snapshot_idx") == text_idx, word_count("video_title", keyword))
-    typed = typed_pull_rows(rows, keep=(title_count.alias("title_count"),))
+    typed = typed_with_details(rows, text_idx, {"title_count": word_count("video_title", keyword)}, counters=("view_count",))
     title = latest_in_pull("title_count", text_idx).alias("title_count")
     series = video_series(typed, indices, values=("view_count",), extra=[title])
     growth, n = _growth_parts(pulls, holdout, "view_count")
@@ -563,8 +562,7 @@ def tag_growth_summary(spark: SparkSession, tables_dir: str, holdout: int = 1) -
     rows, pulls = pulls_and_calendar(spark, tables_dir)
     indices = [p.snapshot_idx for p in pulls]
     tags = latest_in_pull("video_tags", pulls[0].snapshot_idx).alias("video_tags")
-    first_tags = F.when(F.col("snapshot_idx") == pulls[0].snapshot_idx, F.col("video_tags"))
-    typed = typed_pull_rows(rows, counters=("view_count",), keep=(first_tags.alias("video_tags"),))
+    typed = typed_with_details(rows, pulls[0].snapshot_idx, {"video_tags": F.col("video_tags")}, counters=("view_count",))
     series = aligned(video_series(typed, indices, values=("view_count",), extra=[tags]), indices)
     growth, n = _growth_parts(pulls, holdout, "view_count")
     per_video = series.select(
@@ -799,8 +797,7 @@ def duration_growth_summary(spark: SparkSession, tables_dir: str, text_pull: int
     rows, pulls = pulls_and_calendar(spark, tables_dir)
     indices = [p.snapshot_idx for p in pulls]
     text_idx = pulls[text_pull].snapshot_idx
-    minutes = F.when(F.col("snapshot_idx") == text_idx, duration_minutes("duration_count"))
-    typed = typed_pull_rows(rows, counters=("view_count",), keep=(minutes.alias("minutes"),))
+    typed = typed_with_details(rows, text_idx, {"minutes": duration_minutes("duration_count")}, counters=("view_count",))
     extra = [latest_in_pull("minutes", text_idx).alias("minutes")]
     series = aligned(video_series(typed, indices, values=("view_count",), extra=extra), indices)
     band = None

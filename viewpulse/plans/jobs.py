@@ -25,6 +25,7 @@ from viewpulse.operators.series import (
     latest_in_pull,
     mean,
     typed_pull_rows,
+    typed_with_details,
     value_col,
     video_series,
 )
@@ -162,11 +163,7 @@ def prediction_table(
         "tags": piece_count("video_tags", keyword),
         "duration": duration_minutes("duration_count"),
     }
-    # Text features matter only on rows of the text pull; other rows skip the work.
-    in_text_pull = F.col("snapshot_idx") == text_idx
-    typed = typed_pull_rows(
-        rows, counters=(*COUNTERS, "subscriber_count"), keep=[F.when(in_text_pull, e).alias(n) for n, e in features.items()]
-    )
+    typed = typed_with_details(rows, text_idx, features, counters=(*COUNTERS, "subscriber_count"))
     extra = [latest_in_pull(n, text_idx).alias(n) for n in features]
     extra.append(latest_in_pull("subscriber_count", first).alias("subscriber_count"))
     series = aligned(video_series(typed, indices, extra=extra), indices)

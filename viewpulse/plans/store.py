@@ -115,23 +115,19 @@ FROM typed t JOIN video_store s ON t.video_id = s.video_id
 )
 
 
-def _store_copy(spark, tables_dir, root):
-    """Start a versioned store at ``root`` from the stored catalog table."""
-    V.write_version(read_table(spark, tables_dir, "video_store").select(*S.STORE_COLUMNS), root)
-
-
-def refresh_catalog(spark: SparkSession, root: str, rows: DataFrame, snapshot_idx: int, quarantine_dir: str) -> DataFrame:
-    """Upsert the valid rows of one pull into the versioned store at ``root``.
+def refresh_catalog(
+    spark: SparkSession, root: str, rows: DataFrame, snapshot_idx: int, quarantine_dir: str, initial: DataFrame
+) -> DataFrame:
+    """Upsert the valid rows of one pull into the versioned store at ``root``, which starts from ``initial``.
 
     Invalid rows go to ``quarantine_dir`` with the rule they break. The merged
     table is written as a new version, which becomes current when its write
-    commits. The merge is idempotent, so a rerun after a stop gives the same table.
+    commits; if another writer commits first, the rows are merged into its version.
+    The merge is idempotent, so a rerun after a stop gives the same table.
     """
     valid, bad = S.split_valid(S.typed_pull(rows, snapshot_idx))
     bad.write.mode("errorifexists").parquet(f"{quarantine_dir}/run-{uuid.uuid4().hex}")
-    merged = S.upsert(V.read_current(spark, root), valid)
-    V.write_version(merged, root)
-    return V.read_current(spark, root)
+    return V.change_table(spark, root, lambda stored: S.upsert(stored, valid), initial)
 
 
 def catalog_refresh_job(
@@ -139,15 +135,14 @@ def catalog_refresh_job(
 ) -> DataFrame:
     """Upsert the clean rows of one pull into the stored catalog, keeping stored upload dates.
 
-    Without ``store_root`` a fresh versioned store is started from the stored
-    catalog table in a new folder below the shared folder.
+    Without ``store_root`` the versioned store lies in a new folder below the
+    shared folder. A store without a version starts from the stored catalog table.
     """
     run = run_dir(spark, "catalog_refresh")
     root = store_root or f"{run}/store"
-    if V.current_version(spark, root) is None:
-        _store_copy(spark, tables_dir, root)
     rows = read_table(spark, tables_dir, "video_pulls")
-    return refresh_catalog(spark, root, rows, snapshot_idx, f"{run}/quarantine")
+    stored = read_table(spark, tables_dir, "video_store").select(*S.STORE_COLUMNS)
+    return refresh_catalog(spark, root, rows, snapshot_idx, f"{run}/quarantine", stored)
 
 
 _STORE_ROW_SQL = """

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from viewpulse.functions import format_tag_list
+from viewpulse.operators.series_rows import stack
 
 CSV_DIALECT = {
     "header": "true",
@@ -75,12 +76,7 @@ def read_snapshot_series(spark: SparkSession, pulls: list[tuple[str, str]]) -> D
         read_snapshot_csv(spark, path).select("*", F.lit(i).alias("snapshot_idx"), F.lit(label).alias("label"))
         for i, (label, path) in enumerate(pulls)
     ]
-    if not frames:
-        raise ValueError("a series needs at least one pull")
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f, allowMissingColumns=True)
-    return out
+    return stack(*frames)
 
 
 def read_stats_csv(spark: SparkSession, path: str, schema: StructType = STATS_SCHEMA) -> DataFrame:

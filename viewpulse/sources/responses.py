@@ -139,9 +139,8 @@ def assemble_snapshot(first_seen: DataFrame, details: DataFrame, channels: DataF
 
     Both sides of the details join are keyed by ``video_id`` already, so the
     join reuses their partitioning. Channel statistics are a per-channel
-    lookup joined left (broadcast when small, salted otherwise, since one
-    channel can own a large share of the videos); a channel without a
-    response gets 0 subscribers.
+    lookup joined left, hot channels spread, since one channel can own a large
+    share of the videos; a channel without a response gets 0 subscribers.
     """
     joined = lookup_join(
         first_seen.join(details, "video_id", "inner"), channels, "channel_id", "left", spread_by=["video_id"]

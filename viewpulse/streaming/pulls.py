@@ -19,10 +19,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewpulse.functions import duration_minutes, parse_counter, parse_date
-from viewpulse.operators.store import MAX_KEY_LENGTH
+from viewpulse.operators.store import COUNT_COLUMNS, STORE_COLUMNS, TEXT_COLUMNS, breaks, upsert, with_store_defaults
 from viewpulse.session import run_dir
 from viewpulse.sources.batches import committed_batches, read_batches, write_batch
-from viewpulse.sources.store import markers, write_marker
+from viewpulse.sources.store import is_folder, markers, read_current, write_marker, write_version
 from viewpulse.sources.tables import VIDEO_PULLS, read_table
 
 SERIES_START = dt.date(2021, 12, 22)
@@ -34,7 +34,7 @@ def pull_stream(spark: SparkSession, folder: str, file_filter: str | None = "vid
     Where ``file_filter`` names a table that is itself a folder of part files, all of its files are read.
     """
     reader = spark.readStream.schema(VIDEO_PULLS)
-    if file_filter and _is_folder(spark, f"{folder}/{file_filter}"):
+    if file_filter and is_folder(spark, f"{folder}/{file_filter}"):
         folder, file_filter = f"{folder}/{file_filter}", None
     if file_filter:
         reader = reader.option("pathGlobFilter", file_filter)
@@ -43,12 +43,6 @@ def pull_stream(spark: SparkSession, folder: str, file_filter: str | None = "vid
     return reader.parquet(folder)
 
 
-def _is_folder(spark: SparkSession, path: str) -> bool:
-    found = spark._jvm.org.apache.hadoop.fs.Path(path)
-    statuses = found.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(found)
-    return bool(statuses) and len(statuses) == 1 and statuses[0].isDirectory()
-
-
 def run_updates(aggregated: DataFrame, root: str, on_batch=None) -> None:
     """Run ``aggregated`` in update mode until the source is drained, writing each batch's changes once."""
 
@@ -140,15 +134,15 @@ def latest_counters_aggregation(rows: DataFrame) -> DataFrame:
 
 
 def stream_latest_counters(spark: SparkSession, tables_dir: str, root: str | None = None, files_per_batch: int | None = None, file_filter: str = "video_pulls.parquet") -> DataFrame:
-    """Keep each video's latest counters as pull rows stream in; late rows never overwrite a later pull."""
+    """Keep each video's latest counters as pull rows stream in; late rows never overwrite a later pull.
+
+    Every run ends by committing them as a new version of the table ``<root>/table``, which is returned.
+    """
     root = root or run_dir(spark, "latest_counters")
     run_updates(latest_counters_aggregation(pull_stream(spark, tables_dir, file_filter, files_per_batch)), root)
     compact(spark, root, ["video_id"])
-    state = current(spark, root, ["video_id"])
-    return state.select(
-        "video_id",
-        *[F.col(f"l.{c}").alias(c) for c in ("snapshot_idx", "fetched_at", "channel_id", "view_count", "like_count", "comment_count")],
-    )
+    write_version(current(spark, root, ["video_id"]).select("video_id", "l.*"), f"{root}/table")
+    return read_current(spark, f"{root}/table")
 
 
 # -- pull totals -------------------------------------------------------------------------------
@@ -223,16 +217,29 @@ def first_seen_table(state: DataFrame, series_start: dt.date = SERIES_START) ->
 
 
 def first_seen_alerts(spark: SparkSession, root: str) -> DataFrame:
-    """One alert per video: its first sighting, from the first micro-batch that saw it."""
-    updates = read_batches(spark, f"{root}/updates")
-    first = updates.groupBy("video_id").agg(F.min_by(F.col("f"), F.col("batch_id")).alias("f"))
-    return first_seen_table(first)
+    """The alerts emitted so far, one per video: its first sighting as known when it was first streamed."""
+    return read_batches(spark, f"{root}/alerts").drop("batch_id")
 
 
 def stream_first_seen(spark: SparkSession, tables_dir: str, root: str | None = None, files_per_batch: int | None = None, file_filter: str = "video_pulls.parquet") -> DataFrame:
-    """Each video's first appearance in any pull, with its upload date, as pull rows stream in."""
+    """Each video's first appearance in any pull, with its upload date, as pull rows stream in.
+
+    Each micro-batch appends alerts to ``<root>/alerts`` for videos that have none yet. A late row of an
+    earlier pull corrects the returned table but raises no second alert.
+    """
     root = root or run_dir(spark, "first_seen")
-    run_updates(first_seen_aggregation(pull_stream(spark, tables_dir, file_filter, files_per_batch)), root)
+
+    def alert(session: SparkSession, batch_id: int) -> None:
+        seen = read_batches(session, f"{root}/updates", after=batch_id - 1)
+        if seen is None:
+            return
+        alerts = first_seen_table(seen.where(F.col("batch_id") == batch_id))
+        earlier = read_batches(session, f"{root}/alerts")
+        if earlier is not None:
+            alerts = alerts.join(earlier.select("video_id"), "video_id", "left_anti")
+        write_batch(alerts, f"{root}/alerts", batch_id)
+
+    run_updates(first_seen_aggregation(pull_stream(spark, tables_dir, file_filter, files_per_batch)), root, alert)
     compact(spark, root, ["video_id"])
     return first_seen_table(current(spark, root, ["video_id"]))
 
@@ -246,30 +253,22 @@ def typed_stream_rows(rows: DataFrame) -> DataFrame:
         "video_id",
         "snapshot_idx",
         "fetched_at",
+        *TEXT_COLUMNS,
         parse_date("upload_date").alias("upload_date"),
-        *[parse_counter(c).alias(c) for c in ("view_count", "like_count", "comment_count", "subscriber_count")],
+        *[parse_counter(c).alias(c) for c in COUNT_COLUMNS],
         duration_minutes("duration_count").alias("duration_count"),
     )
-    rule = (
-        F.when(F.col("video_id").isNull(), F.lit("null:video_id"))
-        .when(F.length("video_id") > MAX_KEY_LENGTH, F.lit("key_too_long"))
-        .when(F.col("view_count").isNull(), F.lit("null:view_count"))
-        .when(F.col("upload_date").isNull(), F.lit("null:upload_date"))
-    )
-    return typed.withColumn("rule", rule)
+    return typed.withColumn("rule", breaks(typed))
 
 
 def upsert_aggregation(typed: DataFrame) -> DataFrame:
-    """Per video and pull, that pull's latest row, whether it is valid, and its values.
+    """Per video and pull, that pull's latest row in the store's columns, and whether it is valid.
 
     A refresh applies each pull's latest row only when that row is valid, so
     validity is judged on the latest row of the pull, not row by row.
     """
-    values = [
-        F.coalesce(F.col(c), F.lit(0).cast("long")).alias(c) if c != "view_count" else F.col(c)
-        for c in ("view_count", "like_count", "comment_count", "subscriber_count")
-    ]
-    latest = F.max(F.struct("fetched_at", F.col("rule").isNull().alias("valid"), "upload_date", *values))
+    values = [c for c in STORE_COLUMNS if c != "video_id"]
+    latest = F.max(F.struct("fetched_at", F.col("rule").isNull().alias("valid"), *values))
     return typed.where(F.col("video_id").isNotNull()).groupBy("video_id", "snapshot_idx").agg(latest.alias("l"))
 
 
@@ -280,24 +279,20 @@ def apply_to_store(stored: DataFrame, state: DataFrame) -> DataFrame:
     valid latest row of its lowest pull inserted it and gives a new video's
     upload date; stored upload dates win; unseen stored rows stay.
     """
-    valid = state.where(F.col("l.valid"))
-    per_video = valid.groupBy("video_id").agg(
+    per_video = state.where(F.col("l.valid")).groupBy("video_id").agg(
         F.max_by(F.col("l"), F.col("snapshot_idx")).alias("last"),
-        F.min_by(F.col("l.upload_date"), F.col("snapshot_idx")).alias("inserted_date"),
-    )
-    counters = ("view_count", "like_count", "comment_count", "subscriber_count")
-    s = stored.select("video_id", *[F.col(c).alias(f"s_{c}") for c in ("upload_date", *counters)], F.lit(True).alias("_s"))
-    merged = s.join(per_video, "video_id", "full_outer")
-    seen = F.col("last").isNotNull()
-    return merged.select(
-        "video_id",
-        F.when(F.col("_s").isNotNull(), F.col("s_upload_date")).otherwise(F.col("inserted_date")).alias("upload_date"),
-        *[F.when(seen, F.col(f"last.{c}")).otherwise(F.col(f"s_{c}")).alias(c) for c in counters],
+        F.min_by(F.col("l.upload_date"), F.col("snapshot_idx")).alias("upload_date"),
     )
+    values = [F.col(f"last.{c}").alias(c) for c in STORE_COLUMNS if c not in ("video_id", "upload_date")]
+    return upsert(stored, with_store_defaults(per_video.select("video_id", "upload_date", *values)))
 
 
 def stream_catalog_upsert(spark: SparkSession, tables_dir: str, root: str | None = None, files_per_batch: int | None = None, file_filter: str = "video_pulls.parquet") -> DataFrame:
-    """Apply streamed pull rows to the stored catalog as upserts; invalid rows are quarantined."""
+    """Apply streamed pull rows to the stored catalog as upserts; invalid rows are quarantined.
+
+    Every run ends by committing the merged catalog, with all its columns, as a new version of
+    the table ``<root>/store``. Its dates and counters are returned.
+    """
     root = root or run_dir(spark, "catalog_upsert")
     typed = typed_stream_rows(pull_stream(spark, tables_dir, file_filter, files_per_batch))
     quarantine = (
@@ -312,7 +307,10 @@ def stream_catalog_upsert(spark: SparkSession, tables_dir: str, root: str | None
     quarantine.awaitTermination()
     compact(spark, root, ["video_id", "snapshot_idx"])
     state = current(spark, root, ["video_id", "snapshot_idx"])
-    return apply_to_store(read_table(spark, tables_dir, "video_store"), state)
+    write_version(apply_to_store(read_table(spark, tables_dir, "video_store"), state), f"{root}/store")
+    return read_current(spark, f"{root}/store").select(
+        "video_id", "upload_date", "view_count", "like_count", "comment_count", "subscriber_count"
+    )
 
 
 # Reference SQL of the final tables, as if all rows had arrived in one batch.
