@@ -237,4 +237,5 @@ def test_correlation_of_large_values_with_a_tiny_spread(spark):
     assert got["x", "y"] == pytest.approx(1.0)
     assert all(got["same", c] is None and got[c, "same"] is None for c in df.columns)
     kept = [r for r in rows if r[3] is not None]
-    assert got["x", "half"] == pytest.approx(np.corrcoef([r[0] - 1e10 for r in kept], [r[3] for r in kept])[0, 1])
+    # Means near ten billion are exact to a millionth only.
+    assert got["x", "half"] == pytest.approx(np.corrcoef([r[0] - 1e10 for r in kept], [r[3] for r in kept])[0, 1], abs=1e-6)
