@@ -6,6 +6,8 @@ import base64
 import random
 import time
 
+from pyspark.sql import functions as F
+
 from viewpulse.llm import compression_bands, language_model, leaks, lines, main_text, places, recompression, simhash, suffixes
 
 WORDS = ["".join(random.Random(k).choices("abcdefghijklmnop", k=3 + k % 6)) for k in range(900)]
@@ -67,6 +69,21 @@ def test_nine_of_ten_similar_lines_are_linked(spark):
     assert len(set(root.values())) >= 0.9 * len(root) / 2
 
 
+def test_copies_of_a_line_in_many_batches_meet_its_near_lines(spark):
+    rng = random.Random(10)
+    words = rng.choices(WORDS, k=20)
+    texts = [" ".join(words)] * 200 + [" ".join([f"changed{k}", *words[1:]]) for k in range(5)] + [" ".join(rng.choices(WORDS, k=20))]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    size = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(size)
+    try:
+        spark.conf.set(size, "1")
+        left = lines.without_repeats(docs, F.col("doc_id")).where("size(removed_lines) = 0").collect()
+    finally:
+        spark.conf.set(size, before)
+    assert {row["doc_id"] for row in left} == {0, 205}
+
+
 def test_results_do_not_depend_on_splits(spark, sf0001, tmp_path):
     for name, files in (("documents", 6), ("benchmark", 1)):
         spark.read.parquet(f"{sf0001}/{name}.parquet").repartition(files).write.parquet(f"{tmp_path}/{name}.parquet")
