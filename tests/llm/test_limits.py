@@ -69,6 +69,25 @@ def test_nine_of_ten_similar_lines_are_linked(spark):
     assert len(set(root.values())) >= 0.9 * len(root) / 2
 
 
+def _shuffle_files(spark) -> set[str]:
+    files = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+    return {name for k in range(files.size()) if (name := files.apply(k).getName()).startswith("shuffle_")}
+
+
+def test_steps_of_line_removal_leave_no_shuffle_files(spark):
+    rng = random.Random(9)
+    texts = [rng.choices(WORDS, k=20) for _ in range(40)]
+    texts += [["changed", *words[1:]] for words in texts]
+    docs = spark.createDataFrame([(k, " ".join(words)) for k, words in enumerate(texts)], "doc_id bigint, text string")
+    before = _shuffle_files(spark)
+    cut = lines.without_repeats(docs, F.col("doc_id"))
+    end = time.monotonic() + 20
+    while (left := _shuffle_files(spark) - before) and time.monotonic() < end:
+        time.sleep(0.2)
+    assert not left
+    assert cut.where("size(removed_lines) = 1").count() == 40
+
+
 def test_copies_of_a_line_in_many_batches_meet_its_near_lines(spark):
     rng = random.Random(10)
     words = rng.choices(WORDS, k=20)
