@@ -2,9 +2,7 @@
 
 Windows of bytes meet by their smallest hash of a shorter string (see
 ``shared_windows``). Where runs of windows share it but differ, a suffix array
-of their text is built. For each position the nearest smaller positions before
-and after it in suffix order hold its longest earlier match, the longest previous factor,
-which tells later copies from first ones.
+of their text is built. In suffix order, windows that are equal stand side by side.
 """
 
 from __future__ import annotations
@@ -84,83 +82,70 @@ def _text_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield rows(parts)
 
 
-def suffix_ranks(text: np.ndarray) -> list[tuple[int, np.ndarray]]:
-    """Ranks of all substrings of lengths 1, 2, 4 ... up to the window; equal substrings have equal ranks."""
-    ranks, length = [(1, text.astype(np.int64) + 1)], 1
+def suffix_ranks(text: np.ndarray) -> np.ndarray:
+    """Ranks of the text's suffixes by their first WINDOW bytes; those with equal ones have equal ranks.
+
+    The text may hold up to 254 different bytes, as UTF-8 does.
+    """
+    alphabet = np.bincount(text, minlength=256) > 0
+    base = np.uint64(alphabet.sum() + 1)
+    ranks, length = np.cumsum(alphabet).astype(np.uint64)[text], 1
     while length < WINDOW:
         step = min(length, WINDOW - length)
-        last = ranks[-1][1]
-        pairs = last * (len(text) + 257)
-        pairs[: len(text) - step] += last[step:]
-        length += step
-        ranks.append((length, np.unique(pairs, return_inverse=True)[1] + 1))
+        if length >= 8:
+            ranks, base = np.unique(ranks, return_inverse=True)[1].astype(np.uint64) + np.uint64(1), np.uint64(len(text) + 1)
+        pairs = ranks * base
+        pairs[: len(text) - step] += ranks[step:]
+        ranks, base, length = pairs, base * base if length < 4 else base, length + step
     return ranks
 
 
-def longest_previous(text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each position the length of its longest earlier match, up to the window, and where that starts."""
-    n, ranks = len(text), suffix_ranks(text)
-    order = np.argsort(ranks[-1][1], kind="stable")
-    length, source = np.zeros(n, np.int64), np.full(n, -1)
-    for suffixes in (order, order[::-1]):
-        nearest = np.arange(-1, n - 1)
-        high = np.arange(1, n)
-        while len(high := high[(nearest[high] >= 0) & (suffixes[nearest[high]] > suffixes[high])]):
-            nearest[high] = nearest[nearest[high]]
-        here = np.flatnonzero(nearest >= 0)
-        at, earlier = suffixes[here], suffixes[nearest[here]]
-        match = _common(ranks, at, earlier)
-        better = match > length[at]
-        length[at[better]], source[at[better]] = match[better], earlier[better]
-    return length, source
-
-
-def _common(ranks: list[tuple[int, np.ndarray]], a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Length of the common beginning of suffixes, up to the window."""
-    n, common = len(ranks[0][1]), np.zeros(len(a), np.int64)
-    whole = ranks[-1][1][a] == ranks[-1][1][b]
-    for length, rank in reversed(ranks[:-1]):
-        x, y = a + common, b + common
-        inside = np.maximum(x, y) + length <= n
-        same = inside & (rank[np.minimum(x, n - 1)] == rank[np.minimum(y, n - 1)])
-        common[same] += length
-    return np.where(whole, WINDOW, np.minimum(common, WINDOW - 1))
+def earlier_matches(text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Positions whose longest earlier match fills the window, and where the nearest such match starts.
+
+    In suffix order equal windows stand together by position, so the suffix before holds the match.
+    """
+    ranks = suffix_ranks(text)
+    order = np.argsort(ranks, kind="stable")
+    same = ranks[order[1:]] == ranks[order[:-1]]
+    return order[1:][same], order[:-1][same]
 
 
 def _cut(text: bytes, wanted: dict[str, np.ndarray]) -> list[bytes]:
     return [text[start : start + count + WINDOW - 1] for start, count in zip(wanted["start"], wanted["count"])]
 
 
-def _with_shared_windows(runs: dict[tuple, dict]) -> dict[tuple, dict]:
-    """The runs with a window whose name occurs twice; no other can hold a repeat."""
-    names, counts = [], [row["count"] for row in runs.values()]
-    for row in runs.values():
-        text = np.frombuffer(row["content"], np.uint8)
-        for at in range(0, row["count"], SLICE - WINDOW):
-            places = np.arange(min(SLICE - WINDOW, row["count"] - at))
-            names.append(stretch_names(RANDOM[text[at : at + len(places) + WINDOW - 1]])(places, places + WINDOW))
-    _, which, times = np.unique(np.concatenate(names), return_inverse=True, return_counts=True)
-    shared = np.add.reduceat(times[which] > 1, np.cumsum(counts) - counts)
-    return {key: row for (key, row), found in zip(runs.items(), shared) if found}
+def _shared(text: np.ndarray, windows: np.ndarray) -> np.ndarray:
+    """Those of the windows, given by where they start, whose name occurs twice; no other can be a repeat."""
+    names = []
+    for at in range(0, len(text), SLICE - WINDOW):
+        first, last = np.searchsorted(windows, [at, at + SLICE - WINDOW])
+        places = windows[first:last] - at
+        names.append(stretch_names(RANDOM[text[at : at + SLICE]])(places, places + WINDOW))
+    names = np.concatenate(names)
+    ordered = np.sort(names)
+    return windows[np.isin(names, np.unique(ordered[1:][ordered[1:] == ordered[:-1]]))]
 
 
 def _repeats(rows: list[dict]) -> list[np.ndarray]:
     """Which windows of each run occur in another place too; a place dealt to several units counts once."""
     once = {(row["place"], row["start"]): row for row in rows}
-    once = _with_shared_windows(once)
-    if not once:
-        return [np.zeros(row["count"], bool) for row in rows]
     counts = np.array([row["count"] for row in once.values()])
     text = np.frombuffer(b"".join(row["content"] + NO_TEXT for row in once.values()), np.uint8)
     ends = np.cumsum([len(row["content"]) + 1 for row in once.values()])
     starts = np.concatenate([[0], ends[:-1]])
-    length, source = longest_previous(text)
-    inside = np.add.accumulate(np.bincount(starts, minlength=len(text) + 1) - np.bincount(starts + counts, minlength=len(text) + 1))
-    later = np.flatnonzero((length >= WINDOW) & (inside[:-1] > 0))
+    places = dict(zip(once, starts))
+    shared = _shared(text, np.arange(counts.sum()) + np.repeat(starts - np.cumsum(counts) + counts, counts))
     repeated = np.zeros(len(text), bool)
-    repeated[later] = repeated[source[later]] = True
-    found = {key: repeated[start : start + count] for key, start, count in zip(once, starts, counts)}
-    return [found.get((row["place"], row["start"]), np.zeros(row["count"], bool)) for row in rows]
+    if len(shared):
+        change = np.bincount(shared, minlength=len(text)) - np.bincount(shared + WINDOW, minlength=len(text))
+        inside = np.cumsum(change) > 0
+        # One byte after each stretch of shared windows keeps it apart from the next.
+        kept = np.flatnonzero(inside | np.concatenate([[False], inside[:-1]]))
+        later, earlier = earlier_matches(np.where(inside[kept], text[kept], NO_TEXT[0]))
+        repeated[kept[later]] = repeated[kept[earlier]] = True
+        repeated &= np.bincount(shared, minlength=len(text)) > 0
+    return [repeated[start : start + row["count"]] for row in rows for start in [places[row["place"], row["start"]]]]
 
 
 def without_repeated_bytes(docs: DataFrame, place: Column | None = None) -> DataFrame:
