@@ -31,6 +31,8 @@ BEFORE = 3
 SIZE = 16
 NOISE = 32
 BATCH = 1024
+#: Places scored at a time, few enough for the processor's cache.
+SCORED = 256
 RATE = 0.1
 SMOOTHING = 0.1
 #: No word holds a space.
@@ -95,14 +97,20 @@ def train(model: Model, steps: Model, classes: np.ndarray, shares: np.ndarray, r
 
 def log_shares(model: Model, classes: np.ndarray) -> np.ndarray:
     """Natural log-probability of each class after the first BEFORE, given those before it."""
+    # One more place in the vectors adds the bias, and scores are powers of two, which numpy raises faster.
+    after = np.ascontiguousarray(np.column_stack([model.after, model.bias]).T * np.float32(np.log2(np.e)))
+    before = [np.column_stack([model.before * scale, np.full(CLASSES, k == 0, np.float32)]) for k, scale in enumerate(model.scale)]
+    most, ones = np.float32(60 * np.log2(np.e)), np.ones(CLASSES, np.float32)
+    # No score is larger than this, so mostly none has to be clipped.
+    largest = sum(np.abs(vectors).max(axis=0) for vectors in before) @ np.abs(after).max(axis=1)
     out = []
-    for start in range(BEFORE, len(classes), BATCH):
-        at = np.arange(start, min(start + BATCH, len(classes)))
-        scores = model.expected(classes, at) @ model.after.T
-        scores += model.bias
-        np.clip(scores, -60, 60, out=scores)
+    for start in range(BEFORE, len(classes), SCORED):
+        at = np.arange(start, min(start + SCORED, len(classes)))
+        scores = sum(vectors[classes[at - k - 1]] for k, vectors in enumerate(before)) @ after
+        if not largest <= most:
+            np.clip(scores, -most, most, out=scores)
         chosen = scores[np.arange(len(at)), classes[at]]
-        out.append(chosen - np.log(np.exp(scores, out=scores).sum(axis=1)))
+        out.append((chosen - np.log2(np.exp2(scores, out=scores) @ ones)) * np.log(2))
     return np.concatenate(out) if out else np.zeros(0)
 
 
