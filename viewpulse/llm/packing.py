@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewpulse.llm.tokens import encoder, rank_file
+from viewpulse.llm.workers import frugal
 
 MAX_TOKENS = 1024
 MAX_SEGMENTS = 64
@@ -145,6 +146,8 @@ def pack(
                 for doc, text, free in zip(*(column.to_pylist() for column in batch.columns)):
                     ids = encoder(path).encode(text or "") + END_OF_DOCUMENT
                     yield from packer.place(_Piece(doc, 0, ids, len(ids) // 4, free))
+            # Mostly rare words, which a worker would otherwise hold while it runs other tasks.
+            encoder(path).clear()
             yield from packer.finish()
 
         for pieces in placed():
@@ -160,7 +163,7 @@ def pack(
             yield _batch(rows)
 
     columns = docs.select(F.col("doc_id").cast("bigint"), "text", prompt.cast("bigint").alias("free"))
-    return columns.mapInArrow(packed, PIECES)
+    return columns.mapInArrow(frugal(packed), PIECES)
 
 
 def _batch(rows: list[tuple]) -> pa.RecordBatch:
