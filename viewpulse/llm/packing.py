@@ -78,12 +78,14 @@ class Packer:
     def _pack(self, until: int) -> Iterator[list[_Piece]]:
         pieces, self.waiting = self.waiting, []
         needs = np.array([(p.length, 1, p.loss) for p in pieces], float).reshape(-1, 3)
+        shares = needs / self.limits
         free = np.ones(len(pieces), bool)
         left_over = len(pieces)
         while left_over > until:
             room, chosen = self.limits.copy(), []
             while room[0] and room[1] and left_over:
-                scores = np.where(free & (needs <= room).all(axis=1), (needs / self.limits) @ (room / self.limits), -1.0)
+                fits = free & (needs[:, 0] <= room[0]) & (needs[:, 2] <= room[2])
+                scores = np.where(fits, shares @ (room / self.limits), -1.0)
                 best = int(scores.argmax())
                 if scores[best] >= 0:
                     chosen.append(pieces[best])
@@ -98,6 +100,7 @@ class Packer:
                     break
                 head, pieces[best] = pieces[best].cut(part)
                 needs[best] = pieces[best].length, 1, pieces[best].loss
+                shares[best] = needs[best] / self.limits
                 chosen.append(head)
                 room -= (head.length, 1, head.loss)
             length = sum(p.length for p in chosen)
@@ -110,6 +113,7 @@ class Packer:
                 extra -= last.length
                 pieces.append(last)
                 needs = np.vstack([needs, (last.length, 1, last.loss)])
+                shares = needs / self.limits
                 free = np.append(free, True)
                 left_over += 1
             yield chosen
@@ -143,10 +147,11 @@ def pack(
 
         def placed() -> Iterator[list[_Piece]]:
             for batch in batches:
-                for doc, text, free in zip(*(column.to_pylist() for column in batch.columns)):
-                    ids = encoder(path).encode(text or "") + END_OF_DOCUMENT
+                docs, texts, prompts = batch.columns
+                for doc, ids, free in zip(docs.to_pylist(), encoder(path).encode_all(texts), prompts.to_pylist()):
+                    ids += END_OF_DOCUMENT
                     yield from packer.place(_Piece(doc, 0, ids, len(ids) // 4, free))
-            # Mostly rare words, which a worker would otherwise hold while it runs other tasks.
+            # Words of texts with added tokens, which a worker would otherwise hold while it runs other tasks.
             encoder(path).clear()
             yield from packer.finish()
 
